@@ -6,6 +6,7 @@ change-record delivery (``change_records.parquet``).
 
 from __future__ import annotations
 
+from .plans import analytics as A
 from .plans import bronze as B
 from .plans import warehouse as W
 
@@ -40,4 +41,20 @@ QUERIES = {
     "orphan_rows": W.run_orphan_rows,
     "refresh_warehouse_full": W.run_refresh_warehouse_full,
     "refresh_warehouse_incremental": W.run_refresh_warehouse_incremental,
+    "daily_store_sales": A.run_daily_store_sales,
+    "monthly_type_revenue": A.run_monthly_type_revenue,
+    "customer_segment_summary": A.run_customer_segment_summary,
+    "top_customers_per_store": A.run_top_customers_per_store,
+    "top_products_per_type": A.run_top_products_per_type,
+    "customer_order_gaps": A.run_customer_order_gaps,
+    "basket_size_histogram": A.run_basket_size_histogram,
+    "product_pair_counts": A.run_product_pair_counts,
+    "product_margin": A.run_product_margin,
+    "perishable_revenue_by_month": A.run_perishable_revenue_by_month,
+    "supply_usage": A.run_supply_usage,
+    "order_item_reconciliation": A.run_order_item_reconciliation,
+    "cohort_retention": A.run_cohort_retention,
+    "first_vs_repeat_monthly": A.run_first_vs_repeat_monthly,
+    "approx_buyers_per_product": A.run_approx_buyers_per_product,
+    "approx_order_value_quantiles": A.run_approx_order_value_quantiles,
 }
