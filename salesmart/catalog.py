@@ -9,6 +9,7 @@ from __future__ import annotations
 from .plans import analytics as A
 from .plans import bronze as B
 from .plans import warehouse as W
+from .streaming import jobs as J
 
 QUERIES = {
     "bronze_customers": B.run_bronze_customers,
@@ -57,4 +58,14 @@ QUERIES = {
     "first_vs_repeat_monthly": A.run_first_vs_repeat_monthly,
     "approx_buyers_per_product": A.run_approx_buyers_per_product,
     "approx_order_value_quantiles": A.run_approx_order_value_quantiles,
+    "replica_orders": J.run_replica_orders,
+    "replica_customers": J.run_replica_customers,
+    "replica_items": J.run_replica_items,
+    "replica_products": J.run_replica_products,
+    "replica_stores": J.run_replica_stores,
+    "replica_supplies": J.run_replica_supplies,
+    "replicate_all_tables": J.run_replicate_all_tables,
+    "order_change_log": J.run_order_change_log,
+    "customer_change_counts": J.run_customer_change_counts,
+    "live_store_totals": J.run_live_store_totals,
 }
