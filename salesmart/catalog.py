@@ -10,6 +10,7 @@ from .plans import analytics as A
 from .plans import bronze as B
 from .plans import warehouse as W
 from .streaming import jobs as J
+from .streaming import publish as PB
 
 QUERIES = {
     "bronze_customers": B.run_bronze_customers,
@@ -68,4 +69,8 @@ QUERIES = {
     "order_change_log": J.run_order_change_log,
     "customer_change_counts": J.run_customer_change_counts,
     "live_store_totals": J.run_live_store_totals,
+    "publish_initial_snapshot": PB.run_publish_initial_snapshot,
+    "order_change_capture": PB.run_order_change_capture,
+    "publish_order_changes": PB.run_publish_order_changes,
+    "replica_orders_jdbc": J.run_replica_orders_jdbc,
 }

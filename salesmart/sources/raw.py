@@ -59,3 +59,11 @@ def write_seed(df: DataFrame, path: str) -> None:
      .option("quoteAll", False).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).option("nullValue", "").option("emptyValue", '""')
      .csv(path))
+
+
+def load_seed_table(spark: SparkSession, path: str, columns: list[str], store, layer: str = "raw",
+                    name: str | None = None) -> DataFrame:
+    """Read a seed CSV with declared text columns (failing on malformed lines) and replace
+    the raw table ``name`` with it. Returns the stored table."""
+    df = read_seed(spark, path, text_schema(columns))
+    return store.replace_and_read(df, layer, name or path.rstrip("/").rsplit("/", 1)[-1].split(".")[0])

@@ -69,6 +69,12 @@ class TableStore:
             raise FileNotFoundError(f"table {layer}.{name} does not exist under {self.root}")
         return self.spark.read.parquet(path)
 
+    def read_version(self, layer: str, name: str, version: int) -> DataFrame:
+        """Scan one committed version of a table (older versions are kept)."""
+        if (version, True) not in self.versions(layer, name):
+            raise FileNotFoundError(f"version {version} of {layer}.{name} is not committed")
+        return self.spark.read.parquet(f"{self.table_dir(layer, name)}/v{version:06d}")
+
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         path = self.current_path(layer, name)
         return None if path is None else self.spark.read.parquet(path)

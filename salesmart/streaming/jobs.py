@@ -182,3 +182,21 @@ def run_live_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     store = replicate(spark, data_dir, new_run_folder(spark, "live_store_totals"), [ORDERS], live_totals=True)
     return CL.live_totals_rows(store.read("replica", CL.LIVE_TOTALS))
+
+
+JDBC_URL_CONF = "salesmart.replica.jdbc.url"
+
+
+def run_replica_orders_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders replica maintained in a relational table by primary key, read back.
+
+    The database is the one named by ``salesmart.replica.jdbc.url``; when that is unset, an
+    embedded in-memory database private to this process is used.
+    """
+    from ..sources.jdbc import JdbcReplica
+    prepare(spark)
+    folder = new_run_folder(spark, "replica_orders_jdbc")
+    url = spark.conf.get(JDBC_URL_CONF, None) or f"jdbc:derby:memory:{os.path.basename(folder)};create=true"
+    sink = JdbcReplica(spark, url, "shop_bronze", "bronze_orders", ORDERS)
+    replicate(spark, data_dir, folder, [ORDERS], jdbc=sink)
+    return sink.read().select(*ORDERS.bronze_columns)
