@@ -1,0 +1,168 @@
+-- Full refresh report: the 26 not-null, unique and relationship checks over the gold tables.
+with dim_customers as (
+with c as (select id as customer_id, name as customer_name from raw_customers),
+o as (select id as order_id, customer as customer_id, cast(ordered_at as timestamp) as ordered_at,
+             cast(order_total as decimal(18,2)) as order_total from raw_orders),
+r as (select customer_id, count(*) as n, sum(order_total) as s,
+             cast(cast(sum(order_total) as double) / count(order_total) as decimal(22,6)) as a,
+             min(ordered_at) as f, max(ordered_at) as l
+      from o where customer_id is not null group by customer_id),
+b as (select c.customer_id, c.customer_name, coalesce(r.n, 0) as total_orders,
+             coalesce(r.s, 0) as total_purchase_amount, coalesce(r.a, 0) as avg_order_amount,
+             r.f as first_order_at, r.l as last_order_at
+      from c left join r on c.customer_id = r.customer_id)
+select customer_id, customer_name, cast(total_orders as bigint) as total_orders,
+       cast(total_purchase_amount as decimal(28,2)) as total_purchase_amount,
+       cast(avg_order_amount as decimal(22,6)) as avg_order_amount, first_order_at, last_order_at,
+       cast(dense_rank() over (order by total_purchase_amount desc) as bigint) as customer_value_rank,
+       case when total_purchase_amount >= 5000 then 'high_value'
+            when total_purchase_amount > 0 then 'active' else 'no_orders' end as customer_segment
+from b
+),
+dim_dates as (
+with o as (select id as order_id, customer as customer_id, cast(ordered_at as timestamp) as ordered_at, store_id, cast(subtotal as decimal(18,2)) as subtotal, cast(tax_paid as decimal(18,2)) as tax_paid, cast(order_total as decimal(18,2)) as order_total from raw_orders),
+s as (select id as store_id, name as store_name, cast(opened_at as timestamp) as opened_at, cast(tax_rate as decimal(9,6)) as tax_rate from raw_stores),
+dd as (select distinct d from (select cast(ordered_at as date) as d from o union select cast(opened_at as date) from s)
+       where d is not null),
+dim as (select cast(year(d) * 10000 + month(d) * 100 + day(d) as integer) as date_id, d as date_day,
+       cast(year(d) as integer) as year_number, cast(quarter(d) as integer) as quarter_number,
+       cast(month(d) as integer) as month_number, cast(day(d) as integer) as day_of_month,
+       cast(isodow(d) as integer) as day_of_week, rpad(dayname(d), 9, ' ') as day_name,
+       rpad(monthname(d), 9, ' ') as month_name from dd)
+select * from dim
+),
+dim_product_types as (
+with p as (select sku as product_sku, name as product_name, type as product_type, cast(price as decimal(18,2)) as price, description as product_description from raw_products),
+i as (select id as item_id, order_id, sku as product_sku from raw_items),
+u as (select id as supply_id, name as supply_name, cast(cost as decimal(18,2)) as cost, cast(perishable as boolean) as is_perishable, sku as product_sku from raw_supplies),
+ps as (select i.product_sku, count(i.item_id) as n, sum(p.price) as rev
+       from i left join p on i.product_sku = p.product_sku group by i.product_sku),
+us as (select product_sku, count(supply_id) as sc, sum(cost) as cost from u group by product_sku),
+pr as (select p.*, coalesce(ps.n, 0) as total_items_sold, coalesce(ps.rev, 0) as total_item_revenue,
+       coalesce(us.sc, 0) as supply_count, coalesce(us.cost, 0) as total_supply_cost
+       from p left join ps on p.product_sku = ps.product_sku left join us on p.product_sku = us.product_sku),
+sp as (select product_sku, product_name, product_type, price, product_description,
+       cast(total_items_sold as bigint) as total_items_sold, cast(total_item_revenue as decimal(28,2)) as total_item_revenue,
+       cast(supply_count as bigint) as supply_count, cast(total_supply_cost as decimal(28,2)) as total_supply_cost,
+       cast(cast(sum(price) over (partition by product_type) as double) / count(price) over (partition by product_type)
+            as decimal(22,6)) as avg_price_in_product_type,
+       cast(dense_rank() over (partition by product_type order by total_item_revenue desc nulls first) as bigint)
+            as revenue_rank_in_product_type
+       from pr)
+select distinct md5(coalesce(product_type, 'unknown')) as product_type_id,
+       coalesce(product_type, 'unknown') as product_type, avg_price_in_product_type from sp
+),
+dim_products as (
+with p as (select sku as product_sku, name as product_name, type as product_type, cast(price as decimal(18,2)) as price, description as product_description from raw_products),
+i as (select id as item_id, order_id, sku as product_sku from raw_items),
+u as (select id as supply_id, name as supply_name, cast(cost as decimal(18,2)) as cost, cast(perishable as boolean) as is_perishable, sku as product_sku from raw_supplies),
+ps as (select i.product_sku, count(i.item_id) as n, sum(p.price) as rev
+       from i left join p on i.product_sku = p.product_sku group by i.product_sku),
+us as (select product_sku, count(supply_id) as sc, sum(cost) as cost from u group by product_sku),
+pr as (select p.*, coalesce(ps.n, 0) as total_items_sold, coalesce(ps.rev, 0) as total_item_revenue,
+       coalesce(us.sc, 0) as supply_count, coalesce(us.cost, 0) as total_supply_cost
+       from p left join ps on p.product_sku = ps.product_sku left join us on p.product_sku = us.product_sku),
+sp as (select product_sku, product_name, product_type, price, product_description,
+       cast(total_items_sold as bigint) as total_items_sold, cast(total_item_revenue as decimal(28,2)) as total_item_revenue,
+       cast(supply_count as bigint) as supply_count, cast(total_supply_cost as decimal(28,2)) as total_supply_cost,
+       cast(cast(sum(price) over (partition by product_type) as double) / count(price) over (partition by product_type)
+            as decimal(22,6)) as avg_price_in_product_type,
+       cast(dense_rank() over (partition by product_type order by total_item_revenue desc nulls first) as bigint)
+            as revenue_rank_in_product_type
+       from pr)
+select product_sku, product_name, md5(coalesce(product_type, 'unknown')) as product_type_id, price,
+       product_description, total_items_sold, total_item_revenue, supply_count, total_supply_cost,
+       revenue_rank_in_product_type from sp
+),
+dim_stores as (
+with o as (select id as order_id, customer as customer_id, cast(ordered_at as timestamp) as ordered_at, store_id, cast(subtotal as decimal(18,2)) as subtotal, cast(tax_paid as decimal(18,2)) as tax_paid, cast(order_total as decimal(18,2)) as order_total from raw_orders),
+s as (select id as store_id, name as store_name, cast(opened_at as timestamp) as opened_at, cast(tax_rate as decimal(9,6)) as tax_rate from raw_stores),
+r as (select store_id, count(*) as n, sum(order_total) as t, cast(cast(sum(order_total) as double) / count(order_total) as decimal(22,6)) as a,
+             min(ordered_at) as f, max(ordered_at) as l from o where store_id is not null group by store_id),
+b as (select s.store_id, s.store_name, s.opened_at, s.tax_rate, coalesce(r.n, 0) as total_orders,
+             coalesce(r.t, 0) as total_sales_amount, coalesce(r.a, 0) as avg_order_amount,
+             r.f as first_order_at, r.l as last_order_at from s left join r on s.store_id = r.store_id),
+ss as (select store_id, store_name, opened_at, tax_rate, cast(total_orders as bigint) as total_orders,
+       cast(total_sales_amount as decimal(28,2)) as total_sales_amount,
+       cast(avg_order_amount as decimal(22,6)) as avg_order_amount, first_order_at, last_order_at,
+       cast(dense_rank() over (order by total_sales_amount desc) as bigint) as store_sales_rank from b)
+select store_id, store_name, cast(opened_at as date) as opened_date,
+       cast(year(opened_at) * 10000 + month(opened_at) * 100 + day(opened_at) as integer) as opened_date_id,
+       tax_rate, total_orders, total_sales_amount, avg_order_amount, first_order_at, last_order_at, store_sales_rank
+from ss
+),
+dim_supplies as (
+with u as (select id as supply_id, name as supply_name, cast(cost as decimal(18,2)) as cost, cast(perishable as boolean) as is_perishable, sku as product_sku from raw_supplies),
+p as (select sku as product_sku, name as product_name, type as product_type, cast(price as decimal(18,2)) as price, description as product_description from raw_products),
+su as (select u.supply_id, u.supply_name, u.cost, u.is_perishable, u.product_sku, p.product_name, p.product_type,
+       cast(sum(u.cost) over (partition by u.product_sku) as decimal(28,2)) as total_supply_cost_for_product,
+       cast(count(*) over (partition by u.product_sku) as bigint) as supply_count_for_product,
+       cast(dense_rank() over (partition by u.product_sku order by u.cost desc nulls first, u.supply_id asc nulls last)
+            as bigint) as supply_cost_rank_for_product
+from u left join p on u.product_sku = p.product_sku)
+select md5(coalesce(supply_id, '') || '|' || coalesce(product_sku, '')) as supply_key, supply_id, product_sku,
+       supply_name, cost, is_perishable, product_name, product_type, total_supply_cost_for_product,
+       supply_count_for_product, supply_cost_rank_for_product from su
+),
+fact_orders as (
+with o as (select id as order_id, customer as customer_id, cast(ordered_at as timestamp) as ordered_at, store_id, cast(subtotal as decimal(18,2)) as subtotal, cast(tax_paid as decimal(18,2)) as tax_paid, cast(order_total as decimal(18,2)) as order_total from raw_orders),
+c as (select id as customer_id, name as customer_name from raw_customers),
+s as (select id as store_id, name as store_name, cast(opened_at as timestamp) as opened_at, cast(tax_rate as decimal(9,6)) as tax_rate from raw_stores),
+so as (select o.order_id, o.customer_id, c.customer_name, o.store_id, s.store_name, o.ordered_at,
+       cast(o.ordered_at as date) as order_date, o.subtotal, o.tax_paid, o.order_total,
+       cast(row_number() over w as bigint) as customer_order_number,
+       cast(sum(o.order_total) over (partition by o.customer_id order by o.ordered_at asc nulls last, o.order_id asc
+            rows between unbounded preceding and current row) as decimal(28,2)) as customer_running_purchase_amount,
+       lag(o.ordered_at) over w as previous_order_at
+from o left join c on o.customer_id = c.customer_id left join s on o.store_id = s.store_id
+window w as (partition by o.customer_id order by o.ordered_at asc nulls last, o.order_id asc))
+select order_id, customer_id, store_id,
+       cast(year(order_date) * 10000 + month(order_date) * 100 + day(order_date) as integer) as order_date_id,
+       ordered_at, customer_order_number, customer_running_purchase_amount, previous_order_at,
+       subtotal, tax_paid, order_total from so
+),
+fact_order_items as (
+with i as (select id as item_id, order_id, sku as product_sku from raw_items),
+o as (select id as order_id, customer as customer_id, cast(ordered_at as timestamp) as ordered_at, store_id, cast(subtotal as decimal(18,2)) as subtotal, cast(tax_paid as decimal(18,2)) as tax_paid, cast(order_total as decimal(18,2)) as order_total from raw_orders),
+c as (select id as customer_id, name as customer_name from raw_customers),
+p as (select sku as product_sku, name as product_name, type as product_type, cast(price as decimal(18,2)) as price, description as product_description from raw_products),
+si as (select i.item_id, i.order_id, o.customer_id, c.customer_name, o.ordered_at, i.product_sku,
+       p.product_name, p.product_type, p.price as item_price,
+       cast(row_number() over (partition by i.order_id order by i.item_id) as bigint) as item_number_in_order,
+       cast(count(*) over (partition by i.order_id) as bigint) as items_in_order
+from i left join o on i.order_id = o.order_id left join c on o.customer_id = c.customer_id
+left join p on i.product_sku = p.product_sku)
+select item_id, order_id, customer_id, product_sku,
+       cast(year(ordered_at) * 10000 + month(ordered_at) * 100 + day(ordered_at) as integer) as order_date_id,
+       ordered_at, item_number_in_order, items_in_order, cast(1 as integer) as quantity, item_price,
+       item_price as item_revenue from si
+),
+r as (
+select 'dim_customers' as table_name, 'customer_id' as column_name, 'not_null' as check_name, count(*) as failures from dim_customers where customer_id is null
+union all select 'dim_customers', 'customer_id', 'unique', count(*) from (select customer_id from dim_customers where customer_id is not null group by customer_id having count(*) > 1)
+union all select 'dim_dates' as table_name, 'date_id' as column_name, 'not_null' as check_name, count(*) as failures from dim_dates where date_id is null
+union all select 'dim_dates', 'date_id', 'unique', count(*) from (select date_id from dim_dates where date_id is not null group by date_id having count(*) > 1)
+union all select 'dim_product_types' as table_name, 'product_type_id' as column_name, 'not_null' as check_name, count(*) as failures from dim_product_types where product_type_id is null
+union all select 'dim_product_types', 'product_type_id', 'unique', count(*) from (select product_type_id from dim_product_types where product_type_id is not null group by product_type_id having count(*) > 1)
+union all select 'dim_products' as table_name, 'product_sku' as column_name, 'not_null' as check_name, count(*) as failures from dim_products where product_sku is null
+union all select 'dim_products', 'product_sku', 'unique', count(*) from (select product_sku from dim_products where product_sku is not null group by product_sku having count(*) > 1)
+union all select 'dim_stores' as table_name, 'store_id' as column_name, 'not_null' as check_name, count(*) as failures from dim_stores where store_id is null
+union all select 'dim_stores', 'store_id', 'unique', count(*) from (select store_id from dim_stores where store_id is not null group by store_id having count(*) > 1)
+union all select 'dim_supplies' as table_name, 'supply_key' as column_name, 'not_null' as check_name, count(*) as failures from dim_supplies where supply_key is null
+union all select 'dim_supplies', 'supply_key', 'unique', count(*) from (select supply_key from dim_supplies where supply_key is not null group by supply_key having count(*) > 1)
+union all select 'fact_orders' as table_name, 'order_id' as column_name, 'not_null' as check_name, count(*) as failures from fact_orders where order_id is null
+union all select 'fact_orders', 'order_id', 'unique', count(*) from (select order_id from fact_orders where order_id is not null group by order_id having count(*) > 1)
+union all select 'fact_order_items' as table_name, 'item_id' as column_name, 'not_null' as check_name, count(*) as failures from fact_order_items where item_id is null
+union all select 'fact_order_items', 'item_id', 'unique', count(*) from (select item_id from fact_order_items where item_id is not null group by item_id having count(*) > 1)
+union all select 'dim_products', 'product_type_id', 'relationships', count(*) from dim_products where product_type_id is not null and product_type_id not in (select product_type_id from dim_product_types where product_type_id is not null)
+union all select 'dim_stores', 'opened_date_id', 'relationships', count(*) from dim_stores where opened_date_id is not null and opened_date_id not in (select date_id from dim_dates where date_id is not null)
+union all select 'dim_supplies', 'product_sku', 'relationships', count(*) from dim_supplies where product_sku is not null and product_sku not in (select product_sku from dim_products where product_sku is not null)
+union all select 'fact_orders', 'customer_id', 'relationships', count(*) from fact_orders where customer_id is not null and customer_id not in (select customer_id from dim_customers where customer_id is not null)
+union all select 'fact_orders', 'store_id', 'relationships', count(*) from fact_orders where store_id is not null and store_id not in (select store_id from dim_stores where store_id is not null)
+union all select 'fact_orders', 'order_date_id', 'relationships', count(*) from fact_orders where order_date_id is not null and order_date_id not in (select date_id from dim_dates where date_id is not null)
+union all select 'fact_order_items', 'order_id', 'relationships', count(*) from fact_order_items where order_id is not null and order_id not in (select order_id from fact_orders where order_id is not null)
+union all select 'fact_order_items', 'customer_id', 'relationships', count(*) from fact_order_items where customer_id is not null and customer_id not in (select customer_id from dim_customers where customer_id is not null)
+union all select 'fact_order_items', 'product_sku', 'relationships', count(*) from fact_order_items where product_sku is not null and product_sku not in (select product_sku from dim_products where product_sku is not null)
+union all select 'fact_order_items', 'order_date_id', 'relationships', count(*) from fact_order_items where order_date_id is not null and order_date_id not in (select date_id from dim_dates where date_id is not null)
+)
+select table_name, column_name, check_name, cast(failures as bigint) as failures, failures = 0 as passed from r
