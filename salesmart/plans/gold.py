@@ -6,6 +6,8 @@ shuffle is the distinct over observed dates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,16 +87,21 @@ GOLD_TABLES = ["dim_customers", "dim_dates", "dim_product_types", "dim_products"
                "fact_orders", "fact_order_items", "fact_customer_products"]
 
 
-def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All nine gold tables from the silver tables (keyed by table name)."""
+def gold_builders(silver: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    s = silver
     return {
-        "dim_customers": dim_customers(silver["silver_customers"]),
-        "dim_dates": dim_dates(silver["silver_orders"], silver["silver_stores"]),
-        "dim_product_types": dim_product_types(silver["silver_products"]),
-        "dim_products": dim_products(silver["silver_products"]),
-        "dim_stores": dim_stores(silver["silver_stores"]),
-        "dim_supplies": dim_supplies(silver["silver_supplies"]),
-        "fact_orders": fact_orders(silver["silver_orders"]),
-        "fact_order_items": fact_order_items(silver["silver_items"]),
-        "fact_customer_products": fact_customer_products(silver["silver_customers_products"]),
+        "dim_customers": lambda: dim_customers(s["silver_customers"]),
+        "dim_dates": lambda: dim_dates(s["silver_orders"], s["silver_stores"]),
+        "dim_product_types": lambda: dim_product_types(s["silver_products"]),
+        "dim_products": lambda: dim_products(s["silver_products"]),
+        "dim_stores": lambda: dim_stores(s["silver_stores"]),
+        "dim_supplies": lambda: dim_supplies(s["silver_supplies"]),
+        "fact_orders": lambda: fact_orders(s["silver_orders"]),
+        "fact_order_items": lambda: fact_order_items(s["silver_items"]),
+        "fact_customer_products": lambda: fact_customer_products(s["silver_customers_products"]),
     }
+
+
+def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All nine gold tables from the silver tables (keyed by table name)."""
+    return {name: build() for name, build in gold_builders(silver).items()}

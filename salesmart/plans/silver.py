@@ -15,6 +15,8 @@ eight. Plans are written to keep shuffles few and balanced:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -195,17 +197,22 @@ SILVER_TABLES = ["silver_customers", "silver_stores", "silver_orders", "silver_i
                  "silver_supplies", "silver_customers_products", "silver_customer_order_lines"]
 
 
-def build_silver(bronze: dict[str, DataFrame], high=5000) -> dict[str, DataFrame]:
-    """All eight silver tables from the six bronze tables (keyed by entity name)."""
+def silver_builders(bronze: dict[str, DataFrame], high=5000) -> dict[str, Callable[[], DataFrame]]:
+    """A builder per silver table; building may run small planning jobs (quantile cuts)."""
     c, o, i = bronze["customers"], bronze["orders"], bronze["items"]
     p, s, u = bronze["products"], bronze["stores"], bronze["supplies"]
     return {
-        "silver_customers": silver_customers(c, o, high),
-        "silver_stores": silver_stores(s, o),
-        "silver_orders": silver_orders(o, c, s),
-        "silver_items": silver_items(i, o, c, p),
-        "silver_products": silver_products(p, i, u),
-        "silver_supplies": silver_supplies(u, p),
-        "silver_customers_products": silver_customers_products(i, o, c, p),
-        "silver_customer_order_lines": silver_customer_order_lines(c, o, i, p),
+        "silver_customers": lambda: silver_customers(c, o, high),
+        "silver_stores": lambda: silver_stores(s, o),
+        "silver_orders": lambda: silver_orders(o, c, s),
+        "silver_items": lambda: silver_items(i, o, c, p),
+        "silver_products": lambda: silver_products(p, i, u),
+        "silver_supplies": lambda: silver_supplies(u, p),
+        "silver_customers_products": lambda: silver_customers_products(i, o, c, p),
+        "silver_customer_order_lines": lambda: silver_customer_order_lines(c, o, i, p),
     }
+
+
+def build_silver(bronze: dict[str, DataFrame], high=5000) -> dict[str, DataFrame]:
+    """All eight silver tables from the six bronze tables (keyed by entity name)."""
+    return {name: build() for name, build in silver_builders(bronze, high).items()}

@@ -12,6 +12,8 @@ write the one table they are named after into a fresh run folder, returning it a
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,19 @@ def typed_bronze(spark: SparkSession, data_dir: str, entities: list[str]) -> dic
     return {e: typed(read_raw(spark, data_dir, ENTITIES[e].raw_table), ENTITIES[e]) for e in entities}
 
 
-def write_layer(store: TableStore, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: store.replace_and_read(df, layer, name) for name, df in tables.items()}
+# Independent tables of one layer are built and written by concurrent Spark jobs; small
+# tables then overlap with large ones instead of leaving executors idle between jobs.
+LAYER_PARALLELISM = 4
+
+
+def write_layer(store: TableStore, layer: str, tables: dict[str, Callable[[], DataFrame]],
+                parallelism: int = LAYER_PARALLELISM) -> dict[str, DataFrame]:
+    """Build and write each table of a layer (builders run in driver threads); returns them read back."""
+    def one(item):
+        name, build = item
+        return name, store.replace_and_read(build(), layer, name)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(one, tables.items()))
 
 
 def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, full_refresh: bool = False,
@@ -48,14 +61,15 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     """
     store = TableStore(spark, root)
     at = load_time(at)
-    bronze = {}
-    for entity, spec in ENTITIES.items():
+    def bronze_table(entity: str) -> DataFrame:
+        spec = ENTITIES[entity]
         if entity in raw:
-            bronze[entity] = load_bronze(store, spec, raw[entity], at, full_refresh=full_refresh)
-        else:
-            bronze[entity] = store.read(BRONZE, spec.bronze_table)
-    silver = write_layer(store, SILVER, S.build_silver(bronze, high))
-    gold = write_layer(store, GOLD, G.build_gold(silver))
+            return load_bronze(store, spec, raw[entity], at, full_refresh=full_refresh)
+        return store.read(BRONZE, spec.bronze_table)
+    with ThreadPoolExecutor(max_workers=LAYER_PARALLELISM) as pool:
+        bronze = dict(zip(ENTITIES, pool.map(bronze_table, ENTITIES)))
+    silver = write_layer(store, SILVER, S.silver_builders(bronze, high))
+    gold = write_layer(store, GOLD, G.gold_builders(silver))
     report = store.replace_and_read(quality_report(gold), QUALITY, "quality_report")
     return {**{ENTITIES[e].bronze_table: df for e, df in bronze.items()}, **silver, **gold,
             "quality_report": report}
@@ -206,7 +220,7 @@ def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, new_run_folder(spark, "quality_report"))
     b = typed_bronze(spark, data_dir, list(ENTITIES))
     silver = S.build_silver(b)
-    gold = write_layer(store, GOLD, G.build_gold(silver))
+    gold = write_layer(store, GOLD, {n: (lambda df=df: df) for n, df in G.build_gold(silver).items()})
     return store.replace_and_read(quality_report(gold), QUALITY, "quality_report")
 
 
