@@ -42,10 +42,12 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType | None = None
     an empty unquoted field is NULL while a quoted empty string stays empty. With a declared
     schema, a malformed line fails the read; without one the columns are inferred.
     """
+    # An unquoted empty field is NULL and a quoted one ("") the empty string. Spark treats any
+    # field equal to ``nullValue`` as NULL, so it is set to a character that text never holds.
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", "").option("emptyValue", ""))
+              .option("nullValue", "\u0000").option("emptyValue", ""))
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", False)
     else:
