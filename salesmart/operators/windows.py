@@ -23,7 +23,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import BROADCAST_ROW_LIMIT
 
 # A key with more rows than this is split across several tasks.
 HOT_ROWS = 4_000_000
@@ -41,10 +40,12 @@ def _sort_key(order_by: list[str]) -> Column:
 
 def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str],
                      number: str | None = None, running: dict[str, str] | None = None,
-                     previous: dict[str, str] | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
+                     previous: dict[str, str] | None = None, size: str | None = None,
+                     hot_rows: int = HOT_ROWS) -> DataFrame:
     """Per partition key, in ``order_by`` order (ascending, NULL last):
 
-    ``number`` is the position from 1; each ``running[out]`` is the sum of non-NULL
+    ``number`` is the position from 1; ``size`` is the number of rows of the key; each
+    ``running[out]`` is the sum of non-NULL
     ``running[out]`` values up to and including the row (NULL while all are NULL); each
     ``previous[out]`` is the value of the column on the previous row (NULL for the first).
     NULL partition keys form one group. The result has the input rows plus those columns.
@@ -67,6 +68,8 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
             adds[out] = F.sum(c).over(frame)
         for out, c in previous.items():
             adds[out] = F.lag(c).over(w)
+        if size:
+            adds[size] = F.count(F.lit(1)).over(Window.partitionBy(*partition_by)).cast("bigint")
         return df.withColumns(adds)
 
     # Hot keys are few (at most rows / hot_rows), so their list and chunk plan are small.
@@ -96,7 +99,8 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
 
     w = Window.partitionBy(*partition_by, "__chunk").orderBy(*order_cols)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = {"__ln": F.row_number().over(w)}
+    local = {"__ln": F.row_number().over(w),
+             "__lsize": F.count(F.lit(1)).over(Window.partitionBy(*partition_by, "__chunk"))}
     for i, (out, c) in enumerate(running.items()):
         local[f"__rs{i}"] = F.sum(c).over(frame)
     for j, (out, c) in enumerate(previous.items()):
@@ -114,7 +118,8 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
         *partition_by, "__chunk",
         F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__cnt_before"),
         *[F.sum(f"__cs{i}").over(before).alias(f"__sb{i}") for i in range(len(running))],
-        *[F.lag(f"__cl{j}").over(sw).alias(f"__pl{j}") for j in range(len(previous))])
+        *[F.lag(f"__cl{j}").over(sw).alias(f"__pl{j}") for j in range(len(previous))],
+        F.sum("__cnt").over(Window.partitionBy(*partition_by)).alias("__total"))
     joined = _join_plan(scanned, offsets, partition_by + ["__chunk"])
 
     outs = {}
@@ -127,6 +132,8 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
                      .otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))).cast(dtype)
     for j, (out, c) in enumerate(previous.items()):
         outs[out] = F.when(F.col("__ln") == 1, F.col(f"__pl{j}")).otherwise(F.col(f"__pv{j}"))
+    if size:
+        outs[size] = F.coalesce(F.col("__total"), F.col("__lsize")).cast("bigint")
     return joined.select(*base_cols, *[v.alias(k) for k, v in outs.items()])
 
 
@@ -165,18 +172,16 @@ def global_dense_rank(df: DataFrame, value: str, rank: str, descending: bool = T
         bucket = F.lit(0)
     null_bucket = len(bounds) + 1
     vals = vals.withColumn("__b", F.when(F.col("__v").isNull(), F.lit(null_bucket)).otherwise(bucket))
-    sizes = {r["__b"]: r["n"] for r in vals.groupBy("__b").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ordered = sorted(sizes, reverse=descending)
-    offsets, acc = {}, 0
-    for b in ordered:
-        offsets[b] = acc
-        acc += sizes[b]
-    offset_map = F.create_map(*[x for b in ordered for x in (F.lit(b), F.lit(offsets[b]))])
+    # Distinct values in the buckets ranked before each bucket: a window over at most
+    # ``nb + 1`` bucket rows, broadcast back (its size is bounded by the bucket count).
+    sizes = vals.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
+    order = F.col("__b").desc() if descending else F.col("__b").asc()
+    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
     direction = F.col("__v").desc_nulls_first() if descending else F.col("__v").asc_nulls_last()
     local = F.dense_rank().over(Window.partitionBy("__b").orderBy(direction))
-    ranks = vals.select("__v", (local + offset_map[F.col("__b")]).cast("bigint").alias(rank))
-    if acc <= BROADCAST_ROW_LIMIT:
-        ranks = F.broadcast(ranks)
+    ranks = (vals.withColumn("__local", local).join(F.broadcast(offsets), "__b")
+             .select("__v", (F.col("__local") + F.col("__off")).cast("bigint").alias(rank)))
     return df.join(ranks, on=df[value].eqNullSafe(ranks["__v"]), how="left").drop("__v")
 
 

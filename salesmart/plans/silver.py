@@ -69,12 +69,14 @@ def silver_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) ->
     """One row per order with customer and store names, order date and the customer's order
     sequence number, running spend and previous order time."""
     o = orders.select("order_id", "customer_id", "store_id", "ordered_at", "subtotal", "tax_paid", "order_total")
-    o = left_lookup(o, stores, "store_id", ["store_name"])
-    o = left_lookup(o, customers, "customer_id", ["customer_name"])
+    # Number first, on the orders alone: the hot-key probe scans one table, and the customer
+    # lookup below reuses the window's partitioning on customer_id.
     o = ordered_sequence(o, ["customer_id"], ["ordered_at", "order_id"],
                          number="customer_order_number",
                          running={"customer_running_purchase_amount": "order_total"},
                          previous={"previous_order_at": "ordered_at"})
+    o = left_lookup(o, customers, "customer_id", ["customer_name"])
+    o = left_lookup(o, stores, "store_id", ["store_name"])
     return o.select(
         "order_id", "customer_id", "customer_name", "store_id", "store_name", "ordered_at",
         to_day("ordered_at").alias("order_date"), "subtotal", "tax_paid", "order_total",
@@ -93,12 +95,11 @@ def silver_items(items: DataFrame, orders: DataFrame, customers: DataFrame, prod
     price, and its position and count within the order."""
     oc = orders_with_customers(orders, customers)
     i = items.select("item_id", "order_id", "product_sku")
+    i = ordered_sequence(i, ["order_id"], ["item_id"], number="item_number_in_order", size="items_in_order")
     i = left_lookup(i, oc, "order_id", ["customer_id", "customer_name", "ordered_at"])
     i = left_lookup(i, products.select("product_sku", "product_name", "product_type",
                                        F.col("price").alias("item_price")),
                     "product_sku", ["product_name", "product_type", "item_price"])
-    i = ordered_sequence(i, ["order_id"], ["item_id"], number="item_number_in_order")
-    i = partition_count(i, ["order_id"], "items_in_order")
     return i.select("item_id", "order_id", "customer_id", "customer_name", "ordered_at", "product_sku",
                     "product_name", "product_type", "item_price", "item_number_in_order",
                     F.col("items_in_order").cast("bigint"))

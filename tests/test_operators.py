@@ -77,10 +77,12 @@ def _skewed(spark, n=600, seed=7):
 
 def test_ordered_sequence_hot_key_chunks_match_single_window(spark):
     df = _skewed(spark)
-    kwargs = dict(number="n", running={"run": "amount"}, previous={"prev": "ts"})
+    kwargs = dict(number="n", running={"run": "amount"}, previous={"prev": "ts"}, size="size")
     split = ordered_sequence(df, ["key"], ["ts", "id"], hot_rows=40, **kwargs)
     plain = ordered_sequence(df, ["key"], ["ts", "id"], hot_rows=10**9, **kwargs)
-    assert rows(split, "id", "n", "run", "prev") == rows(plain, "id", "n", "run", "prev")
+    assert rows(split, "id", "n", "run", "prev", "size") == rows(plain, "id", "n", "run", "prev", "size")
+    sizes = {r.key: r["count"] for r in df.groupBy("key").count().collect()}
+    assert all(r.size == sizes[r.key] for r in split.collect())
     w = Window.partitionBy("key").orderBy(F.col("ts").asc_nulls_last(), "id")
     brute = df.select("id", F.row_number().over(w).alias("n"))
     assert rows(split, "id", "n") == rows(brute, "id", "n")
