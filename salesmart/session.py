@@ -26,10 +26,14 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "salesmart",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "salesmart",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the warehouse defaults; the web UI stays off."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the warehouse defaults; the web UI stays off.
+
+    ``master=None`` leaves the master to ``spark-submit`` (cluster runs).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    builder = (builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
