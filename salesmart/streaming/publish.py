@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.merge import validated_keys
+from ..operators.merge import check_keys
 from ..operators.projections import load_time
 from ..plans.bronze import BRONZE, bronze_frame, load_bronze
 from ..session import new_run_folder, prepare
@@ -48,8 +48,10 @@ def write_records_kafka(records: DataFrame, servers: str) -> None:
 
 def initial_snapshot(bronze: dict[str, DataFrame]) -> DataFrame:
     """Snapshot records of every bronze table, keyed by each table's own key."""
-    parts = [snapshot_records(validated_keys(df, list(ENTITIES[e].keys), ENTITIES[e].bronze_table), ENTITIES[e])
-             for e, df in bronze.items()]
+    parts = []
+    for e, df in bronze.items():
+        check_keys(df, list(ENTITIES[e].keys), ENTITIES[e].bronze_table)
+        parts.append(snapshot_records(df, ENTITIES[e]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -1,9 +1,12 @@
 """Queries without exact reference SQL: approximations against exact answers, published
 records against the tables they publish, and plan shape."""
 
+import contextlib
+import io
 import json
 import math
 import os
+import re
 import tempfile
 
 import pytest
@@ -85,12 +88,26 @@ def test_replicate_all_tables_reports_each_replica(spark, sf_dir):
     assert summary["bronze_orders"].live_rows == orders
 
 
+def _formatted_plan(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def test_silver_plans_stay_in_the_jvm_and_avoid_single_partition_windows(spark, sf_dir):
     b = typed_bronze(spark, sf_dir, ["customers", "orders", "items", "products", "stores", "supplies"])
     for name, df in S.build_silver(b).items():
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        plan = _formatted_plan(df)
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
-        assert "SinglePartition" not in plan or "Window" not in plan.split("SinglePartition")[0][-400:], name
+        nodes = re.findall(r"\((\d+)\) (\w+)[^\n]*\n(?:Input \[\d+\]: \[([^\]]*)\])?[^\n]*\n?(?:Arguments: ([^\n]*))?", plan)
+        by_id = {int(i): (kind, cols, args) for i, kind, cols, args in nodes}
+        for i, (kind, cols, args) in by_id.items():
+            if kind == "Exchange" and args.startswith("SinglePartition"):
+                consumers = [by_id.get(i + k, ("", "", ""))[0] for k in (1, 2)]
+                if "Window" in consumers:
+                    # Only the bounded table of bucket sizes may be ranked in one partition.
+                    assert {c.split("#")[0].strip() for c in cols.split(",")} <= {"__b", "__n"}, (name, cols)
 
 
 def test_seed_csv_round_trip_keeps_every_character(spark):
