@@ -296,3 +296,63 @@ def run_approx_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_order_value_quantiles(_typed(spark, data_dir, "orders")["orders"])
+
+
+def store_tax_reconciliation(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per store and month: orders whose tax differs from subtotal times the store's rate.
+
+    Expected tax is rounded half up to whole minor units. Orders without a subtotal, tax, known
+    store or rate are left out; a NULL order time forms its own month.
+    """
+    o = left_lookup(orders.where(F.col("subtotal").isNotNull() & F.col("tax_paid").isNotNull()),
+                    stores, "store_id", ["tax_rate"]).where(F.col("tax_rate").isNotNull())
+    expected = F.round(F.col("subtotal") * F.col("tax_rate"), 0).cast("decimal(18,2)")
+    o = o.withColumn("expected_tax", expected)
+    return o.groupBy("store_id", month_start("ordered_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("tax_paid") != F.col("expected_tax")).alias("mismatched_orders"),
+        F.sum("tax_paid").cast(MONEY_SUM).alias("tax_paid"),
+        F.sum("expected_tax").cast(MONEY_SUM).alias("expected_tax"),
+        (F.sum("tax_paid") - F.sum("expected_tax")).cast("decimal(29,2)").alias("difference"))
+
+
+DELTA_COLUMNS = ["customer_id", "ordered_at", "store_id", "subtotal", "tax_paid", "order_total"]
+
+
+def delta_delivery_profile(orders: DataFrame, delta: DataFrame) -> DataFrame:
+    """What a re-delivered order extract holds, relative to the stored orders.
+
+    New ids are 'new_after_watermark' (later than every stored order time), 'new_late' (inside
+    the stored range) or 'new_undated'; known ids are 'unchanged', 'moved_store' (store
+    differs) or 'corrected' (other values differ). One row per category that occurs.
+    """
+    mark = orders.agg(F.max("ordered_at")).scalar()
+    old = orders.select("order_id", *[F.col(c).alias(f"__o_{c}") for c in DELTA_COLUMNS], F.lit(True).alias("__known"))
+    d = delta.join(old, "order_id", "left").withColumn("__wm", mark)
+    same = None
+    for c in DELTA_COLUMNS:
+        term = F.col(c).eqNullSafe(F.col(f"__o_{c}"))
+        same = term if same is None else same & term
+    category = (F.when(F.col("__known").isNull() & F.col("ordered_at").isNull(), F.lit("new_undated"))
+                .when(F.col("__known").isNull() & (F.col("__wm").isNull() | (F.col("ordered_at") > F.col("__wm"))),
+                      F.lit("new_after_watermark"))
+                .when(F.col("__known").isNull(), F.lit("new_late"))
+                .when(same, F.lit("unchanged"))
+                .when(~F.col("store_id").eqNullSafe(F.col("__o_store_id")), F.lit("moved_store"))
+                .otherwise(F.lit("corrected")))
+    return d.groupBy(category.alias("category")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_total").cast(MONEY_SUM).alias("order_total"))
+
+
+def run_store_tax_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _typed(spark, data_dir, "orders", "stores")
+    return store_tax_reconciliation(b["orders"], b["stores"])
+
+
+def run_delta_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..sources.raw import read_raw
+    from ..specs import ORDERS, ORDERS_DELTA_TABLE
+    from .bronze import typed
+    orders = _typed(spark, data_dir, "orders")["orders"]
+    delta = typed(read_raw(spark, data_dir, ORDERS_DELTA_TABLE), ORDERS)
+    return delta_delivery_profile(orders, delta)
