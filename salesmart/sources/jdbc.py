@@ -155,16 +155,12 @@ class JdbcReplica:
         return _sql_type(dtype, self.url, key=column in self.spec.keys)
 
     def apply(self, result) -> None:
-        """Write the keys changed by one applied batch (``ApplyResult``) in one transaction."""
+        """Write the events that took effect in one applied batch (``ApplyResult``) in one transaction."""
         keys = list(self.spec.keys)
-        new = result.state
-        if result.previous is not None:
-            prev = result.previous.select(*keys, F.col("_seq").alias("__p"))
-            changed = new.join(prev, keys, "left").where(F.col("__p").isNull() | (F.col("_seq") != F.col("__p")))
-        else:
-            changed = new
-        data_cols = [c for c in new.columns if c not in ("_partition", "_seq", "_deleted", "__p")]
-        types = [(c, self._dtype(new, c)) for c in data_cols]
+        changed = result.applied.withColumn("_deleted", F.col("_op") == "d")
+        skip = {"_partition", "_seq", "_deleted", "__pseq", "_op", "_ts_ms", "_tombstone"}
+        data_cols = [c for c in changed.columns if c not in skip]
+        types = [(c, self._dtype(changed, c)) for c in data_cols]
         rows = changed.select(*[self._to_db(F.col(c), t).alias(c) for c, t in types], "_deleted")
         conn = connection(self.spark, self.url)
         try:

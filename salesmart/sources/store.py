@@ -79,10 +79,23 @@ class TableStore:
         path = self.current_path(layer, name)
         return None if path is None else self.spark.read.parquet(path)
 
-    def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the new current version; removed rows vanish. Returns its path."""
+    def committed_paths(self, layer: str, name: str, after: int = 0) -> list[tuple[int, str]]:
+        """Committed versions numbered above ``after``, oldest first, with their paths."""
+        return [(v, f"{self.table_dir(layer, name)}/v{v:06d}")
+                for v, ok in self.versions(layer, name) if ok and v > after]
+
+    def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
+                version: int | None = None) -> str:
+        """Write ``df`` as the new current version; removed rows vanish. Returns its path.
+
+        ``version`` numbers the new version explicitly (it must be above every existing one).
+        """
         existing = self.versions(layer, name)
         nxt = (existing[-1][0] + 1) if existing else 1
+        if version is not None:
+            if version < nxt:
+                raise ValueError(f"version {version} of {layer}.{name} is not above {nxt - 1}")
+            nxt = version
         path = f"{self.table_dir(layer, name)}/v{nxt:06d}"
         writer = df.write.mode("errorifexists")
         if partition_by:

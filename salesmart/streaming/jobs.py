@@ -21,7 +21,7 @@ from ..sources.store import TableStore
 from ..specs import ENTITIES, ORDERS, EntitySpec
 from . import changelog as CL
 from .envelope import RECORD_SCHEMA
-from .replica import REPLICA, apply_records, read_replica, state_name
+from .replica import apply_records, read_replica, state_view
 
 CHANGE_FILES = "change_records*.parquet"
 
@@ -129,7 +129,7 @@ def replica_summary(store: TableStore) -> DataFrame:
     """Per replica: live rows, deletion markers kept and the highest applied offset."""
     parts = []
     for spec in ENTITIES.values():
-        state = store.read_or_none(REPLICA, state_name(spec))
+        state = state_view(store, spec)
         if state is None:
             continue
         parts.append(state.agg(F.lit(spec.bronze_table).alias("table_name"),

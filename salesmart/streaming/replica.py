@@ -1,12 +1,15 @@
 """Replicas of the bronze tables kept current from the change stream.
 
-The stored replica state holds, per key, the last applied event: its typed columns, its
-position (``_partition``, ``_seq``) and whether it removed the key (``_deleted``). A batch
-of records is applied in three set-based steps:
+The replica state holds, per key, the last applied event: its typed columns, its position
+(``_partition``, ``_seq``) and whether it removed the key (``_deleted``). It is stored
+log-structured, so applying a batch costs in proportion to the batch, not the table:
 
-1. decode the batch (records of other topics and heartbeats are dropped);
-2. reduce it to the last event per key (``max_by`` on the offset, a hash aggregate);
-3. union with the stored state and keep, per key, the event with the highest offset.
+* each batch is decoded, reduced to its last event per key (``max_by`` on the offset, a hash
+  aggregate) and written as a new *delta* version;
+* the state is the compacted *base* plus the deltas written after it, resolved per key by
+  the highest offset;
+* every ``COMPACT_EVERY`` deltas, base and deltas are folded into a new base whose version
+  number is the last delta it covers.
 
 Because the state keeps positions and delete markers, the result does not depend on batch
 sizes, record order across keys, replays or restarts: a redelivered or older event never
@@ -30,19 +33,35 @@ from .envelope import decode_changes, filter_tables, unknown_fields
 
 REPLICA = "replica"
 POSITION = ["_partition", "_seq"]
+# Deltas written since the last base before they are folded into a new base.
+COMPACT_EVERY = 8
 
 
 @dataclass
 class ApplyResult:
-    state: DataFrame          # stored state after the batch (with markers)
-    previous: DataFrame | None  # stored state before the batch
-    latest: DataFrame         # last event per key within the batch
+    spec: EntitySpec
+    previous: DataFrame | None  # resolved state before the batch (with markers)
+    latest: DataFrame           # last event per key within the batch
+
+    @property
+    def applied(self) -> DataFrame:
+        """Events of the batch that took effect, with the previous row's position (``__pseq``)."""
+        keys = list(self.spec.keys)
+        if self.previous is None:
+            return self.latest.withColumn("__pseq", F.lit(None).cast("bigint"))
+        prev = self.previous.select(*keys, F.col("_seq").alias("__pseq"))
+        return (self.latest.join(prev, keys, "left")
+                .where(F.col("__pseq").isNull() | (F.col("_seq") > F.col("__pseq"))))
 
 
 def state_name(spec: EntitySpec) -> str:
     return f"{spec.bronze_table}__state"
 
 
+def delta_name(spec: EntitySpec) -> str:
+    return f"{spec.bronze_table}__delta"
+
+
 def latest_per_key(events: DataFrame, keys: list[str]) -> DataFrame:
     """The last event of each key by offset (duplicate records collapse)."""
     cols = [c for c in events.columns if c not in keys]
@@ -55,31 +74,62 @@ def as_state(latest: DataFrame) -> DataFrame:
     return latest.withColumn("_deleted", F.col("_op") == "d").drop("_op", "_ts_ms", "_tombstone")
 
 
+def _check_types(previous: DataFrame, incoming: DataFrame) -> None:
+    for name in set(previous.columns) & set(incoming.columns):
+        a, b = previous.schema[name].dataType, incoming.schema[name].dataType
+        if a != b:
+            raise TypeError(f"column {name} would change type from {a.simpleString()} to {b.simpleString()}")
+
+
 def merge_state(previous: DataFrame | None, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the state row with the highest position among stored and incoming rows."""
-    if previous is not None:
-        for name in set(previous.columns) & set(incoming.columns):
-            a, b = previous.schema[name].dataType, incoming.schema[name].dataType
-            if a != b:
-                raise TypeError(f"column {name} would change type from {a.simpleString()} to {b.simpleString()}")
-        combined = previous.unionByName(incoming, allowMissingColumns=True)
-    else:
-        combined = incoming
-    return latest_per_key(combined, keys)
+    if previous is None:
+        return latest_per_key(incoming, keys)
+    _check_types(previous, incoming)
+    return latest_per_key(previous.unionByName(incoming, allowMissingColumns=True), keys)
+
 
+def _parts(store: TableStore, spec: EntitySpec) -> tuple[int, DataFrame | None, list[tuple[int, str]]]:
+    base_versions = store.committed_paths(REPLICA, state_name(spec))
+    covered = base_versions[-1][0] if base_versions else 0
+    base = store.spark.read.parquet(base_versions[-1][1]) if base_versions else None
+    deltas = store.committed_paths(REPLICA, delta_name(spec), after=covered)
+    return covered, base, deltas
 
-def apply_records(store: TableStore, records: DataFrame, spec: EntitySpec) -> ApplyResult:
+
+def state_view(store: TableStore, spec: EntitySpec) -> DataFrame | None:
+    """The resolved replica state (one row per key, with markers), or None before any batch."""
+    _, base, deltas = _parts(store, spec)
+    if not deltas:
+        return base
+    recent = store.spark.read.option("mergeSchema", "true").parquet(*[p for _, p in deltas])
+    return merge_state(base, recent, list(spec.keys))
+
+
+def compact(store: TableStore, spec: EntitySpec) -> None:
+    """Fold the base and its deltas into a new base numbered by the last delta it covers."""
+    _, _, deltas = _parts(store, spec)
+    if deltas:
+        store.replace(state_view(store, spec), REPLICA, state_name(spec), version=deltas[-1][0])
+
+
+def apply_records(store: TableStore, records: DataFrame, spec: EntitySpec,
+                  compact_every: int = COMPACT_EVERY) -> ApplyResult:
     """Apply one batch of raw change records to the stored replica state of ``spec``."""
     mine = filter_tables(records, [topic_of(spec)])
-    extras = unknown_fields(mine, spec)
-    previous = store.read_or_none(REPLICA, state_name(spec))
+    previous = state_view(store, spec)
+    extras = set(unknown_fields(mine, spec))
     if previous is not None:
-        extras = sorted(set(extras) | {c for c in previous.columns if c not in _state_columns(spec)})
-    events = decode_changes(mine, spec, extras)
+        extras |= {c for c in previous.columns if c not in _state_columns(spec)}
+    events = decode_changes(mine, spec, sorted(extras))
     latest = latest_per_key(events, list(spec.keys))
-    state = merge_state(previous, as_state(latest), list(spec.keys))
-    written = store.replace_and_read(state, REPLICA, state_name(spec))
-    return ApplyResult(written, previous, latest)
+    incoming = as_state(latest)
+    if previous is not None:
+        _check_types(previous, incoming)
+    store.replace(incoming, REPLICA, delta_name(spec))
+    if len(_parts(store, spec)[2]) >= compact_every:
+        compact(store, spec)
+    return ApplyResult(spec, previous, latest)
 
 
 def _state_columns(spec: EntitySpec) -> list[str]:
@@ -94,4 +144,7 @@ def replica_rows(state: DataFrame, spec: EntitySpec) -> DataFrame:
 
 
 def read_replica(store: TableStore, spec: EntitySpec) -> DataFrame:
-    return replica_rows(store.read(REPLICA, state_name(spec)), spec)
+    state = state_view(store, spec)
+    if state is None:
+        raise FileNotFoundError(f"no replica of {spec.bronze_table} under {store.root}")
+    return replica_rows(state, spec)

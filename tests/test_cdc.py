@@ -37,10 +37,10 @@ def rec(offset, key, op=None, name=None, extra=None, topic=TOPIC, partition=0, r
     return (topic, partition, offset, k, value)
 
 
-def apply(spark, batches):
+def apply(spark, batches, compact_every=8):
     store = TableStore(spark, tempfile.mkdtemp(prefix="replica-", dir="/tmp"))
     for batch in batches:
-        apply_records(store, spark.createDataFrame(batch, RECORD_SCHEMA), CUSTOMERS)
+        apply_records(store, spark.createDataFrame(batch, RECORD_SCHEMA), CUSTOMERS, compact_every=compact_every)
     return read_replica(store, CUSTOMERS)
 
 
@@ -100,6 +100,8 @@ def test_result_does_not_depend_on_batch_boundaries_or_replays(spark):
     parts = [records[a:b] for a, b in zip([0] + cut, cut + [len(records)])]
     parts[2] = parts[2] + parts[0][:10]
     assert names(apply(spark, parts)) == whole
+    # Folding deltas into a new base every other batch changes nothing either.
+    assert names(apply(spark, parts + [records[:7]], compact_every=2)) == whole
 
 
 def test_stream_restart_resumes_from_checkpoint(spark):
