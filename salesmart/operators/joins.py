@@ -1,9 +1,8 @@
 """Join operators. Every warehouse join is a left outer equi-join where NULL keys never match.
 
-No broadcast is forced: the planner broadcasts a side only when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` (statically, or at runtime with adaptive
+No broadcast is forced here: the planner broadcasts a side only when its measured size is
+under ``spark.sql.autoBroadcastJoinThreshold`` (statically, or at runtime with adaptive
 execution), and adaptive skew-join handling splits a hot key of the preserved side.
-``bounded_broadcast`` is the one place that broadcasts on its own, and only after counting.
 """
 
 from __future__ import annotations
@@ -11,20 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows ``bounded_broadcast`` will ship to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``limit`` rows, else leave it to the planner.
-
-    The check reads at most ``limit + 1`` rows, so it stays cheap even on a large input.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def left_lookup(df: DataFrame, dim: DataFrame, key: str | list[str], columns: list[str] | None = None,
                 dim_key: str | list[str] | None = None) -> DataFrame:
     """Add attributes of ``dim`` to each row of ``df``; unmatched rows keep NULLs.

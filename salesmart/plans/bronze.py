@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import bronze_projection
 from ..operators.aggregates import high_watermark
 from ..operators.checks import check_primary_key
-from ..operators.merge import check_keys, merge_upsert, replace_checked
+from ..operators.merge import merge_upsert, replace_checked
 from ..operators.projections import load_time
 from ..session import new_run_folder, prepare
 from ..sources.raw import read_raw
@@ -47,13 +47,6 @@ def load_bronze(store: TableStore, spec: EntitySpec, raw: DataFrame, at: dt.date
     return merge_upsert(store, BRONZE, spec.bronze_table, frame, keys)
 
 
-def typed_checked(raw: DataFrame, spec: EntitySpec, at: dt.datetime | None = None) -> DataFrame:
-    """Bronze rows after their keys passed the check, for in-memory use by later layers."""
-    frame = bronze_frame(raw, spec, at)
-    check_keys(frame, list(spec.keys), spec.bronze_table)
-    return frame
-
-
 def bronze_customers(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     return bronze_frame(raw, CUSTOMERS, at)
 

@@ -20,7 +20,7 @@ from ..session import new_run_folder, prepare
 from ..sources.store import TableStore
 from ..specs import ENTITIES, ORDERS, EntitySpec
 from . import changelog as CL
-from .envelope import RECORD_SCHEMA
+from .envelope import RECORD_SCHEMA, drop_heartbeats
 from .replica import apply_records, read_replica, state_view
 
 CHANGE_FILES = "change_records*.parquet"
@@ -65,7 +65,7 @@ class Replicator:
         self.jdbc = jdbc
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = drop_heartbeats(batch).persist()
         try:
             for spec in self.history:
                 CL.append_history(self.store, batch, spec)

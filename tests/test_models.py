@@ -131,3 +131,29 @@ def test_quality_report_counts_duplicates_and_nulls(silver):
     assert report[("dim_customers", "customer_id", "not_null")] == 0
     assert report[("dim_stores", "store_id", "not_null")] == 1
     assert report[("dim_stores", "store_id", "unique")] == 0
+
+
+def test_every_quality_check_fails_on_its_own_planted_defect(silver):
+    from pyspark.sql import functions as F
+
+    from salesmart.plans.quality import KEY_COLUMNS, RELATIONSHIPS
+    gold = G.build_gold(silver)
+    baseline = {(r.table_name, r.column_name, r.check_name): r.failures for r in quality_report(gold).collect()}
+    planted = dict(gold)
+    for table, column in KEY_COLUMNS:
+        one = planted[table].limit(1)
+        # A copy of a row repeats the key; a copy with the key set to NULL plants a NULL.
+        planted[table] = (planted[table].unionByName(one)
+                          .unionByName(one.withColumn(column, F.lit(None).cast(planted[table].schema[column].dataType))))
+    for n, (child, column, _, _) in enumerate(RELATIONSHIPS):
+        # A child row with its own fresh key whose reference points at no parent.
+        key = dict(KEY_COLUMNS)[child]
+        row = gold[child].limit(1)
+        dtype = gold[child].schema[column].dataType
+        orphan_value = F.lit(-1 - n).cast(dtype) if dtype.simpleString() == "int" else F.lit(f"orphan-{n}")
+        row = row.withColumn(key, F.lit(f"planted-{n}")).withColumn(column, orphan_value)
+        planted[child] = planted[child].unionByName(row)
+    report = {(r.table_name, r.column_name, r.check_name): r.failures for r in quality_report(planted).collect()}
+    assert len(report) == 26
+    for check, failures in report.items():
+        assert failures == baseline[check] + 1, (check, baseline[check], failures)
