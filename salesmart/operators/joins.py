@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def left_lookup(df: DataFrame, dim: DataFrame, key: str | list[str], columns: list[str] | None = None,
                 dim_key: str | list[str] | None = None) -> DataFrame:
     """Add attributes of ``dim`` to each row of ``df``; unmatched rows keep NULLs.

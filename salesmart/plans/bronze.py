@@ -21,7 +21,7 @@ from ..operators.projections import load_time
 from ..session import new_run_folder, prepare
 from ..sources.raw import read_raw
 from ..sources.store import TableStore
-from ..specs import CUSTOMERS, ENTITIES, ITEMS, ORDERS, ORDERS_DELTA_TABLE, PRODUCTS, STORES, SUPPLIES, EntitySpec
+from ..specs import CUSTOMERS, ITEMS, ORDERS, ORDERS_DELTA_TABLE, PRODUCTS, STORES, SUPPLIES, EntitySpec
 
 BRONZE = "bronze"
 WATERMARK_FLOOR = dt.datetime(1900, 1, 1)

@@ -23,7 +23,7 @@ from ..operators.projections import load_time
 from ..session import new_run_folder, prepare
 from ..sources.raw import read_raw
 from ..sources.store import TableStore
-from ..specs import ENTITIES, ORDERS, ORDERS_DELTA_TABLE
+from ..specs import ENTITIES, ORDERS_DELTA_TABLE
 from . import gold as G
 from . import silver as S
 from .bronze import BRONZE, load_bronze, typed

@@ -13,7 +13,6 @@ import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.merge import check_keys
 from ..operators.projections import load_time
