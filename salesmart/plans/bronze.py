@@ -38,10 +38,17 @@ def bronze_frame(raw: DataFrame, spec: EntitySpec, at: dt.datetime | None = None
 
 
 def load_bronze(store: TableStore, spec: EntitySpec, raw: DataFrame, at: dt.datetime | None = None,
-                full_refresh: bool = False) -> DataFrame:
-    """Upsert (or, on a full refresh, replace) the bronze table of ``spec`` from ``raw``."""
+                full_refresh: bool = False, watermark: str | None = None) -> DataFrame:
+    """Upsert (or, on a full refresh, replace) the bronze table of ``spec`` from ``raw``.
+
+    With ``watermark`` naming a typed column, an upsert only takes rows strictly newer than
+    the stored table's largest value of it (1900-01-01 when the table is empty).
+    """
     frame = bronze_frame(raw, spec, at)
     keys = list(spec.keys)
+    if watermark and not full_refresh:
+        mark = high_watermark(store.read_or_none(BRONZE, spec.bronze_table), watermark, WATERMARK_FLOOR)
+        frame = frame.where(F.col(watermark) > F.lit(mark).cast(spec.dtype(watermark)))
     if full_refresh:
         return replace_checked(store, BRONZE, spec.bronze_table, frame, keys)
     return merge_upsert(store, BRONZE, spec.bronze_table, frame, keys)
@@ -141,11 +148,7 @@ def run_bronze_orders_merge_delta(spark: SparkSession, data_dir: str) -> DataFra
 def watermark_merge(store: TableStore, raw_delta: DataFrame, at: dt.datetime | None = None,
                     column: str = "ordered_at") -> DataFrame:
     """Upsert only delta rows strictly newer than the stored maximum of ``column``."""
-    target = store.read_or_none(BRONZE, ORDERS.bronze_table)
-    mark = high_watermark(target, column, WATERMARK_FLOOR)
-    frame = bronze_frame(raw_delta, ORDERS, at)
-    kept = frame.where(F.col(column) > F.lit(mark).cast("timestamp_ntz"))
-    return merge_upsert(store, BRONZE, ORDERS.bronze_table, kept, list(ORDERS.keys))
+    return load_bronze(store, ORDERS, raw_delta, at, watermark=column)
 
 
 def run_bronze_orders_watermark_merge(spark: SparkSession, data_dir: str) -> DataFrame:
