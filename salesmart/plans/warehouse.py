@@ -68,11 +68,15 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str,
         return store.read(BRONZE, spec.bronze_table)
     with ThreadPoolExecutor(max_workers=LAYER_PARALLELISM) as pool:
         bronze = dict(zip(ENTITIES, pool.map(bronze_table, ENTITIES)))
+    return {**{ENTITIES[e].bronze_table: df for e, df in bronze.items()}, **publish(store, bronze, high)}
+
+
+def publish(store: TableStore, bronze: dict[str, DataFrame], high=5000) -> dict[str, DataFrame]:
+    """Write the silver layer, the gold layer from the stored silver tables, and the quality report."""
     silver = write_layer(store, SILVER, S.silver_builders(bronze, high))
     gold = write_layer(store, GOLD, G.gold_builders(silver))
     report = store.replace_and_read(quality_report(gold), QUALITY, "quality_report")
-    return {**{ENTITIES[e].bronze_table: df for e, df in bronze.items()}, **silver, **gold,
-            "quality_report": report}
+    return {**silver, **gold, "quality_report": report}
 
 
 def _raw_entities(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -215,13 +219,11 @@ def run_fact_customer_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store every gold table, then run the 26 checks over the stored tables."""
+    """Build and store the silver and gold tables from the typed extracts, then run the 26
+    checks over the stored gold tables."""
     prepare(spark)
     store = TableStore(spark, new_run_folder(spark, "quality_report"))
-    b = typed_bronze(spark, data_dir, list(ENTITIES))
-    silver = S.build_silver(b)
-    gold = write_layer(store, GOLD, {n: (lambda df=df: df) for n, df in G.build_gold(silver).items()})
-    return store.replace_and_read(quality_report(gold), QUALITY, "quality_report")
+    return publish(store, typed_bronze(spark, data_dir, list(ENTITIES)))["quality_report"]
 
 
 # -- orphan quarantine -----------------------------------------------------------------------

@@ -132,16 +132,17 @@ def encode_changes(changes: DataFrame, spec: EntitySpec, op: str | Column = "_op
         F.when(~is_delete, after).alias("after"),
         source.alias("source"), op_col.alias("op"), F.lit(now_ms).cast("bigint").alias("ts_ms"))
     opts = {"ignoreNullFields": "false"}
-    base = changes.select(
-        F.lit(topic_of(spec)).alias("topic"),
-        (F.abs(F.xxhash64(*[F.col(k) for k in spec.keys])) % partitions).cast("int").alias("partition"),
-        (seq_col * 2).cast("bigint").alias("offset"),
-        F.to_json(F.struct(key_struct.alias("payload")), opts).alias("key"),
-        F.to_json(F.struct(payload.alias("payload")), opts).alias("value"),
-        is_delete.alias("_delete"))
-    tombstones = base.where("_delete").select(
-        "topic", "partition", (F.col("offset") + 1).alias("offset"), "key", F.lit(None).cast("string").alias("value"))
-    return base.drop("_delete").unionByName(tombstones)
+    partition = (F.abs(F.xxhash64(*[F.col(k) for k in spec.keys])) % partitions).cast("int")
+    key_json = F.to_json(F.struct(key_struct.alias("payload")), opts)
+    offset = (F.col("__seq") * 2).cast("bigint")
+    event = F.struct(partition.alias("partition"), offset.alias("offset"), key_json.alias("key"),
+                     F.to_json(F.struct(payload.alias("payload")), opts).alias("value"))
+    tombstone = F.struct(partition.alias("partition"), (offset + 1).alias("offset"), key_json.alias("key"),
+                         F.lit(None).cast("string").alias("value"))
+    # Both records of a delete come from the same row, so they share one sequence number.
+    records = F.when(is_delete, F.array(event, tombstone)).otherwise(F.array(event))
+    return (changes.withColumn("__seq", seq_col).select(F.explode(records).alias("r"))
+            .select(F.lit(topic_of(spec)).alias("topic"), "r.partition", "r.offset", "r.key", "r.value"))
 
 
 def snapshot_records(bronze: DataFrame, spec: EntitySpec, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
