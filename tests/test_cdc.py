@@ -151,3 +151,59 @@ def test_route_topics_rewrites_only_full_matches(spark):
     df = spark.createDataFrame([("shop.a.b",), ("shop.a.b.c",), ("other.a.b",), ("Shop.a.b",), ("shop.a",)], "topic string")
     got = [r.topic for r in route_topics(df, regex, repl).collect()]
     assert got == ["a.b", "shop.a.b.c", "other.a.b", "Shop.a.b", "shop.a"]
+
+
+def order_rec(offset, key, op=None, store=None, total=None):
+    k = json.dumps({"payload": {"order_id": key}})
+    if op is None:
+        return ("shop_bronze.bronze_orders", 0, offset, k, None)
+    after = None if op == "d" else {"order_id": key, "customer_id": "c", "ordered_at": 1704067200000000,
+                                    "store_id": store, "subtotal": None, "tax_paid": None,
+                                    "order_total": None if total is None else f"{total}.00",
+                                    "bronze_loaded_at": LOADED}
+    value = json.dumps({"payload": {"before": {"order_id": key} if op == "d" else None, "after": after,
+                                    "op": op, "ts_ms": offset}})
+    return ("shop_bronze.bronze_orders", 0, offset, k, value)
+
+
+def _order_batches():
+    rnd = random.Random(23)
+    records, offset = [], 0
+    for _ in range(150):
+        key = f"o{rnd.randint(0, 14)}"
+        op = rnd.choice(["c", "u", "u", "d"])
+        offset += 1
+        store = rnd.choice(["s1", "s2", "s3", None])
+        total = rnd.choice([None, rnd.randint(1, 90)])
+        records.append(order_rec(offset, key, op, store, total))
+        if op == "d":
+            offset += 1
+            records.append(order_rec(offset, key))
+    cut = [0, 30, 31, 70, 120, len(records)]
+    return [records[a:b] for a, b in zip(cut, cut[1:])]
+
+
+def test_live_totals_follow_updates_and_deletes_across_batches(spark):
+    from salesmart.streaming.changelog import LIVE_TOTALS, live_totals_rows, update_live_totals
+    store = TableStore(spark, tempfile.mkdtemp(prefix="totals-", dir="/tmp"))
+    batches = _order_batches()
+    for i, batch in enumerate(batches):
+        records = spark.createDataFrame(batch + (batches[0][:5] if i == 3 else []), RECORD_SCHEMA)
+        update_live_totals(store, apply_records(store, records, ORDERS, compact_every=3))
+    got = sorted((tuple(r) for r in live_totals_rows(store.read("replica", LIVE_TOTALS)).collect()), key=str)
+    replica = read_replica(store, ORDERS)
+    grouped = replica.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("live_orders"), F.sum("order_total").cast("decimal(28,2)").alias("live_sales"))
+    expected = sorted((tuple(r) for r in grouped.collect()), key=str)
+    assert got == expected
+
+
+def test_jdbc_replica_matches_file_replica_across_batches(spark):
+    from salesmart.sources.jdbc import JdbcReplica
+    store = TableStore(spark, tempfile.mkdtemp(prefix="jdbc-", dir="/tmp"))
+    sink = JdbcReplica(spark, "jdbc:derby:memory:replicatest;create=true", "shop_bronze", "bronze_orders", ORDERS)
+    for batch in _order_batches():
+        sink.apply(apply_records(store, spark.createDataFrame(batch, RECORD_SCHEMA), ORDERS))
+    cols = ORDERS.bronze_columns
+    expected = sorted(map(tuple, read_replica(store, ORDERS).select(*cols).collect()), key=str)
+    assert sorted(map(tuple, sink.read().select(*cols).collect()), key=str) == expected
