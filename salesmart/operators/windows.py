@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 HOT_ROWS = 4_000_000
 # Sampled rows per chunk used to place chunk boundaries of a hot key.
 SAMPLES_PER_CHUNK = 64
+# Expected sampled rows of a key at the hot threshold when probing for hot keys.
+PROBE_SAMPLES = 1000
 
 
 def _sort_key(order_by: list[str]) -> Column:
@@ -56,8 +58,7 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
     base_cols = df.columns
     order_cols = [F.col(c).asc_nulls_last() for c in order_by]
 
-    hot = (df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("__rows"))
-           .where(F.col("__rows") > hot_rows).collect())
+    hot = _hot_keys(df, partition_by, hot_rows)
     if not hot:
         w = Window.partitionBy(*partition_by).orderBy(*order_cols)
         frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -75,7 +76,7 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
     # Hot keys are few (at most rows / hot_rows), so their list and chunk plan are small.
     plan_rows = []
     for r in hot:
-        chunks = int(math.ceil(r["__rows"] / hot_rows))
+        chunks = max(2, int(math.ceil(r["__rows"] / hot_rows)))
         frac = min(1.0, chunks * SAMPLES_PER_CHUNK / r["__rows"])
         plan_rows.append(tuple(r[c] for c in partition_by) + (chunks, frac))
     key_schema = [f for f in df.schema.fields if f.name in partition_by]
@@ -137,6 +138,20 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
     return joined.select(*base_cols, *[v.alias(k) for k, v in outs.items()])
 
 
+def _hot_keys(df: DataFrame, partition_by: list[str], hot_rows: int) -> list:
+    """Keys estimated to hold more than half of ``hot_rows`` rows, with the estimate as ``__rows``.
+
+    A Bernoulli sample is grouped instead of the whole input, so the probe shuffles almost
+    nothing. Missing a key or flagging one too many only changes how work is split: the
+    chunked scan is exact for any choice of keys.
+    """
+    fraction = min(1.0, PROBE_SAMPLES / hot_rows)
+    sampled = df.sample(withReplacement=False, fraction=fraction, seed=29) if fraction < 1.0 else df
+    counts = sampled.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("__n"))
+    found = counts.where(F.col("__n") > hot_rows * fraction / 2).collect()
+    return [{**r.asDict(), "__rows": int(r["__n"] / fraction)} for r in found]
+
+
 def _join_plan(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
     """Left-join a table whose size is bounded by the hot-key plan; keys match NULL-safely."""
     renamed = small
