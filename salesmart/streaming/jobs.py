@@ -21,7 +21,7 @@ from ..sources.store import TableStore
 from ..specs import ENTITIES, ORDERS, EntitySpec
 from . import changelog as CL
 from .envelope import RECORD_SCHEMA, drop_heartbeats
-from .replica import apply_records, read_replica, state_view
+from .replica import commit_records, read_replica, stage_records, state_view
 
 CHANGE_FILES = "change_records*.parquet"
 
@@ -70,11 +70,14 @@ class Replicator:
             for spec in self.history:
                 CL.append_history(self.store, batch, spec)
             for spec in self.specs:
-                result = apply_records(self.store, batch, spec)
-                if self.live_totals and spec.entity == "orders":
-                    CL.update_live_totals(self.store, result)
+                result = stage_records(self.store, batch, spec)
+                # The relational sink commits before the replica delta is written: if the batch
+                # is replayed, it is staged against the same state and applied again unchanged.
                 if self.jdbc is not None and spec.entity == self.jdbc.spec.entity:
                     self.jdbc.apply(result)
+                commit_records(self.store, result)
+                if self.live_totals and spec.entity == "orders":
+                    CL.update_live_totals(self.store, result)
         finally:
             batch.unpersist()
 

@@ -42,6 +42,8 @@ class ApplyResult:
     spec: EntitySpec
     previous: DataFrame | None  # resolved state before the batch (with markers)
     latest: DataFrame           # last event per key within the batch
+    previous_version: int = 0   # state version the batch applies to (0 before any batch)
+    version: int | None = None  # state version after the batch, once committed
 
     @property
     def applied(self) -> DataFrame:
@@ -113,23 +115,43 @@ def compact(store: TableStore, spec: EntitySpec) -> None:
         store.replace(state_view(store, spec), REPLICA, state_name(spec), version=deltas[-1][0])
 
 
-def apply_records(store: TableStore, records: DataFrame, spec: EntitySpec,
-                  compact_every: int = COMPACT_EVERY) -> ApplyResult:
-    """Apply one batch of raw change records to the stored replica state of ``spec``."""
+def state_version(store: TableStore, spec: EntitySpec) -> int:
+    """Number of the last delta reflected in the state (0 before any batch)."""
+    covered, _, deltas = _parts(store, spec)
+    return deltas[-1][0] if deltas else covered
+
+
+def stage_records(store: TableStore, records: DataFrame, spec: EntitySpec) -> ApplyResult:
+    """Decode one batch of raw change records against the stored state, without writing."""
     mine = filter_tables(records, [topic_of(spec)])
+    version = state_version(store, spec)
     previous = state_view(store, spec)
     extras = set(unknown_fields(mine, spec))
     if previous is not None:
         extras |= {c for c in previous.columns if c not in _state_columns(spec)}
     events = decode_changes(mine, spec, sorted(extras))
     latest = latest_per_key(events, list(spec.keys))
-    incoming = as_state(latest)
     if previous is not None:
-        _check_types(previous, incoming)
-    store.replace(incoming, REPLICA, delta_name(spec))
+        _check_types(previous, as_state(latest))
+    return ApplyResult(spec, previous, latest, previous_version=version)
+
+
+def commit_records(store: TableStore, result: ApplyResult, compact_every: int = COMPACT_EVERY) -> int:
+    """Write a staged batch as a new delta (compacting when due); returns the new state version."""
+    spec = result.spec
+    path = store.replace(as_state(result.latest), REPLICA, delta_name(spec))
+    result.version = int(path.rstrip("/").rsplit("/v", 1)[1])
     if len(_parts(store, spec)[2]) >= compact_every:
         compact(store, spec)
-    return ApplyResult(spec, previous, latest)
+    return result.version
+
+
+def apply_records(store: TableStore, records: DataFrame, spec: EntitySpec,
+                  compact_every: int = COMPACT_EVERY) -> ApplyResult:
+    """Apply one batch of raw change records to the stored replica state of ``spec``."""
+    result = stage_records(store, records, spec)
+    commit_records(store, result, compact_every)
+    return result
 
 
 def _state_columns(spec: EntitySpec) -> list[str]:

@@ -207,3 +207,23 @@ def test_jdbc_replica_matches_file_replica_across_batches(spark):
     cols = ORDERS.bronze_columns
     expected = sorted(map(tuple, read_replica(store, ORDERS).select(*cols).collect()), key=str)
     assert sorted(map(tuple, sink.read().select(*cols).collect()), key=str) == expected
+
+
+def test_live_totals_recover_when_a_batch_is_replayed_after_a_partial_failure(spark):
+    from salesmart.streaming.changelog import LIVE_TOTALS, live_totals_rows, update_live_totals
+    from salesmart.streaming.replica import commit_records, stage_records
+    store = TableStore(spark, tempfile.mkdtemp(prefix="recover-", dir="/tmp"))
+    batches = _order_batches()
+    for i, batch in enumerate(batches):
+        records = spark.createDataFrame(batch, RECORD_SCHEMA)
+        result = stage_records(store, records, ORDERS)
+        commit_records(store, result)
+        if i == 2:
+            # The job stops after writing the replica delta; the stream then replays the batch.
+            result = stage_records(store, records, ORDERS)
+            commit_records(store, result)
+        update_live_totals(store, result)
+    got = sorted((tuple(r) for r in live_totals_rows(store.read("replica", LIVE_TOTALS)).collect()), key=str)
+    grouped = read_replica(store, ORDERS).groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("live_orders"), F.sum("order_total").cast("decimal(28,2)").alias("live_sales"))
+    assert got == sorted((tuple(r) for r in grouped.collect()), key=str)
