@@ -92,10 +92,23 @@ def decode_changes(records: DataFrame, spec: EntitySpec, extra_fields: list[str]
 
 def unknown_fields(records: DataFrame, spec: EntitySpec) -> list[str]:
     """Fields carried in ``after`` that the spec does not list (a small driver-side list)."""
-    parsed = parse_envelopes(records).where(~F.col("_tombstone"))
-    names = (parsed.select(F.explode(F.map_keys(F.col("_payload.after"))).alias("f")).distinct()
-             .where(~F.col("f").isin(spec.bronze_columns)).collect())
-    return sorted(r["f"] for r in names)
+    return fields_by_topic(records, [spec]).get(topic_of(spec), [])
+
+
+def fields_by_topic(records: DataFrame, specs: list[EntitySpec]) -> dict[str, list[str]]:
+    """Per topic, the ``after`` fields its spec does not list, found in one pass over the batch.
+
+    The result is bounded by the number of distinct field names, not by the data.
+    """
+    known = {topic_of(s): s.bronze_columns for s in specs}
+    parsed = parse_envelopes(filter_tables(records, list(known))).where(~F.col("_tombstone"))
+    pairs = (parsed.select("topic", F.explode(F.map_keys(F.col("_payload.after"))).alias("f"))
+             .distinct().collect())
+    out: dict[str, list[str]] = {}
+    for r in pairs:
+        if r["f"] not in known[r["topic"]]:
+            out.setdefault(r["topic"], []).append(r["f"])
+    return {t: sorted(v) for t, v in out.items()}
 
 
 # -- encoding ------------------------------------------------------------------------------------

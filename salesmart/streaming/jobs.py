@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_folder, prepare
 from ..sources.store import TableStore
-from ..specs import ENTITIES, ORDERS, EntitySpec
+from ..specs import ENTITIES, ORDERS, EntitySpec, topic_of
 from . import changelog as CL
-from .envelope import RECORD_SCHEMA, drop_heartbeats
+from .envelope import RECORD_SCHEMA, drop_heartbeats, fields_by_topic
 from .replica import commit_records, read_replica, stage_records, state_view
 
 CHANGE_FILES = "change_records*.parquet"
@@ -69,8 +69,9 @@ class Replicator:
         try:
             for spec in self.history:
                 CL.append_history(self.store, batch, spec)
+            new_fields = fields_by_topic(batch, self.specs) if self.specs else {}
             for spec in self.specs:
-                result = stage_records(self.store, batch, spec)
+                result = stage_records(self.store, batch, spec, new_fields.get(topic_of(spec), []))
                 # The relational sink commits before the replica delta is written: if the batch
                 # is replayed, it is staged against the same state and applied again unchanged.
                 if self.jdbc is not None and spec.entity == self.jdbc.spec.entity:
@@ -95,10 +96,23 @@ def replicate(spark: SparkSession, folder: str, root: str, specs: list[EntitySpe
 
 # -- jobs ---------------------------------------------------------------------------------------
 
+REPLICA_DIR_CONF = "salesmart.replica.dir"
+
+
+def replica_root(spark: SparkSession, name: str) -> str:
+    """Where a replication job keeps its tables and stream checkpoint.
+
+    A deployment sets ``salesmart.replica.dir`` so every run of a job uses the same folder and
+    a restart resumes from its checkpoint; without it each run starts in a fresh folder.
+    """
+    pinned = spark.conf.get(REPLICA_DIR_CONF, None)
+    return f"{pinned.rstrip('/')}/{name}" if pinned else new_run_folder(spark, name)
+
+
 def _replica_job(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     prepare(spark)
     spec = ENTITIES[entity]
-    store = replicate(spark, data_dir, new_run_folder(spark, f"replica_{entity}"), [spec])
+    store = replicate(spark, data_dir, replica_root(spark, f"replica_{entity}"), [spec])
     return read_replica(store, spec)
 
 
@@ -148,14 +162,14 @@ def replica_summary(store: TableStore) -> DataFrame:
 def run_replicate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stream keeping all six bronze replicas current, each with its own key."""
     prepare(spark)
-    store = replicate(spark, data_dir, new_run_folder(spark, "replicate_all"), list(ENTITIES.values()))
+    store = replicate(spark, data_dir, replica_root(spark, "replicate_all"), list(ENTITIES.values()))
     return replica_summary(store)
 
 
 def run_order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct order change record, decoded and typed, in an append-only history."""
     prepare(spark)
-    store = replicate(spark, data_dir, new_run_folder(spark, "order_change_log"), [], history=[ORDERS])
+    store = replicate(spark, data_dir, replica_root(spark, "order_change_log"), [], history=[ORDERS])
     return CL.read_history(store, ORDERS).drop("_tombstone")
 
 
@@ -176,14 +190,14 @@ def customer_change_counts(history: DataFrame, replica: DataFrame) -> DataFrame:
 def run_customer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     spec = ENTITIES["customers"]
-    store = replicate(spark, data_dir, new_run_folder(spark, "customer_changes"), [spec], history=[spec])
+    store = replicate(spark, data_dir, replica_root(spark, "customer_changes"), [spec], history=[spec])
     return customer_change_counts(CL.read_history(store, spec), read_replica(store, spec))
 
 
 def run_live_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-store count and sum of live orders, updated batch by batch as orders change."""
     prepare(spark)
-    store = replicate(spark, data_dir, new_run_folder(spark, "live_store_totals"), [ORDERS], live_totals=True)
+    store = replicate(spark, data_dir, replica_root(spark, "live_store_totals"), [ORDERS], live_totals=True)
     return CL.live_totals_rows(store.read("replica", CL.LIVE_TOTALS))
 
 

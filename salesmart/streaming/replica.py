@@ -121,12 +121,17 @@ def state_version(store: TableStore, spec: EntitySpec) -> int:
     return deltas[-1][0] if deltas else covered
 
 
-def stage_records(store: TableStore, records: DataFrame, spec: EntitySpec) -> ApplyResult:
-    """Decode one batch of raw change records against the stored state, without writing."""
+def stage_records(store: TableStore, records: DataFrame, spec: EntitySpec,
+                  new_fields: list[str] | None = None) -> ApplyResult:
+    """Decode one batch of raw change records against the stored state, without writing.
+
+    ``new_fields`` are the batch's fields unknown to the spec when already found by the
+    caller; otherwise they are looked up here.
+    """
     mine = filter_tables(records, [topic_of(spec)])
     version = state_version(store, spec)
     previous = state_view(store, spec)
-    extras = set(unknown_fields(mine, spec))
+    extras = set(unknown_fields(mine, spec) if new_fields is None else new_fields)
     if previous is not None:
         extras |= {c for c in previous.columns if c not in _state_columns(spec)}
     events = decode_changes(mine, spec, sorted(extras))

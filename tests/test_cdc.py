@@ -227,3 +227,14 @@ def test_live_totals_recover_when_a_batch_is_replayed_after_a_partial_failure(sp
     grouped = read_replica(store, ORDERS).groupBy("store_id").agg(
         F.count(F.lit(1)).alias("live_orders"), F.sum("order_total").cast("decimal(28,2)").alias("live_sales"))
     assert got == sorted((tuple(r) for r in grouped.collect()), key=str)
+
+
+def test_pinned_replica_folder_resumes_instead_of_replaying(spark, small_dir):
+    from salesmart.streaming.jobs import REPLICA_DIR_CONF, run_replica_orders
+    spark.conf.set(REPLICA_DIR_CONF, tempfile.mkdtemp(prefix="pinned-", dir="/tmp"))
+    try:
+        first = sorted(map(tuple, run_replica_orders(spark, small_dir).collect()), key=str)
+        second = sorted(map(tuple, run_replica_orders(spark, small_dir).collect()), key=str)
+    finally:
+        spark.conf.unset(REPLICA_DIR_CONF)
+    assert first == second and len(first) > 0
