@@ -94,6 +94,18 @@ def replicate(spark: SparkSession, folder: str, root: str, specs: list[EntitySpe
     return store
 
 
+def start_replication(spark: SparkSession, folder: str, root: str, specs: list[EntitySpec],
+                      interval: str = "1 minute", history: list[EntitySpec] | None = None,
+                      live_totals: bool = False, jdbc=None, pattern: str = CHANGE_FILES):
+    """Keep replicas current continuously: a micro-batch every ``interval``; returns the running
+    query (stop it with ``query.stop()``; a later start resumes from the checkpoint)."""
+    store = TableStore(spark, root)
+    handler = Replicator(store, specs, history, live_totals, jdbc)
+    return (file_change_stream(spark, folder, pattern).writeStream.foreachBatch(handler)
+            .option("checkpointLocation", os.path.join(root, "_checkpoints", "changes"))
+            .trigger(processingTime=interval).start())
+
+
 # -- jobs ---------------------------------------------------------------------------------------
 
 REPLICA_DIR_CONF = "salesmart.replica.dir"

@@ -238,3 +238,19 @@ def test_pinned_replica_folder_resumes_instead_of_replaying(spark, small_dir):
     finally:
         spark.conf.unset(REPLICA_DIR_CONF)
     assert first == second and len(first) > 0
+
+
+def test_continuous_replication_picks_up_new_files(spark):
+    from salesmart.streaming.jobs import start_replication
+    root = tempfile.mkdtemp(prefix="continuous-", dir="/tmp")
+    inbox, tables = f"{root}/inbox", f"{root}/tables"
+    spark.createDataFrame([rec(1, "a", "c", "one")], RECORD_SCHEMA).write.mode("append").parquet(inbox)
+    query = start_replication(spark, inbox, tables, [CUSTOMERS], interval="1 second", pattern="part-*.parquet")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([rec(2, "a", "u", "uno"), rec(3, "b", "c", "two")], RECORD_SCHEMA) \
+            .write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert names(read_replica(TableStore(spark, tables), CUSTOMERS)) == [("a", "uno"), ("b", "two")]
