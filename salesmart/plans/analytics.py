@@ -84,11 +84,16 @@ def customer_order_gaps(orders: DataFrame) -> DataFrame:
     o = orders.where(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull()).select(
         "customer_id", "order_id", "ordered_at")
     seq = ordered_sequence(o, ["customer_id"], ["ordered_at", "order_id"], previous={"prev_at": "ordered_at"})
+    day = 86_400_000_000.0
     gaps = seq.where(F.col("prev_at").isNotNull()).select(
-        "customer_id", (F.timestamp_diff("MICROSECOND", F.col("prev_at"), F.col("ordered_at")) / 86_400_000_000.0)
-        .alias("gap"))
-    return gaps.groupBy("customer_id").agg(F.count(F.lit(1)).alias("gap_count"),
-                                           F.avg("gap").alias("mean_gap_days"), F.max("gap").alias("max_gap_days"))
+        "customer_id", "ordered_at", (F.timestamp_diff("MICROSECOND", F.col("prev_at"), F.col("ordered_at")) / day)
+        .alias("gap"), F.col("prev_at"))
+    # The mean of consecutive gaps telescopes to (last - first) / (orders - 1): exact and
+    # independent of summation order.
+    per = gaps.groupBy("customer_id").agg(F.count(F.lit(1)).alias("gap_count"), F.max("gap").alias("max_gap_days"),
+                                          F.min("prev_at").alias("first_at"), F.max("ordered_at").alias("last_at"))
+    span = F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("last_at")) / day
+    return per.select("customer_id", "gap_count", (span / F.col("gap_count")).alias("mean_gap_days"), "max_gap_days")
 
 
 def basket_size_histogram(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 -- Gaps between consecutive orders per repeat customer, in days.
-with o as (select id as order_id, customer as customer_id, cast(ordered_at as timestamp) as ordered_at, store_id, cast(subtotal as decimal(18,2)) as subtotal, cast(tax_paid as decimal(18,2)) as tax_paid, cast(order_total as decimal(18,2)) as order_total from raw_orders)
-, g as (select customer_id,
-       (epoch_us(ordered_at) - epoch_us(lag(ordered_at) over (partition by customer_id order by ordered_at, order_id))) / 86400000000.0 as gap
-       from o where customer_id is not null and ordered_at is not null)
-select customer_id, count(gap) as gap_count, avg(gap) as mean_gap_days, max(gap) as max_gap_days
-from g where gap is not null group by customer_id
+with o as (select customer as customer_id, id as order_id, cast(ordered_at as timestamp) as ordered_at from raw_orders
+           where customer is not null and ordered_at is not null),
+g as (select customer_id, ordered_at, lag(ordered_at) over (partition by customer_id order by ordered_at, order_id) as prev_at from o),
+x as (select customer_id, (epoch_us(ordered_at) - epoch_us(prev_at)) / 86400000000.0 as gap, prev_at, ordered_at
+      from g where prev_at is not null)
+select customer_id, count(*) as gap_count,
+       ((epoch_us(max(ordered_at)) - epoch_us(min(prev_at))) / 86400000000.0) / count(*) as mean_gap_days,
+       max(gap) as max_gap_days
+from x group by customer_id
