@@ -75,4 +75,5 @@ QUERIES = {
     "replica_orders_jdbc": J.run_replica_orders_jdbc,
     "store_tax_reconciliation": A.run_store_tax_reconciliation,
     "delta_delivery_profile": A.run_delta_delivery_profile,
+    "replica_drift": J.run_replica_drift,
 }

@@ -229,3 +229,34 @@ def run_replica_orders_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = JdbcReplica(spark, url, "shop_bronze", "bronze_orders", ORDERS)
     replicate(spark, data_dir, folder, [ORDERS], jdbc=sink)
     return sink.read().select(*ORDERS.bronze_columns)
+
+
+def replica_drift(replica: DataFrame, bronze: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Reconcile a replica with a bronze table: keys equal, different (any bronze column but the
+    load time differs, NULL equal to NULL), only in the replica, or only in bronze."""
+    keys = list(spec.keys)
+    cols = [c for c in spec.bronze_columns if c not in keys and c != spec.loaded_at]
+    r = replica.select(*keys, *[F.col(c).alias(f"__r_{c}") for c in cols], F.lit(True).alias("__in_r"))
+    b = bronze.select(*keys, *cols, F.lit(True).alias("__in_b"))
+    same = None
+    for c in cols:
+        term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
+        same = term if same is None else same & term
+    status = (F.when(F.col("__in_b").isNull(), F.lit("replica_only"))
+              .when(F.col("__in_r").isNull(), F.lit("bronze_only"))
+              .when(same, F.lit("equal")).otherwise(F.lit("different")))
+    return (r.join(b, keys, "full").groupBy(F.lit(spec.bronze_table).alias("table_name"), status.alias("status"))
+            .agg(F.count(F.lit(1)).alias("keys")))
+
+
+def run_replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six replicas from the change stream, reconciled with bronze loaded from the extracts."""
+    from ..plans.warehouse import typed_bronze
+    prepare(spark)
+    store = replicate(spark, data_dir, replica_root(spark, "replica_drift"), list(ENTITIES.values()))
+    bronze = typed_bronze(spark, data_dir, list(ENTITIES))
+    parts = [replica_drift(read_replica(store, spec), bronze[e], spec) for e, spec in ENTITIES.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
