@@ -27,7 +27,7 @@ def load_time(at: dt.datetime | None = None) -> dt.datetime:
         at = dt.datetime.now(dt.timezone.utc)
     elif at.tzinfo is None:
         at = at.replace(tzinfo=dt.timezone.utc)
-    return at.replace(microsecond=at.microsecond)
+    return at
 
 
 def stamp_loaded_at(df: DataFrame, at: dt.datetime | None = None, name: str = "bronze_loaded_at") -> DataFrame:

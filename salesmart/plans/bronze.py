@@ -17,7 +17,7 @@ from ..functions.columns import bronze_projection
 from ..operators.aggregates import high_watermark
 from ..operators.checks import check_primary_key
 from ..operators.merge import merge_upsert, replace_checked
-from ..operators.projections import load_time
+from ..operators.projections import stamp_loaded_at
 from ..session import new_run_folder, prepare
 from ..sources.raw import read_raw
 from ..sources.store import TableStore
@@ -34,7 +34,7 @@ def typed(raw: DataFrame, spec: EntitySpec) -> DataFrame:
 
 def bronze_frame(raw: DataFrame, spec: EntitySpec, at: dt.datetime | None = None) -> DataFrame:
     """Bronze rows of one extract: typed, stamped with the run's load time."""
-    return typed(raw, spec).withColumn(spec.loaded_at, F.lit(load_time(at)).cast("timestamp"))
+    return stamp_loaded_at(typed(raw, spec), at, spec.loaded_at)
 
 
 def load_bronze(store: TableStore, spec: EntitySpec, raw: DataFrame, at: dt.datetime | None = None,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import (composite_hash_key, date_key, day_name, default_if_null, hash_key,
                                  iso_weekday, month_name, to_day)
 from ..operators.aggregates import union_distinct
+from ..operators.projections import filter_not_null
 
 
 def dim_customers(silver_customers: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def dim_dates(silver_orders: DataFrame, silver_stores: DataFrame) -> DataFrame:
     days = union_distinct(silver_orders.select(F.col("order_date").alias("date_day")),
                           silver_stores.select(to_day("opened_at").alias("date_day")))
     d = F.col("date_day")
-    return days.where(d.isNotNull()).select(
+    return filter_not_null(days, "date_day").select(
         date_key(d).alias("date_id"), d,
         F.year(d).cast("int").alias("year_number"), F.quarter(d).cast("int").alias("quarter_number"),
         F.month(d).cast("int").alias("month_number"), F.dayofmonth(d).cast("int").alias("day_of_month"),
