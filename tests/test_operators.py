@@ -118,3 +118,14 @@ def test_calendar_and_hash_functions(spark):
     assert r.h == "ad921d60486366258809553a3db49a4a"
     import hashlib
     assert r.c == hashlib.md5(b"a|").hexdigest()
+
+
+def test_catalog_merge_needs_a_table_format_with_merge(spark):
+    from salesmart.operators.merge import merge_into_catalog
+    spark.createDataFrame([("a", 1)], "k string, v int").write.mode("overwrite").saveAsTable("plain_parquet_target")
+    try:
+        with pytest.raises(Exception):
+            merge_into_catalog(spark.createDataFrame([("a", 2)], "k string, v int"), "plain_parquet_target", ["k"])
+        assert [tuple(r) for r in spark.table("plain_parquet_target").collect()] == [("a", 1)]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS plain_parquet_target")
