@@ -23,6 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
 
 # A key with more rows than this is split across several tasks.
 HOT_ROWS = 4_000_000
@@ -165,13 +166,19 @@ def _join_plan(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def global_dense_rank(df: DataFrame, value: str, rank: str, descending: bool = True,
-                      buckets: int | None = None) -> DataFrame:
+                      buckets: int | None = None, materialize: bool = True) -> DataFrame:
     """Dense rank of ``value`` over all rows (equal values share a rank, no gaps).
 
     Descending puts NULL first, ascending puts it last. Distinct values are bucketed by
     approximate quantiles and ranked per bucket in parallel; bucket offsets are exact counts.
+    Cutting the buckets needs one pass before the ranking pass, so with ``materialize`` the
+    input is first checkpointed to the shared checkpoint folder and its upstream work (an
+    aggregate over all orders, say) runs once.
     """
     spark = df.sparkSession
+    if materialize:
+        checkpoint_dir(spark)
+        df = df.checkpoint(eager=True)
     nb = buckets or max(1, min(512, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     vals = df.select(F.col(value).alias("__v")).distinct()
     bounds: list[float] = []
