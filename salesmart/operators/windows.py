@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
-# A key with more rows than this is split across several tasks.
+# A key with more rows than this is split across several tasks; a session may set
+# ``salesmart.window.hotRows`` instead.
 HOT_ROWS = 4_000_000
+HOT_ROWS_CONF = "salesmart.window.hotRows"
 # Sampled rows per chunk used to place chunk boundaries of a hot key.
 SAMPLES_PER_CHUNK = 64
 # Expected sampled rows of a key at the hot threshold when probing for hot keys.
@@ -44,7 +46,7 @@ def _sort_key(order_by: list[str]) -> Column:
 def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str],
                      number: str | None = None, running: dict[str, str] | None = None,
                      previous: dict[str, str] | None = None, size: str | None = None,
-                     hot_rows: int = HOT_ROWS) -> DataFrame:
+                     hot_rows: int | None = None) -> DataFrame:
     """Per partition key, in ``order_by`` order (ascending, NULL last):
 
     ``number`` is the position from 1; ``size`` is the number of rows of the key; each
@@ -56,6 +58,8 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
     running = running or {}
     previous = previous or {}
     spark = df.sparkSession
+    if hot_rows is None:
+        hot_rows = int(spark.conf.get(HOT_ROWS_CONF, str(HOT_ROWS)))
     base_cols = df.columns
     order_cols = [F.col(c).asc_nulls_last() for c in order_by]
 

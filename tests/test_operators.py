@@ -129,3 +129,14 @@ def test_catalog_merge_needs_a_table_format_with_merge(spark):
         assert [tuple(r) for r in spark.table("plain_parquet_target").collect()] == [("a", 1)]
     finally:
         spark.sql("DROP TABLE IF EXISTS plain_parquet_target")
+
+
+def test_hot_key_threshold_from_session_setting(spark):
+    df = _skewed(spark)
+    spark.conf.set("salesmart.window.hotRows", "40")
+    try:
+        split = ordered_sequence(df, ["key"], ["ts", "id"], number="n")
+    finally:
+        spark.conf.unset("salesmart.window.hotRows")
+    plain = ordered_sequence(df, ["key"], ["ts", "id"], number="n", hot_rows=10**9)
+    assert rows(split, "id", "n") == rows(plain, "id", "n")
