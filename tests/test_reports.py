@@ -95,9 +95,17 @@ def _formatted_plan(df) -> str:
     return buf.getvalue()
 
 
+REPORTS = ["daily_store_sales", "monthly_type_revenue", "customer_segment_summary", "top_customers_per_store",
+           "top_products_per_type", "customer_order_gaps", "basket_size_histogram", "product_pair_counts",
+           "product_margin", "perishable_revenue_by_month", "supply_usage", "order_item_reconciliation",
+           "cohort_retention", "first_vs_repeat_monthly", "approx_buyers_per_product",
+           "approx_order_value_quantiles", "store_tax_reconciliation", "delta_delivery_profile"]
+
+
 def test_silver_plans_stay_in_the_jvm_and_avoid_single_partition_windows(spark, sf_dir):
     b = typed_bronze(spark, sf_dir, ["customers", "orders", "items", "products", "stores", "supplies"])
-    for name, df in S.build_silver(b).items():
+    frames = list(S.build_silver(b).items()) + [(n, catalog.QUERIES[n](spark, sf_dir)) for n in REPORTS]
+    for name, df in frames:
         plan = _formatted_plan(df)
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
         nodes = re.findall(r"\((\d+)\) (\w+)[^\n]*\n(?:Input \[\d+\]: \[([^\]]*)\])?[^\n]*\n?(?:Arguments: ([^\n]*))?", plan)
