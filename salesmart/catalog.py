@@ -76,4 +76,5 @@ QUERIES = {
     "store_tax_reconciliation": A.run_store_tax_reconciliation,
     "delta_delivery_profile": A.run_delta_delivery_profile,
     "replica_drift": J.run_replica_drift,
+    "import_log_append": J.run_import_log_append,
 }

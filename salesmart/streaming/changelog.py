@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ..sources.store import TableStore
 from ..specs import EntitySpec, topic_of
-from .envelope import decode_changes, filter_tables
+from ..operators.merge import KeyViolation, check_keys
+from .envelope import decode_changes, filter_tables, parse_envelopes
 from .replica import ApplyResult, state_view
 
 HISTORY = "history"
@@ -114,3 +115,46 @@ def _contribution(result: ApplyResult, group: str, amount: str, keys: list[str])
 def live_totals_rows(state: DataFrame, group: str = "store_id") -> DataFrame:
     return state.select(group, F.col("n").alias("live_orders"),
                         F.when(F.col("nn") > 0, F.col("s")).alias("live_sales"))
+
+
+def append_sink(store: TableStore, records: DataFrame, topic: str, keys: list[str], name: str) -> int:
+    """Insert every new record of ``topic`` into the append-only table ``name``; returns rows added.
+
+    The table is created on first use with the key fields and the ``after`` fields as text
+    (new fields become new columns). A record already stored (same partition and offset) is
+    skipped; a key that is NULL, repeated in the batch or already stored under another
+    record fails the batch like a primary-key violation, and nothing is written.
+    """
+    spark = records.sparkSession
+    mine = parse_envelopes(filter_tables(records, [topic])).where(~F.col("_tombstone"))
+    fields = sorted({r["f"] for r in mine.select(F.explode(F.map_keys("_payload.after")).alias("f"))
+                    .distinct().collect()} - set(keys))
+    rows = (mine.select(F.col("partition").alias("_partition"), F.col("offset").alias("_seq"),
+                        *[F.col("_key")[k].alias(k) for k in keys],
+                        *[F.col("_payload.after")[f].alias(f) for f in fields])
+            .dropDuplicates(["_partition", "_seq"]))
+    path = f"{store.root}/{HISTORY}/{name}"
+    if _exists(spark, path):
+        stored = spark.read.parquet(path)
+        rows = rows.join(stored.select("_partition", "_seq"), ["_partition", "_seq"], "left_anti")
+        taken = stored.select(*keys)
+    else:
+        taken = None
+    rows = rows.persist()
+    try:
+        check_keys(rows, keys, f"append sink {name}")
+        if taken is not None:
+            clash = rows.join(taken, keys, "left_semi").limit(1).collect()
+            if clash:
+                raise KeyViolation(f"key already stored in append sink {name}: "
+                                   + "|".join(str(clash[0][k]) for k in keys))
+        added = rows.count()
+        if added:
+            rows.write.mode("append").option("mergeSchema", "true").parquet(path)
+        return added
+    finally:
+        rows.unpersist()
+
+
+def read_append_sink(store: TableStore, name: str) -> DataFrame:
+    return store.spark.read.option("mergeSchema", "true").parquet(f"{store.root}/{HISTORY}/{name}")

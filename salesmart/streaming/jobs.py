@@ -260,3 +260,26 @@ def run_replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+IMPORT_LOG_TOPIC = "shop_staging.import_log"
+
+
+class AppendSinkHandler:
+    """``foreachBatch`` handler appending one topic's records to a keyed append-only table."""
+
+    def __init__(self, store: TableStore, topic: str, keys: list[str], name: str):
+        self.store, self.topic, self.keys, self.name = store, topic, keys, name
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        CL.append_sink(self.store, batch, self.topic, self.keys, self.name)
+
+
+def run_import_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the import-log topic appended once to a table keyed by log_id."""
+    prepare(spark)
+    root = replica_root(spark, "import_log")
+    store = TableStore(spark, root)
+    handler = AppendSinkHandler(store, IMPORT_LOG_TOPIC, ["log_id"], "import_log")
+    run_until_drained(file_change_stream(spark, data_dir), handler, os.path.join(root, "_checkpoints", "changes"))
+    return CL.read_append_sink(store, "import_log").select("log_id", "note")

@@ -254,3 +254,21 @@ def test_continuous_replication_picks_up_new_files(spark):
     finally:
         query.stop()
     assert names(read_replica(TableStore(spark, tables), CUSTOMERS)) == [("a", "uno"), ("b", "two")]
+
+
+def test_append_sink_skips_redeliveries_and_rejects_repeated_keys(spark):
+    from salesmart.operators.merge import KeyViolation
+    from salesmart.streaming.changelog import append_sink, read_append_sink
+    store = TableStore(spark, tempfile.mkdtemp(prefix="append-", dir="/tmp"))
+
+    def log(offset, log_id, note):
+        return ("shop_staging.import_log", 0, offset, json.dumps({"payload": {"log_id": log_id}}),
+                json.dumps({"payload": {"before": None, "after": {"log_id": log_id, "note": note}, "op": "c"}}))
+    first = [log(0, 0, "a"), log(1, 1, "b"), log(1, 1, "b")]
+    assert append_sink(store, spark.createDataFrame(first, RECORD_SCHEMA), "shop_staging.import_log", ["log_id"], "t") == 2
+    again = first + [log(2, 2, "c")]
+    assert append_sink(store, spark.createDataFrame(again, RECORD_SCHEMA), "shop_staging.import_log", ["log_id"], "t") == 1
+    with pytest.raises(KeyViolation):
+        append_sink(store, spark.createDataFrame([log(3, 1, "again")], RECORD_SCHEMA), "shop_staging.import_log",
+                    ["log_id"], "t")
+    assert sorted((r.log_id, r.note) for r in read_append_sink(store, "t").collect()) == [("0", "a"), ("1", "b"), ("2", "c")]
