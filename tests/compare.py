@@ -17,7 +17,7 @@ def canon(v):
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
-        return format(v.normalize(), "f") if v == v.to_integral() else format(v.normalize(), "f")
+        return format(v.normalize(), "f")
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, int):
