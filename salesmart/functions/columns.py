@@ -23,15 +23,18 @@ def col_of(c: str | Column) -> Column:
 
 
 def strict_cast(c: str | Column, dtype: str, label: str) -> Column:
-    """Cast text to ``dtype``; a non-NULL value that does not parse fails the query.
+    """Cast text to ``dtype``; a non-NULL value that does not parse (or, for a decimal, does
+    not fit the scale exactly) fails the query.
 
     NULL stays NULL. The check does not depend on the session's ANSI setting.
     """
     src = col_of(c)
     parsed = src.try_cast(dtype)
-    return (F.when(src.isNotNull() & parsed.isNull(),
-                   F.raise_error(F.concat(F.lit(f"unparsable {label} for {dtype}: "), src)))
-            .otherwise(parsed))
+    bad = src.isNotNull() & parsed.isNull()
+    if dtype.startswith("decimal"):
+        # Decimal text must fit the scale exactly: 12.345 is not silently rounded to 12.35.
+        bad = bad | (parsed.isNotNull() & (src.try_cast("decimal(38,18)") != parsed))
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable {label} for {dtype}: "), src))).otherwise(parsed)
 
 
 def default_if_null(c: str | Column, value) -> Column:

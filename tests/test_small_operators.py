@@ -29,9 +29,12 @@ def test_cast_columns_keeps_nulls_and_fails_on_bad_text(spark):
     assert rows[0].a == Decimal("7.00") and rows[0].r is None and rows[0].b is False
     assert rows[0].t == dt.datetime(2024, 1, 2, 3, 4, 5)
     assert rows[1].r == Decimal("0.062500") and rows[1].b is True and rows[1].t is None
-    bad = spark.createDataFrame([("12x",)], "a string")
-    with pytest.raises(Exception, match="unparsable"):
-        bad.select(strict_cast("a", "decimal(18,2)", "a")).collect()
+    for text in ["12x", "12.345"]:
+        bad = spark.createDataFrame([(text,)], "a string")
+        with pytest.raises(Exception, match="unparsable"):
+            bad.select(strict_cast("a", "decimal(18,2)", "a")).collect()
+    ok = spark.createDataFrame([("12.300",)], "a string").select(strict_cast("a", "decimal(18,2)", "a").alias("a"))
+    assert ok.first().a == Decimal("12.30")
 
 
 def test_constant_and_not_null_filter(spark):
