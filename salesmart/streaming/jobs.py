@@ -43,6 +43,20 @@ def kafka_change_stream(spark: SparkSession, servers: str, topics: list[str]) ->
                       F.col("value").cast("string").alias("value"))
 
 
+KAFKA_PREFIX = "kafka://"
+
+
+def read_changes(spark: SparkSession, source: str, topics: list[str] | None = None, pattern: str = CHANGE_FILES,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Change records as a stream from ``kafka://host:port[,host:port]`` (subscribing to
+    ``topics``) or from Parquet files dropped into the folder ``source``."""
+    if source.startswith(KAFKA_PREFIX):
+        if not topics:
+            raise ValueError("a Kafka source needs the topics to subscribe to")
+        return kafka_change_stream(spark, source[len(KAFKA_PREFIX):], topics)
+    return file_change_stream(spark, source, pattern, max_files_per_trigger)
+
+
 def run_until_drained(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:
     """Apply ``handler(batch_df, batch_id)`` to every available batch, then stop."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -86,9 +100,11 @@ class Replicator:
 def replicate(spark: SparkSession, folder: str, root: str, specs: list[EntitySpec],
               history: list[EntitySpec] | None = None, live_totals: bool = False, jdbc=None,
               pattern: str = CHANGE_FILES, max_files_per_trigger: int | None = None) -> TableStore:
-    """Consume every available change record under ``folder`` into replicas under ``root``."""
+    """Consume every available change record of ``folder`` (a folder of Parquet files, or
+    ``kafka://servers``) into replicas under ``root``."""
     store = TableStore(spark, root)
-    stream = file_change_stream(spark, folder, pattern, max_files_per_trigger)
+    topics = sorted({topic_of(s) for s in list(specs) + list(history or [])})
+    stream = read_changes(spark, folder, topics, pattern, max_files_per_trigger)
     handler = Replicator(store, specs, history, live_totals, jdbc)
     run_until_drained(stream, handler, os.path.join(root, "_checkpoints", "changes"))
     return store
@@ -101,7 +117,8 @@ def start_replication(spark: SparkSession, folder: str, root: str, specs: list[E
     query (stop it with ``query.stop()``; a later start resumes from the checkpoint)."""
     store = TableStore(spark, root)
     handler = Replicator(store, specs, history, live_totals, jdbc)
-    return (file_change_stream(spark, folder, pattern).writeStream.foreachBatch(handler)
+    topics = sorted({topic_of(s) for s in list(specs) + list(history or [])})
+    return (read_changes(spark, folder, topics, pattern).writeStream.foreachBatch(handler)
             .option("checkpointLocation", os.path.join(root, "_checkpoints", "changes"))
             .trigger(processingTime=interval).start())
 
