@@ -151,3 +151,47 @@ def test_odd_tables_run_every_query(spark, data_root):
     for name in ["customer_order_gaps", "cohort_retention", "product_pair_counts", "top_customers_per_store",
                  "first_vs_repeat_monthly", "live_store_totals"]:
         assert catalog.QUERIES[name](spark, odd).count() >= 0
+
+
+def _bronze_rows(df, spec):
+    return sorted((tuple(r) for r in df.select(*spec.bronze_columns).collect()), key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_published_snapshot_decodes_back_to_the_bronze_tables(spark, data_root, folder):
+    from salesmart.plans.bronze import bronze_frame
+    from salesmart.sources.raw import read_raw
+    from salesmart.specs import ENTITIES
+    from salesmart.streaming.publish import initial_snapshot
+    from salesmart.streaming.replica import apply_records, read_replica
+    data_dir = os.path.join(data_root, folder)
+    bronze = {e: bronze_frame(read_raw(spark, data_dir, s.raw_table), s) for e, s in ENTITIES.items()}
+    records = initial_snapshot(bronze).persist()
+    store = TableStore(spark, tempfile.mkdtemp(prefix="snapshot-", dir="/tmp"))
+    for e, spec in ENTITIES.items():
+        apply_records(store, records, spec)
+        assert _bronze_rows(read_replica(store, spec), spec) == _bronze_rows(bronze[e], spec), e
+    records.unpersist()
+
+
+def test_published_order_changes_turn_the_first_load_into_the_merged_table(spark, sf_dir):
+    from salesmart.plans.bronze import BRONZE
+    from salesmart.specs import ORDERS
+    from salesmart.streaming.capture import change_rows_for_encoding
+    from salesmart.streaming.envelope import encode_changes, snapshot_records
+    from salesmart.streaming.publish import _two_loads, order_changes
+    from salesmart.streaming.replica import apply_records, read_replica
+    store, _ = _two_loads(spark, sf_dir, "roundtrip")
+    old = store.read_version(BRONZE, ORDERS.bronze_table, 1)
+    new = store.read_version(BRONZE, ORDERS.bronze_table, 2)
+    replica = TableStore(spark, tempfile.mkdtemp(prefix="orders-", dir="/tmp"))
+    snapshot = snapshot_records(old, ORDERS).persist()
+    apply_records(replica, snapshot, ORDERS)
+    changes = encode_changes(change_rows_for_encoding(order_changes(store, 1, 2), ORDERS), ORDERS)
+    # Change offsets come after every snapshot offset.
+    bump = snapshot.agg(F.max("offset")).first()[0] + 2
+    snapshot.unpersist()
+    apply_records(replica, changes.withColumn("offset", F.col("offset") + bump), ORDERS)
+    cols = [c for c in ORDERS.bronze_columns if c != ORDERS.loaded_at]
+    got = sorted((tuple(r) for r in read_replica(replica, ORDERS).select(*cols).collect()), key=str)
+    assert got == sorted((tuple(r) for r in new.select(*cols).collect()), key=str)
