@@ -125,12 +125,14 @@ def _json_value(c: Column, dtype: str) -> Column:
 
 def encode_changes(changes: DataFrame, spec: EntitySpec, op: str | Column = "_op",
                    seq: str | Column | None = None, partitions: int = DEFAULT_PARTITIONS,
-                   snapshot: bool = False) -> DataFrame:
+                   snapshot: bool = False, start_offset: int = 0) -> DataFrame:
     """Keyed change envelopes for rows holding the bronze columns plus an op column.
 
     Deletes get ``before`` with the key only and ``after`` NULL, and are followed by a
     tombstone. ``partition`` is a hash of the key, so a key always lands in one partition;
-    ``offset`` is ``2 * seq`` (``+ 1`` for the tombstone after a delete).
+    ``offset`` is ``start_offset + 2 * seq`` (``+ 1`` for the tombstone after a delete). When
+    appending to a topic folder that already holds records, pass a ``start_offset`` above its
+    largest offset so readers apply the new records after the old ones.
     """
     op_col = F.col(op) if isinstance(op, str) else op
     seq_col = (F.monotonically_increasing_id() if seq is None else (F.col(seq) if isinstance(seq, str) else seq))
@@ -147,7 +149,7 @@ def encode_changes(changes: DataFrame, spec: EntitySpec, op: str | Column = "_op
     opts = {"ignoreNullFields": "false"}
     partition = (F.abs(F.xxhash64(*[F.col(k) for k in spec.keys])) % partitions).cast("int")
     key_json = F.to_json(F.struct(key_struct.alias("payload")), opts)
-    offset = (F.col("__seq") * 2).cast("bigint")
+    offset = (F.lit(start_offset).cast("bigint") + F.col("__seq") * 2).cast("bigint")
     event = F.struct(partition.alias("partition"), offset.alias("offset"), key_json.alias("key"),
                      F.to_json(F.struct(payload.alias("payload")), opts).alias("value"))
     tombstone = F.struct(partition.alias("partition"), (offset + 1).alias("offset"), key_json.alias("key"),

@@ -187,11 +187,11 @@ def test_published_order_changes_turn_the_first_load_into_the_merged_table(spark
     replica = TableStore(spark, tempfile.mkdtemp(prefix="orders-", dir="/tmp"))
     snapshot = snapshot_records(old, ORDERS).persist()
     apply_records(replica, snapshot, ORDERS)
-    changes = encode_changes(change_rows_for_encoding(order_changes(store, 1, 2), ORDERS), ORDERS)
     # Change offsets come after every snapshot offset.
-    bump = snapshot.agg(F.max("offset")).first()[0] + 2
+    after = snapshot.agg(F.max("offset")).first()[0] + 2
     snapshot.unpersist()
-    apply_records(replica, changes.withColumn("offset", F.col("offset") + bump), ORDERS)
+    changes = encode_changes(change_rows_for_encoding(order_changes(store, 1, 2), ORDERS), ORDERS, start_offset=after)
+    apply_records(replica, changes, ORDERS)
     cols = [c for c in ORDERS.bronze_columns if c != ORDERS.loaded_at]
     got = sorted((tuple(r) for r in read_replica(replica, ORDERS).select(*cols).collect()), key=str)
     assert got == sorted((tuple(r) for r in new.select(*cols).collect()), key=str)
