@@ -79,7 +79,8 @@ def publish(store: TableStore, bronze: dict[str, DataFrame], high=5000) -> dict[
     return {**silver, **gold, "quality_report": report}
 
 
-def _raw_entities(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six raw extracts of a folder, keyed by entity name, as ``refresh_warehouse`` takes them."""
     return {e: read_raw(spark, data_dir, spec.raw_table) for e, spec in ENTITIES.items()}
 
 
@@ -87,14 +88,14 @@ def run_refresh_warehouse_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh from all raw extracts; returns the stored quality report."""
     prepare(spark)
     root = new_run_folder(spark, "warehouse")
-    return refresh_warehouse(spark, _raw_entities(spark, data_dir), root, full_refresh=True)["quality_report"]
+    return refresh_warehouse(spark, read_extracts(spark, data_dir), root, full_refresh=True)["quality_report"]
 
 
 def run_refresh_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full run, then a second run that upserts the re-delivered orders; returns fact_orders."""
     prepare(spark)
     root = new_run_folder(spark, "warehouse")
-    refresh_warehouse(spark, _raw_entities(spark, data_dir), root, full_refresh=True)
+    refresh_warehouse(spark, read_extracts(spark, data_dir), root, full_refresh=True)
     delta = {"orders": read_raw(spark, data_dir, ORDERS_DELTA_TABLE)}
     return refresh_warehouse(spark, delta, root, full_refresh=False)["fact_orders"]
 

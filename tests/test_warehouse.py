@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.merge import KeyViolation
-from salesmart.plans.warehouse import _raw_entities, refresh_warehouse
+from salesmart.plans.warehouse import read_extracts, refresh_warehouse
 from salesmart.sources.raw import read_raw
 from salesmart.sources.store import TableStore
 
@@ -18,8 +18,8 @@ def table_rows(df, drop=("bronze_loaded_at",)):
 
 def test_full_refresh_twice_gives_the_same_tables(spark, small_dir):
     root = tempfile.mkdtemp(prefix="warehouse-", dir="/tmp")
-    first = refresh_warehouse(spark, _raw_entities(spark, small_dir), root, full_refresh=True)
-    second = refresh_warehouse(spark, _raw_entities(spark, small_dir), root, full_refresh=True)
+    first = refresh_warehouse(spark, read_extracts(spark, small_dir), root, full_refresh=True)
+    second = refresh_warehouse(spark, read_extracts(spark, small_dir), root, full_refresh=True)
     for name in ["quality_report", "fact_orders", "dim_customers", "silver_items", "bronze_orders"]:
         assert table_rows(first[name]) == table_rows(second[name]), name
     assert second["quality_report"].count() == 26
@@ -27,7 +27,7 @@ def test_full_refresh_twice_gives_the_same_tables(spark, small_dir):
 
 def test_incremental_run_merges_without_deleting(spark, small_dir):
     root = tempfile.mkdtemp(prefix="warehouse-", dir="/tmp")
-    first = refresh_warehouse(spark, _raw_entities(spark, small_dir), root, full_refresh=True)
+    first = refresh_warehouse(spark, read_extracts(spark, small_dir), root, full_refresh=True)
     before = {r.order_id for r in first["bronze_orders"].select("order_id").collect()}
     delta = read_raw(spark, small_dir, "raw_orders_delta")
     second = refresh_warehouse(spark, {"orders": delta}, root)
@@ -41,7 +41,7 @@ def test_incremental_run_merges_without_deleting(spark, small_dir):
 
 def test_key_violation_stops_the_run_before_bronze_changes(spark, small_dir):
     root = tempfile.mkdtemp(prefix="warehouse-", dir="/tmp")
-    refresh_warehouse(spark, _raw_entities(spark, small_dir), root, full_refresh=True)
+    refresh_warehouse(spark, read_extracts(spark, small_dir), root, full_refresh=True)
     store = TableStore(spark, root)
     current = store.current_path("bronze", "bronze_customers")
     raw = read_raw(spark, small_dir, "raw_customers")
