@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import bronze_projection
-from ..operators.aggregates import high_watermark
 from ..operators.checks import check_primary_key
-from ..operators.merge import merge_upsert, replace_checked
+from ..operators.merge import incremental_filter, merge_upsert, replace_checked
 from ..operators.projections import stamp_loaded_at
 from ..session import new_run_folder, prepare
 from ..sources.raw import read_raw
@@ -24,7 +23,6 @@ from ..sources.store import TableStore
 from ..specs import CUSTOMERS, ITEMS, ORDERS, ORDERS_DELTA_TABLE, PRODUCTS, STORES, SUPPLIES, EntitySpec
 
 BRONZE = "bronze"
-WATERMARK_FLOOR = dt.datetime(1900, 1, 1)
 
 
 def typed(raw: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -42,13 +40,13 @@ def load_bronze(store: TableStore, spec: EntitySpec, raw: DataFrame, at: dt.date
     """Upsert (or, on a full refresh, replace) the bronze table of ``spec`` from ``raw``.
 
     With ``watermark`` naming a typed column, an upsert only takes rows strictly newer than
-    the stored table's largest value of it (1900-01-01 when the table is empty).
+    the stored table's largest value of it (1900-01-01 when the table is empty, every row
+    when there is no table yet).
     """
     frame = bronze_frame(raw, spec, at)
     keys = list(spec.keys)
     if watermark and not full_refresh:
-        mark = high_watermark(store.read_or_none(BRONZE, spec.bronze_table), watermark, WATERMARK_FLOOR)
-        frame = frame.where(F.col(watermark) > F.lit(mark).cast(spec.dtype(watermark)))
+        frame = incremental_filter(frame, store.read_or_none(BRONZE, spec.bronze_table), watermark)
     if full_refresh:
         return replace_checked(store, BRONZE, spec.bronze_table, frame, keys)
     return merge_upsert(store, BRONZE, spec.bronze_table, frame, keys)

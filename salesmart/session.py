@@ -8,6 +8,7 @@ deployment sets it). Only when neither is set, as in a local test session, does
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -52,7 +53,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, registering a private one if none is set."""
+    """The shared checkpoint folder of the session; a local session without one gets its own.
+
+    On a cluster a folder must be set, since executors do not see each other's local disks.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -61,6 +65,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not re.match(r"local($|\[)", sc.master):
+        raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors of {sc.master} share")
     local = tempfile.mkdtemp(prefix="salesmart-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

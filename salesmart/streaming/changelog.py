@@ -31,9 +31,9 @@ def history_path(store: TableStore, spec: EntitySpec) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    """Whether rows are stored under ``path``, also those of a write that was cut off before its end."""
+    parts = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/part-*")
+    return len(parts.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(parts)) > 0
 
 
 def append_history(store: TableStore, records: DataFrame, spec: EntitySpec) -> int:

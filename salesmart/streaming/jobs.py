@@ -28,11 +28,11 @@ CHANGE_FILES = "change_records*.parquet"
 
 def file_change_stream(spark: SparkSession, folder: str, pattern: str = CHANGE_FILES,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Change records dropped as Parquet files into ``folder``, as a stream."""
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", pattern)
+    """Change records dropped into ``folder`` as Parquet files, or as folders of part files, as a stream."""
+    reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def kafka_change_stream(spark: SparkSession, servers: str, topics: list[str]) -> DataFrame:
