@@ -9,7 +9,8 @@ number of ranges.
 net changes are written in parallel to a staging table, then one transaction on the
 database deletes the changed keys and inserts their new rows, so readers never see half a
 batch. The table, its schema and new columns are created when missing; identifiers are
-quoted. Timestamps are stored as UTC wall-clock values.
+quoted. Timestamps are stored as UTC wall-clock values; they travel as text, because a JDBC
+timestamp passes through the time zone of the machine that sends or reads it.
 """
 
 from __future__ import annotations
@@ -19,13 +20,18 @@ from pyspark.sql import functions as F
 
 from ..specs import EntitySpec
 
-HEX = "0123456789abcdef"
+TIMES = ("timestamp", "timestamp_ntz")
 
 
 def hex_boundaries(ranges: int) -> list[str]:
-    """Split points for text keys that start with a lower-case hex digit (UUIDs)."""
-    ranges = max(1, min(ranges, len(HEX)))
-    return [HEX[(i * len(HEX)) // ranges] for i in range(1, ranges)]
+    """Split points for text keys that start with lower-case hex digits (UUIDs).
+
+    Keys of another form need ``boundaries`` of their own in ``read_jdbc``.
+    """
+    digits = 1
+    while 16 ** digits < ranges:
+        digits += 1
+    return [f"{i * 16 ** digits // ranges:0{digits}x}" for i in range(1, ranges)]
 
 
 def range_predicates(column: str, boundaries: list[str]) -> list[str]:
@@ -56,21 +62,29 @@ def text_column_type(url: str, key: bool = False) -> str:
     return _sql_type("string", url, key)
 
 
-def connection(spark: SparkSession, url: str):
-    """A JDBC connection opened on the Spark driver for DDL and the apply transaction."""
-    return spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+def connection(spark: SparkSession, url: str, properties: dict[str, str] | None = None):
+    """A JDBC connection opened on the Spark driver for DDL and the apply transaction.
+
+    ``properties`` are those of the database's driver, such as ``user`` and ``password``.
+    """
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for name, value in (properties or {}).items():
+        props.setProperty(name, value)
+    return jvm.java.sql.DriverManager.getConnection(url, props)
 
 
 def _sql_type(dtype: str, url: str = "", key: bool = False) -> str:
     if dtype == "string":
-        if key:
-            return "VARCHAR(1024)"
+        if key and not url.startswith("jdbc:postgresql:"):
+            return "VARCHAR(1024)"  # most databases index no text of unbounded length
         # Spark binds a NULL text value as CLOB for embedded Derby, which only a CLOB column accepts.
-        return "CLOB" if url.startswith("jdbc:derby:") else "VARCHAR(32672)"
+        return "CLOB" if url.startswith("jdbc:derby:") else "TEXT"
     if dtype.startswith("decimal"):
         return dtype.upper()
-    if dtype in ("timestamp", "timestamp_ntz"):
-        return "TIMESTAMP"
+    if dtype in TIMES:
+        # Embedded Derby reads its own timestamps through the time zone of this process, text not.
+        return "VARCHAR(40)" if url.startswith("jdbc:derby:") else "TIMESTAMP"
     if dtype == "boolean":
         return "BOOLEAN"
     if dtype == "bigint":
@@ -121,8 +135,10 @@ def _schema_exists(conn, schema: str) -> bool:
 class JdbcReplica:
     """A relational replica of one entity, maintained from applied replica batches."""
 
-    def __init__(self, spark: SparkSession, url: str, schema: str, table: str, spec: EntitySpec):
+    def __init__(self, spark: SparkSession, url: str, schema: str, table: str, spec: EntitySpec,
+                 properties: dict[str, str] | None = None):
         self.spark, self.url, self.schema, self.table, self.spec = spark, url, schema, table, spec
+        self.properties = properties or {}
 
     @property
     def qualified(self) -> str:
@@ -130,13 +146,13 @@ class JdbcReplica:
 
     @property
     def staging(self) -> str:
-        return f'"{self.schema}"."{self.table}__staging"'
+        return f'"{self.schema}"."{self.table}__changes"'
 
     def _ensure(self, conn, columns: list[tuple[str, str]]) -> None:
         if not _schema_exists(conn, self.schema):
             _execute(conn, f'CREATE SCHEMA "{self.schema}"')
-        for name, extra in ((self.table, []), (f"{self.table}__staging", [("_deleted", "boolean")])):
-            cols = columns + extra
+        staged = [(c, "string" if t in TIMES else t) for c, t in columns] + [("_deleted", "boolean")]
+        for name, cols in ((self.table, columns), (f"{self.table}__changes", staged)):
             if not _table_exists(conn, self.schema, name):
                 ddl = ", ".join(f'"{c}" {self._type(c, t)}' for c, t in cols)
                 pk = ""
@@ -162,16 +178,17 @@ class JdbcReplica:
         data_cols = [c for c in changed.columns if c not in skip]
         types = [(c, self._dtype(changed, c)) for c in data_cols]
         rows = changed.select(*[self._to_db(F.col(c), t).alias(c) for c, t in types], "_deleted")
-        conn = connection(self.spark, self.url)
+        conn = connection(self.spark, self.url, self.properties)
         try:
             self._ensure(conn, types)
             _execute(conn, f"DELETE FROM {self.staging}")
-            rows.write.mode("append").jdbc(self.url, self.staging)
+            rows.write.mode("append").jdbc(self.url, self.staging, properties=self.properties)
             conn.setAutoCommit(False)
             match = " AND ".join(f't."{k}" = s."{k}"' for k in keys)
             cols = ", ".join(f'"{c}"' for c, _ in types)
+            values = ", ".join(f'CAST(CAST("{c}" AS VARCHAR(40)) AS {self._type(c, t)})' if t in TIMES else f'"{c}"' for c, t in types)
             _execute(conn, f"DELETE FROM {self.qualified} t WHERE EXISTS (SELECT 1 FROM {self.staging} s WHERE {match})")
-            _execute(conn, f'INSERT INTO {self.qualified} ({cols}) SELECT {cols} FROM {self.staging} WHERE NOT "_deleted"')
+            _execute(conn, f'INSERT INTO {self.qualified} ({cols}) SELECT {values} FROM {self.staging} WHERE NOT "_deleted"')
             conn.commit()
         except Exception:
             conn.rollback()
@@ -187,11 +204,14 @@ class JdbcReplica:
 
     @staticmethod
     def _to_db(c, dtype: str):
-        return c.cast("timestamp_ntz") if dtype == "timestamp" else c
+        return F.date_format(c.cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss.SSSSSS") if dtype in TIMES else c
 
     def read(self) -> DataFrame:
         """The table as Spark rows with the entity's types (timestamps back from UTC)."""
-        df = self.spark.read.option("preferTimestampNTZ", True).jdbc(self.url, self.qualified)
+        table = self.spark.read.jdbc(self.url, self.qualified, properties=self.properties)
+        fields = ", ".join(f'CAST("{f.name}" AS VARCHAR(40)) AS "{f.name}"' if f.dataType.typeName() in TIMES else f'"{f.name}"'
+                           for f in table.schema)
+        df = self.spark.read.jdbc(self.url, f"(SELECT {fields} FROM {self.qualified}) replica", properties=self.properties)
         cols = []
         for c in df.columns:
             try:

@@ -231,19 +231,24 @@ def run_live_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JDBC_URL_CONF = "salesmart.replica.jdbc.url"
+JDBC_LOGIN_CONFS = {"user": "salesmart.replica.jdbc.user", "password": "salesmart.replica.jdbc.password"}
 
 
 def run_replica_orders_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders replica maintained in a relational table by primary key, read back.
 
-    The database is the one named by ``salesmart.replica.jdbc.url``; when that is unset, an
-    embedded in-memory database private to this process is used.
+    The database is the one named by ``salesmart.replica.jdbc.url``, with the login in
+    ``salesmart.replica.jdbc.user`` and ``.password``; a restart resumes from the checkpoint in
+    ``salesmart.replica.dir``. Without a url, an embedded in-memory database private to this
+    process is filled from the start of the stream.
     """
     from ..sources.jdbc import JdbcReplica
     prepare(spark)
-    folder = new_run_folder(spark, "replica_orders_jdbc")
-    url = spark.conf.get(JDBC_URL_CONF, None) or f"jdbc:derby:memory:{os.path.basename(folder)};create=true"
-    sink = JdbcReplica(spark, url, "shop_bronze", "bronze_orders", ORDERS)
+    url = spark.conf.get(JDBC_URL_CONF, None)
+    folder = replica_root(spark, "replica_orders_jdbc") if url else new_run_folder(spark, "replica_orders_jdbc")
+    login = {name: spark.conf.get(conf) for name, conf in JDBC_LOGIN_CONFS.items() if url and spark.conf.get(conf, None)}
+    url = url or f"jdbc:derby:memory:{os.path.basename(folder)};create=true"
+    sink = JdbcReplica(spark, url, "shop_bronze", "bronze_orders", ORDERS, login)
     replicate(spark, data_dir, folder, [ORDERS], jdbc=sink)
     return sink.read().select(*ORDERS.bronze_columns)
 

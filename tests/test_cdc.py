@@ -272,3 +272,31 @@ def test_append_sink_skips_redeliveries_and_rejects_repeated_keys(spark):
         append_sink(store, spark.createDataFrame([log(3, 1, "again")], RECORD_SCHEMA), "shop_staging.import_log",
                     ["log_id"], "t")
     assert sorted((r.log_id, r.note) for r in read_append_sink(store, "t").collect()) == [("0", "a"), ("1", "b"), ("2", "c")]
+
+
+def test_jdbc_replica_keeps_times_whatever_the_zone_of_the_machine(spark):
+    from types import SimpleNamespace
+
+    from salesmart.sources.jdbc import JdbcReplica
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    # made up for the test: around both changes of the clocks in New York, and without a time
+    times = ["2023-11-05 05:16:39", "2023-11-05 06:16:39", "2023-03-12 02:30:00.123456", None]
+    rows = ", ".join(f"('o{i}', {f'TIMESTAMP_NTZ {t!r}' if t else 'NULL'}, 'c')" for i, t in enumerate(times))
+    changes = spark.sql(f"SELECT * FROM VALUES {rows} AS t(order_id, ordered_at, _op)")
+    try:
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        sink = JdbcReplica(spark, "jdbc:derby:memory:zonetest;create=true", "shop_bronze", "bronze_orders", ORDERS, {"user": "shop"})
+        sink.apply(SimpleNamespace(applied=changes))
+        back = {r[0]: r[1] for r in sink.read().select("order_id", F.col("ordered_at").cast("string")).collect()}
+    finally:
+        zones.setDefault(before)
+    assert back == {f"o{i}": t for i, t in enumerate(times)}
+
+
+def test_hex_ranges_are_as_many_as_asked_for():
+    from salesmart.sources.jdbc import hex_boundaries
+    assert hex_boundaries(1) == []
+    assert hex_boundaries(4) == ["4", "8", "c"]
+    many = hex_boundaries(100)
+    assert len(set(many)) == 99 and many == sorted(many)
