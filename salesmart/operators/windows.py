@@ -183,14 +183,14 @@ def global_dense_rank(df: DataFrame, value: str, rank: str, descending: bool = T
     if materialize:
         checkpoint_dir(spark)
         df = df.checkpoint(eager=True)
-    nb = buckets or max(1, min(512, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    nb = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.select(F.col(value).alias("__v")).distinct()
     bounds: list[float] = []
     if nb > 1:
         probs = [i / nb for i in range(1, nb)]
         bounds = sorted(set(vals.where(F.col("__v").isNotNull())
                             .select(F.col("__v").cast("double").alias("__v"))
-                            .approxQuantile("__v", probs, 0.001)))
+                            .approxQuantile("__v", probs, min(0.001, 0.5 / nb))))
     vd = F.col("__v").cast("double")
     if bounds:
         bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < vd))
@@ -218,15 +218,17 @@ def partition_dense_rank(df: DataFrame, partition_by: list[str], order_by: list[
 
 
 def top_k_dense_rank(df: DataFrame, partition_by: list[str], value: str, k: int, rank: str,
-                     salt: int = 32) -> DataFrame:
+                     salt: int | None = None) -> DataFrame:
     """Rows whose ``value`` is among the ``k`` highest distinct values of their partition key,
     with its dense rank (descending). NULL values are not ranked.
 
-    Candidates come from ``salt`` hash sub-groups of each key, so a hot key is ranked from at
-    most ``k * salt`` distinct values instead of all of its rows.
+    Candidates come from ``salt`` hash sub-groups of each key (by default one per shuffle
+    partition), so a hot key is ranked from at most ``k * salt`` distinct values instead of all
+    of its rows.
     """
+    salt = salt or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     vals = df.where(F.col(value).isNotNull()).select(*partition_by, value).distinct()
-    salted = vals.withColumn("__salt", F.abs(F.xxhash64(F.col(value))) % salt)
+    salted = vals.withColumn("__salt", F.pmod(F.xxhash64(F.col(value)), F.lit(salt)))
     w_local = Window.partitionBy(*partition_by, "__salt").orderBy(F.col(value).desc())
     cands = (salted.withColumn("__lr", F.dense_rank().over(w_local)).where(F.col("__lr") <= k)
              .select(*partition_by, value))

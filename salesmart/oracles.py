@@ -9,6 +9,8 @@ from __future__ import annotations
 from importlib import resources
 
 _PACKAGES = ["salesmart.plans", "salesmart.streaming"]
+# queries that return the rows of another one
+_SAME = {"refresh_warehouse_full": "quality_report", "replica_orders_jdbc": "replica_orders"}
 
 
 def reference_sql() -> dict[str, str]:
@@ -18,4 +20,5 @@ def reference_sql() -> dict[str, str]:
         for entry in resources.files(pkg).iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    out |= {name: out[other] for name, other in _SAME.items()}
     return dict(sorted(out.items()))

@@ -207,9 +207,8 @@ def first_vs_repeat_monthly(orders: DataFrame) -> DataFrame:
 def approx_buyers_per_product(items: DataFrame, orders: DataFrame, rsd: float = BUYERS_RSD) -> DataFrame:
     """Estimated distinct buying customers per SKU (HyperLogLog++, mergeable per task)."""
     buyers = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
-    per_order = items.where(F.col("product_sku").isNotNull() & F.col("order_id").isNotNull()).select(
-        "order_id", "product_sku").distinct()
-    return (per_order.join(buyers, "order_id").groupBy("product_sku")
+    sold = items.where(F.col("product_sku").isNotNull() & F.col("order_id").isNotNull()).select("order_id", "product_sku")
+    return (sold.join(buyers, "order_id").groupBy("product_sku")
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate")))
 
 

@@ -173,8 +173,9 @@ def silver_customer_order_lines(customers: DataFrame, orders: DataFrame, items:
                                                          "product_description"),
                              "product_sku", ["product_name", "product_price", "product_description"])
     no_items = oc.join(it.select("order_id"), "order_id", "left_anti")
-    no_orders = c.join(orders.select("customer_id").where(F.col("customer_id").isNotNull()),
-                       "customer_id", "left_anti")
+    # one row per buyer: a shared account's orders would all meet in one task of the anti-join
+    buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    no_orders = c.join(buyers, "customer_id", "left_anti")
     cols = ["order_item_id", "order_id", "customer_id", "product_sku", "customer_name", "ordered_at",
             "product_name", "product_price", "product_description"]
     a = with_items.select(F.col("item_id").alias("order_item_id"), "order_id", "customer_id", "product_sku",
