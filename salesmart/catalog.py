@@ -73,6 +73,7 @@ QUERIES = {
     "order_change_capture": PB.run_order_change_capture,
     "publish_order_changes": PB.run_publish_order_changes,
     "replica_orders_jdbc": J.run_replica_orders_jdbc,
+    "replicate_all_tables_jdbc": J.run_replicate_all_tables_jdbc,
     "store_tax_reconciliation": A.run_store_tax_reconciliation,
     "delta_delivery_profile": A.run_delta_delivery_profile,
     "replica_drift": J.run_replica_drift,

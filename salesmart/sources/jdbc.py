@@ -167,6 +167,14 @@ class JdbcReplica:
                     if c not in have:
                         _execute(conn, f'ALTER TABLE "{self.schema}"."{name}" ADD COLUMN "{c}" {self._type(c, t)}')
 
+    def create(self) -> None:
+        """Create the table if it is missing."""
+        conn = connection(self.spark, self.url, self.properties)
+        try:
+            self._ensure(conn, [(c, self.spec.dtype(c)) for c in self.spec.bronze_columns])
+        finally:
+            conn.close()
+
     def _type(self, column: str, dtype: str) -> str:
         return _sql_type(dtype, self.url, key=column in self.spec.keys)
 

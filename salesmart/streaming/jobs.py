@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder, prepare
+from ..sources.jdbc import JdbcReplica
 from ..sources.store import TableStore
 from ..specs import ENTITIES, ORDERS, EntitySpec, topic_of
 from . import changelog as CL
-from .envelope import RECORD_SCHEMA, drop_heartbeats, fields_by_topic
+from .envelope import RECORD_SCHEMA, fields_by_topic, filter_tables
 from .replica import commit_records, read_replica, stage_records, state_view
 
 CHANGE_FILES = "change_records*.parquet"
@@ -71,15 +72,16 @@ class Replicator:
     optionally, appends change history and maintains live order totals."""
 
     def __init__(self, store: TableStore, specs: list[EntitySpec], history: list[EntitySpec] | None = None,
-                 live_totals: bool = False, jdbc=None):
+                 live_totals: bool = False, jdbc: list[JdbcReplica] | None = None):
         self.store = store
         self.specs = specs
         self.history = history or []
         self.live_totals = live_totals
-        self.jdbc = jdbc
+        self.jdbc = {sink.spec.entity: sink for sink in jdbc or []}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = drop_heartbeats(batch).persist()
+        topics = {topic_of(s) for s in [*self.specs, *self.history]}
+        batch = filter_tables(batch, sorted(topics)).persist()
         try:
             for spec in self.history:
                 CL.append_history(self.store, batch, spec)
@@ -88,8 +90,8 @@ class Replicator:
                 result = stage_records(self.store, batch, spec, new_fields.get(topic_of(spec), []))
                 # The relational sink commits before the replica delta is written: if the batch
                 # is replayed, it is staged against the same state and applied again unchanged.
-                if self.jdbc is not None and spec.entity == self.jdbc.spec.entity:
-                    self.jdbc.apply(result)
+                if spec.entity in self.jdbc:
+                    self.jdbc[spec.entity].apply(result)
                 commit_records(self.store, result)
                 if self.live_totals and spec.entity == "orders":
                     CL.update_live_totals(self.store, result)
@@ -98,7 +100,7 @@ class Replicator:
 
 
 def replicate(spark: SparkSession, folder: str, root: str, specs: list[EntitySpec],
-              history: list[EntitySpec] | None = None, live_totals: bool = False, jdbc=None,
+              history: list[EntitySpec] | None = None, live_totals: bool = False, jdbc: list[JdbcReplica] | None = None,
               pattern: str = CHANGE_FILES, max_files_per_trigger: int | None = None) -> TableStore:
     """Consume every available change record of ``folder`` (a folder of Parquet files, or
     ``kafka://servers``) into replicas under ``root``."""
@@ -112,7 +114,7 @@ def replicate(spark: SparkSession, folder: str, root: str, specs: list[EntitySpe
 
 def start_replication(spark: SparkSession, folder: str, root: str, specs: list[EntitySpec],
                       interval: str = "1 minute", history: list[EntitySpec] | None = None,
-                      live_totals: bool = False, jdbc=None, pattern: str = CHANGE_FILES):
+                      live_totals: bool = False, jdbc: list[JdbcReplica] | None = None, pattern: str = CHANGE_FILES):
     """Keep replicas current continuously: a micro-batch every ``interval``; returns the running
     query (stop it with ``query.stop()``; a later start resumes from the checkpoint)."""
     store = TableStore(spark, root)
@@ -234,23 +236,49 @@ JDBC_URL_CONF = "salesmart.replica.jdbc.url"
 JDBC_LOGIN_CONFS = {"user": "salesmart.replica.jdbc.user", "password": "salesmart.replica.jdbc.password"}
 
 
-def run_replica_orders_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders replica maintained in a relational table by primary key, read back.
+def relational_replicas(spark: SparkSession, data_dir: str, name: str, specs: list[EntitySpec]) -> dict[str, JdbcReplica]:
+    """Replicas of ``specs`` in a relational database, by entity, brought up to date from one stream.
 
     The database is the one named by ``salesmart.replica.jdbc.url``, with the login in
     ``salesmart.replica.jdbc.user`` and ``.password``; a restart resumes from the checkpoint in
     ``salesmart.replica.dir``. Without a url, an embedded in-memory database private to this
     process is filled from the start of the stream.
     """
-    from ..sources.jdbc import JdbcReplica
     prepare(spark)
     url = spark.conf.get(JDBC_URL_CONF, None)
-    folder = replica_root(spark, "replica_orders_jdbc") if url else new_run_folder(spark, "replica_orders_jdbc")
-    login = {name: spark.conf.get(conf) for name, conf in JDBC_LOGIN_CONFS.items() if url and spark.conf.get(conf, None)}
+    folder = replica_root(spark, name) if url else new_run_folder(spark, name)
+    login = {key: spark.conf.get(conf) for key, conf in JDBC_LOGIN_CONFS.items() if spark.conf.get(conf, None)}
     url = url or f"jdbc:derby:memory:{os.path.basename(folder)};create=true"
-    sink = JdbcReplica(spark, url, "shop_bronze", "bronze_orders", ORDERS, login)
-    replicate(spark, data_dir, folder, [ORDERS], jdbc=sink)
-    return sink.read().select(*ORDERS.bronze_columns)
+    sinks = {s.entity: JdbcReplica(spark, url, "shop_bronze", s.bronze_table, s, login) for s in specs}
+    for sink in sinks.values():
+        sink.create()
+    replicate(spark, data_dir, folder, specs, jdbc=list(sinks.values()))
+    return sinks
+
+
+def run_replica_orders_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders replica maintained in a relational table by primary key, read back."""
+    sinks = relational_replicas(spark, data_dir, "replica_orders_jdbc", [ORDERS])
+    return sinks[ORDERS.entity].read().select(*ORDERS.bronze_columns)
+
+
+ALL_TABLES_COLUMNS = [
+    "customer_id", "order_id", "item_id", "product_sku", "store_id", "supply_id", "customer_name", "email", "ordered_at",
+    "subtotal", "tax_paid", "order_total", "product_name", "product_type", "price", "product_description", "store_name",
+    "opened_at", "tax_rate", "supply_name", "cost", "is_perishable", "bronze_loaded_at",
+]
+
+
+def run_replicate_all_tables_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six tables maintained in a relational database from one stream, and every row of them read back."""
+    sinks = relational_replicas(spark, data_dir, "replicate_all_jdbc", list(ENTITIES.values()))
+    out = None
+    for entity, sink in sinks.items():
+        rows = sink.read().withColumn("table_name", F.lit(ENTITIES[entity].bronze_table))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    if "email" not in out.columns:  # appears with later customer updates only
+        out = out.withColumn("email", F.lit(None).cast("string"))
+    return out.select("table_name", *ALL_TABLES_COLUMNS)
 
 
 def replica_drift(replica: DataFrame, bronze: DataFrame, spec: EntitySpec) -> DataFrame:

@@ -300,3 +300,29 @@ def test_hex_ranges_are_as_many_as_asked_for():
     assert hex_boundaries(4) == ["4", "8", "c"]
     many = hex_boundaries(100)
     assert len(set(many)) == 99 and many == sorted(many)
+
+
+def test_relational_replicas_of_all_tables_equal_the_file_replicas_after_a_restart(spark, small_dir):
+    from salesmart.specs import ENTITIES
+    from salesmart.streaming.jobs import JDBC_LOGIN_CONFS, JDBC_URL_CONF, REPLICA_DIR_CONF, run_replicate_all_tables_jdbc
+    root = tempfile.mkdtemp(prefix="relational-", dir="/tmp")
+    # the login is made up for the test
+    settings = {JDBC_URL_CONF: "jdbc:derby:memory:alltables;create=true", REPLICA_DIR_CONF: root,
+                JDBC_LOGIN_CONFS["user"]: "shop", JDBC_LOGIN_CONFS["password"]: "secret"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        first = run_replicate_all_tables_jdbc(spark, small_dir)
+        rows = sorted(map(tuple, first.collect()), key=str)
+        again = sorted(map(tuple, run_replicate_all_tables_jdbc(spark, small_dir).collect()), key=str)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert again == rows
+    store = replicate(spark, small_dir, tempfile.mkdtemp(prefix="files-", dir="/tmp"), list(ENTITIES.values()))
+    for spec in ENTITIES.values():
+        replica = read_replica(store, spec)
+        cols = [c for c in first.columns if c in replica.columns]
+        at = [first.columns.index(c) for c in cols]
+        got = sorted((tuple(r[i] for i in at) for r in rows if r[0] == spec.bronze_table), key=str)
+        assert got == sorted(map(tuple, replica.select(*cols).collect()), key=str)
