@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import month_start, to_day
+from ..functions.columns import month_start, to_day, value_segment
 from ..operators.joins import left_lookup
 from ..operators.windows import ordered_sequence, top_k_dense_rank
 from ..session import prepare
@@ -57,9 +57,10 @@ def monthly_type_revenue(items: DataFrame, orders: DataFrame, products: DataFram
             .agg(F.sum("n").cast("bigint").alias("items_sold"), F.sum("rev").cast(MONEY_SUM).alias("revenue")))
 
 
-def customer_segment_summary(silver_customers: DataFrame) -> DataFrame:
-    """Customers, their orders and spend per value segment."""
-    return silver_customers.groupBy("customer_segment").agg(
+def customer_segment_summary(totals: DataFrame, high=5000) -> DataFrame:
+    """Customers, their orders and spend per value segment, from the totals of each customer."""
+    segment = value_segment("total_purchase_amount", high).alias("customer_segment")
+    return totals.groupBy(segment).agg(
         F.count(F.lit(1)).alias("customers"), F.sum("total_orders").cast("bigint").alias("orders"),
         F.sum("total_purchase_amount").cast("decimal(38,2)").alias("total_purchase_amount"))
 
@@ -240,7 +241,7 @@ def run_monthly_type_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _typed(spark, data_dir, "customers", "orders")
-    return customer_segment_summary(S.silver_customers(b["customers"], b["orders"]))
+    return customer_segment_summary(S.customer_totals(b["customers"], b["orders"]))
 
 
 def run_top_customers_per_store(spark: SparkSession, data_dir: str) -> DataFrame:

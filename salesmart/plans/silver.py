@@ -38,13 +38,17 @@ def _order_rollup(orders: DataFrame, key: str, total_name: str) -> DataFrame:
         F.max("ordered_at").alias("last_order_at")))
 
 
-def silver_customers(customers: DataFrame, orders: DataFrame, high=5000) -> DataFrame:
-    """One row per customer with order count, spend, mean order, first and last order,
-    a global dense rank of spend (1 is highest) and a value segment."""
+def customer_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per customer with order count, spend, mean order, first and last order."""
     rollup = _order_rollup(orders, "customer_id", "total_purchase_amount")
-    base = attach_rollup(customers.select("customer_id", "customer_name"), rollup, "customer_id",
+    return attach_rollup(customers.select("customer_id", "customer_name"), rollup, "customer_id",
                          {"total_orders": 0, "total_purchase_amount": 0, "avg_order_amount": 0})
-    ranked = global_dense_rank(base, "total_purchase_amount", "customer_value_rank", descending=True)
+
+
+def silver_customers(customers: DataFrame, orders: DataFrame, high=5000) -> DataFrame:
+    """The totals of each customer, a global dense rank of spend (1 is highest) and a value segment."""
+    ranked = global_dense_rank(customer_totals(customers, orders), "total_purchase_amount", "customer_value_rank",
+                               descending=True)
     return ranked.select(
         "customer_id", "customer_name", F.col("total_orders").cast("bigint"),
         F.col("total_purchase_amount").cast(MONEY_SUM), F.col("avg_order_amount").cast("decimal(22,6)"),

@@ -21,7 +21,7 @@ from ..sources.jdbc import JdbcReplica
 from ..sources.store import TableStore
 from ..specs import ENTITIES, ORDERS, EntitySpec, topic_of
 from . import changelog as CL
-from .envelope import RECORD_SCHEMA, fields_by_topic, filter_tables
+from .envelope import RECORD_SCHEMA, drop_heartbeats, fields_by_topic, filter_tables
 from .replica import commit_records, read_replica, stage_records, state_view
 
 CHANGE_FILES = "change_records*.parquet"
@@ -81,7 +81,7 @@ class Replicator:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         topics = {topic_of(s) for s in [*self.specs, *self.history]}
-        batch = filter_tables(batch, sorted(topics)).persist()
+        batch = filter_tables(drop_heartbeats(batch), sorted(topics)).persist()
         try:
             for spec in self.history:
                 CL.append_history(self.store, batch, spec)
