@@ -4,10 +4,13 @@ The probability of a word after another is its discounted share of what followed
 for a pair without an entry, the word's own probability times the back-off weight that makes all
 probabilities after that word sum to one. Discounts follow Good and Turing.
 
-Every word of the corpus has its exact count, in a table partitioned by word. Words and pairs
-that make up at least ``ENTRY_SHARE`` of the training tokens are looked up in memory, which
-bounds their number by its inverse; all other words meet the count table in a join. The pairs
-below that share keep their counts in the discounts and leave their mass to the back-off.
+Every word and every pair of the training texts has its exact count, in tables that grow with
+them. Words that make up at least ``ENTRY_SHARE`` of the training tokens, and as many of the most
+frequent pairs of such words, are also held in memory, which answers most lookups and keeps hot
+keys out of the joins; all others meet the tables in a join. What is held where changes no score.
+
+The score of a text is a sum over its tokens, each of which is a word once and a history once, and
+over its pairs with an entry, each of which adds what it gains over backing off.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import read, stored, text_batches
@@ -27,13 +30,24 @@ from salesmart.llm.common import read, stored, text_batches
 ENTRY_SHARE = 1e-6
 TURING_COUNTS = 5
 ADDED = 0.1
-# distinct words or pairs that a task gathers before it hands their counts on
+# distinct words that a task gathers before it hands their counts on
 HELD = 2_000_000
+# pairs that go through one Arrow batch
+PAIR_BATCH_ROWS = 100_000
 END = b""
 
 
 def word_key(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
+    """A negative number for a word; numbers from 0 on are the places of frequent words."""
+    return -(xxhash.xxh3_64_intdigest(word) >> 1) - 1
+
+
+def pair_keys(history: np.ndarray, word: np.ndarray, frequent: int) -> np.ndarray:
+    """Numbers of word pairs: from 0 on for two frequent words, else negative."""
+    mixed = (history.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ word.astype(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) | np.uint64(1 << 63)
+    return np.where((history >= 0) & (word >= 0), history * frequent + word, mixed.view(np.int64))
 
 
 class Keys(dict):
@@ -85,9 +99,9 @@ def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
     return factors if ((factors > 0) & (factors <= 1)).all() else np.ones(TURING_COUNTS)
 
 
-def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    low = np.clip(counts, 1, TURING_COUNTS).astype(np.int64) - 1
-    return counts * np.where(counts <= TURING_COUNTS, factors[low], 1.0)
+def discounted(n: Column, factors: np.ndarray) -> Column:
+    low = F.element_at(F.array(*map(F.lit, factors.tolist())), F.least(n, F.lit(TURING_COUNTS)).cast("int"))
+    return n * F.when(n <= TURING_COUNTS, low).otherwise(1.0)
 
 
 @dataclass
@@ -97,21 +111,19 @@ class Katz:
     tokens: int
     vocabulary: int
     unseen: float
-    factors: np.ndarray
-    shrink: float
     keys: np.ndarray
     counts: np.ndarray
     word_score: np.ndarray
     backoff: np.ndarray
     pairs: np.ndarray
-    pair_score: np.ndarray
+    pair_gain: np.ndarray
 
     def places(self, keys: np.ndarray) -> np.ndarray:
-        """Places of words among the frequent ones; -1 for all others."""
+        """Places of words among the frequent ones; all others keep their keys."""
         if not len(self.keys):
-            return np.full(len(keys), -1)
+            return keys
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
+        return np.where(self.keys[at] == keys, at, keys)
 
     def histories(self, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The place of the token before each token; a text starts after an end token."""
@@ -119,23 +131,40 @@ class Katz:
         before[np.cumsum(sizes) - sizes] = self.places(np.array([word_key(END)]))[0]
         return before
 
-    def score(self, places: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Log-probability of each token after its predecessor; rare words get only their back-off weight."""
-        lone = np.where(before >= 0, self.backoff[before], 0.0) + np.where(places >= 0, self.word_score[places], 0.0)
-        pair = np.where((before >= 0) & (places >= 0), before * len(self.keys) + places, -1)
+    def gains(self, pairs: np.ndarray) -> np.ndarray:
+        """What pairs in memory gain over backing off; not a number for all others."""
         if not len(self.pairs):
-            return lone
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.pair_score[at], lone)
+            return np.full(len(pairs), np.nan)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.pair_gain[at], np.nan)
+
+    def score(self, places: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Log-probability of each token after its predecessor, as far as memory tells."""
+        gain = self.gains(pair_keys(before, places, len(self.keys)))
+        return held(self.backoff, before) + held(self.word_score, places) + np.nan_to_num(gain)
+
 
+def held(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at the places of frequent words; 0 for all other words."""
+    found = np.zeros(len(places))
+    found[places >= 0] = values[places[places >= 0]]
+    return found
 
-def counts_of_counts(table: DataFrame) -> dict[int, int]:
-    return {r["n"]: r["count"] for r in table.where(F.col("n") <= TURING_COUNTS + 1).groupBy("n").count().collect()}
 
+def looked_up(rows: DataFrame, by: str, words: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``words`` for the word in ``by``; hot words never meet in one task."""
+    words = words.withColumnRenamed("place", by)
+    frequent, rare = F.col(by) >= 0, F.col(by) < 0
+    return rows.where(frequent).join(F.broadcast(words.where(frequent)), by).unionByName(rows.where(rare).join(words.where(rare), by))
 
-def train(texts: DataFrame, share: float = ENTRY_SHARE) -> tuple[Katz, DataFrame]:
-    """The model of a column of texts, and the table ``(key, n)`` of all word counts."""
-    text_batches(texts.sparkSession)
+
+def train(texts: DataFrame, share: float = ENTRY_SHARE) -> tuple[Katz, tuple[DataFrame, DataFrame]]:
+    """The model of a column of texts, and its tables of all words and of the pairs not in memory.
+
+    ``share`` decides only how much is held in memory; with 0 that is everything.
+    """
+    spark = texts.sparkSession
+    text_batches(spark)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return gathered(token_keys(b.column(0).to_pylist())[0] for b in batches)
@@ -143,49 +172,66 @@ def train(texts: DataFrame, share: float = ENTRY_SHARE) -> tuple[Katz, DataFrame
     counted = texts.mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     table = stored(counted, "word-counts")
     total, vocabulary = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    factors = discounts(counts_of_counts(table))
-    floor = max(1, int(np.ceil(total * share)))
-    frequent = table.where(F.col("n") >= floor).toPandas().sort_values("key")
-    low = {r["n"]: r["count"] for r in table.where(F.col("n") <= TURING_COUNTS).groupBy("n").count().collect()}
-    taken = sum(r * n * (1 - factors[r - 1]) for r, n in low.items())
+    low = {r["n"]: r["count"] for r in table.where(F.col("n") <= TURING_COUNTS + 1).groupBy("n").count().collect()}
+    factors = discounts(low)
+    taken = sum(r * low.get(r, 0) * (1 - factors[r - 1]) for r in range(1, TURING_COUNTS + 1))
     # without singletons to judge by, an unseen word counts like one that was seen once
     unseen = taken / total if taken else 1 / (total + 1)
     shrink = (1 - unseen) / (1 - taken / total) if total else 1.0
-    counts = frequent["n"].to_numpy(dtype=np.float64)
-    chance = discounted(counts, factors) / max(total, 1) * shrink
-    model = Katz(total, vocabulary, unseen, factors, shrink, frequent["key"].to_numpy(dtype=np.int64), counts,
-                 np.log10(chance), np.zeros(len(counts)), np.zeros(0, np.int64), np.zeros(0))
+    chance = discounted(F.col("n"), factors) * (shrink / max(total, 1))
+    frequent = (table.where(F.col("n") >= max(1, int(np.ceil(total * share))))
+                .select("key", "n", F.log10(chance).alias("score")).toPandas().sort_values("key"))
+    keys = frequent["key"].to_numpy(dtype=np.int64)
+    model = Katz(total, vocabulary, unseen, keys, frequent["n"].to_numpy(dtype=np.float64), frequent["score"].to_numpy(dtype=np.float64),
+                 np.zeros(len(keys)), np.zeros(0, np.int64), np.zeros(0))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[np.ndarray]:
-            for batch in batches:
-                keys, sizes = token_keys(batch.column(0).to_pylist())
-                places = model.places(keys)
-                before = model.histories(places, sizes)
-                both = (places >= 0) & (before >= 0)
-                yield before[both] * len(model.keys) + places[both]
-        return gathered(found())
-
-    if not len(counts):
-        return model, table
-    # pairs below the floor are only told apart by their count
-    seen = (texts.mapInArrow(pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-            .groupBy(F.when(F.col("n") >= floor, F.col("key")).alias("key"), "n").count().toPandas())
-    pair_factors = discounts(seen.groupby("n")["count"].sum().to_dict())
-    entries = seen[seen["key"].notna()].sort_values("key")
-    model.pairs = entries["key"].to_numpy(dtype=np.int64)
-    history, word = np.divmod(model.pairs, len(counts))
-    # every token is a history once: an end token is one for the next text
-    share_of = discounted(entries["n"].to_numpy(dtype=np.float64), pair_factors) / counts[history]
-    used, known = np.bincount(history, share_of, len(counts)), np.bincount(history, chance[word], len(counts))
-    # a word whose followers all have entries without discount still leaves a little to others
-    trim = np.where(used > 1 - 1e-6, (1 - 1e-6) / np.maximum(used, 1e-12), 1.0)
-    model.pair_score = np.log10(share_of * trim[history])
-    model.backoff = np.log10((1 - used * trim) / np.maximum(1 - known, 1e-12))
-    return model, table
+        for batch in batches:
+            found, sizes = token_keys(batch.column(0).to_pylist())
+            places = model.places(found)
+            yield pa.RecordBatch.from_arrays([pa.array(model.histories(places, sizes)), pa.array(places)], names=["history", "word"])
 
+    seen = stored(texts.mapInArrow(pairs, "history long, word long").groupBy("history", "word").agg(F.count("*").alias("n")), "pair-counts")
+    sizes = {r["n"]: r["count"] for r in seen.groupBy("n").count().collect()}
+    own = discounted(F.col("n"), discounts(sizes))
 
-def score_texts(docs: DataFrame, model: Katz, table: DataFrame) -> DataFrame:
+    # every token is a history once: an end token is one for the next text
+    numbered = spark.createDataFrame(pd.DataFrame({"key": keys, "at": np.arange(len(keys))}), "key long, at long")
+    placed = table.join(F.broadcast(numbered), "key", "left").select(
+        F.coalesce("at", "key").alias("place"), "key", F.col("n").alias("times"), chance.alias("chance"))
+    after = (looked_up(seen, "word", placed.select("place", "chance")).groupBy("history")
+             .agg(F.sum(own).alias("used"), F.sum("chance").alias("known")).withColumnRenamed("history", "place"))
+    used = F.col("used") / F.col("times")
+    # a word whose followers all have entries without discount still leaves a little to others
+    trim = F.when(used > 1 - 1e-6, (1 - 1e-6) / used).otherwise(1.0)
+    backoff = F.log10((1 - used * trim) / F.greatest(1 - F.col("known"), F.lit(1e-12)))
+    every = stored(placed.join(after, "place").select("place", "key", F.col("times").alias("n"), "chance", backoff.alias("backoff"),
+                                                      (F.log10(trim / F.col("times")) - backoff).alias("weight")), "word-scores")
+    weights = every.where("place >= 0").select("place", "backoff").toPandas()
+    model.backoff[weights["place"]] = weights["backoff"]
+
+    # the least count whose pairs, with all more frequent ones, are few enough for memory
+    floor, room = max(sizes, default=0) + 1, 1 / share if share else float("inf")
+    for n in sorted(sizes, reverse=True):
+        room -= sizes[n]
+        if room < 0:
+            break
+        floor = n
+    text_batches(spark, PAIR_BATCH_ROWS)
+
+    @F.pandas_udf("long")
+    def pair(history: pd.Series, word: pd.Series) -> pd.Series:
+        return pd.Series(pair_keys(history.to_numpy(), word.to_numpy(), len(model.keys)))
+
+    scored = looked_up(looked_up(seen, "word", every.select("place", "chance")), "history", every.select("place", "weight"))
+    gains = stored(scored.select(pair("history", "word").alias("pair"), (F.log10(own) + F.col("weight") - F.log10("chance")).alias("gain"),
+                                 ((F.col("n") >= floor) & (F.col("history") >= 0) & (F.col("word") >= 0)).alias("held")), "pair-gains")
+    entries = gains.where("held").select("pair", "gain").toPandas().sort_values("pair")
+    model.pairs, model.pair_gain = entries["pair"].to_numpy(dtype=np.int64), entries["gain"].to_numpy(dtype=np.float64)
+    return model, (every, gains.where("not held").select("pair", "gain"))
+
+
+def score_texts(docs: DataFrame, model: Katz, tables: tuple[DataFrame, DataFrame]) -> DataFrame:
     """Token counts and scores for every row of ``docs``, beside its columns other than ``text``.
 
     ``n_tokens`` counts words and the end, ``n_known`` those seen in training; ``base_score`` is
@@ -194,51 +240,53 @@ def score_texts(docs: DataFrame, model: Katz, table: DataFrame) -> DataFrame:
     columns of these names are replaced.
     """
     text_batches(docs.sparkSession)
+    words, pairs = tables
     sent = docs.sparkSession.sparkContext.broadcast(model)
     added = ["n_tokens", "n_known", "base_score", "score"]
     kept = [c for c in docs.columns if c not in ("text", *added)]
 
-    @F.pandas_udf("tokens long, frequent long, base double, score double, rare array<long>")
+    @F.pandas_udf("tokens long, frequent long, base double, score double, rare array<long>, pairs array<long>")
     def in_memory(text: pd.Series) -> pd.DataFrame:
         m = sent.value
         keys, sizes = token_keys(list(text))
         places = m.places(keys)
-        if len(m.keys):
-            scores = m.score(places, m.histories(places, sizes))
-            base = np.where(places >= 0, np.log10(m.counts[places] + ADDED), 0.0)
-        else:
-            scores = base = np.zeros(len(keys))
+        before = m.histories(places, sizes)
+        pair = pair_keys(before, places, len(m.keys))
+        gain = m.gains(pair)
+        scores = held(m.backoff, before) + held(m.word_score, places) + np.nan_to_num(gain)
         rows = np.repeat(np.arange(len(sizes)), sizes)
         total = lambda x: np.bincount(rows, x, len(sizes))
+        ends = np.cumsum(sizes)
+        others = lambda values, where: [values[b - n:b][where[b - n:b]] for b, n in zip(ends, sizes, strict=True)]
         return pd.DataFrame({
-            "tokens": sizes, "frequent": total(places >= 0).astype(np.int64), "base": total(base), "score": total(scores),
-            "rare": [keys[b - n:b][places[b - n:b] < 0] for b, n in zip(np.cumsum(sizes), sizes, strict=True)]})
+            "tokens": sizes, "frequent": total(places >= 0).astype(np.int64),
+            "base": total(np.where(places >= 0, np.log10(held(m.counts, places) + ADDED), 0.0)), "score": total(scores),
+            "rare": others(keys, places < 0), "pairs": others(pair, np.isnan(gain))})
 
     seen = stored(docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), F.monotonically_increasing_id().alias("at"),
                               in_memory("text").alias("part")), "text-scores")
-    low = F.element_at(F.array(*map(F.lit, model.factors.tolist())), F.least("n", F.lit(TURING_COUNTS)).cast("int"))
-    chance = F.col("n") * F.when(F.col("n") <= TURING_COUNTS, low).otherwise(1.0) * (model.shrink / max(model.tokens, 1))
-    known = table.select("key", "n", F.log10(chance).alias("chance"), F.log10(F.col("n") + ADDED).alias("base"))
+    known = words.select("key", "n", (F.log10("chance") + F.col("backoff")).alias("chance"), F.log10(F.col("n") + ADDED).alias("base"))
     rare = (seen.select("at", F.explode("part.rare").alias("key")).join(known, "key", "left").groupBy("at")
             .agg(F.count("n").alias("known"),
                  F.sum(F.coalesce("base", F.lit(float(np.log10(ADDED))))).alias("base"),
                  F.sum(F.coalesce("chance", F.lit(float(np.log10(model.unseen))))).alias("chance")))
+    gained = seen.select("at", F.explode("part.pairs").alias("pair")).join(pairs, "pair").groupBy("at").agg(F.sum("gain").alias("gain"))
     spread = float(np.log10(model.tokens + ADDED * (model.vocabulary + 1)))
     whole = seen.select("row", "at", "part.tokens", "part.frequent", F.col("part.base").alias("in_base"),
-                        F.col("part.score").alias("in_score")).join(rare, "at", "left")
+                        F.col("part.score").alias("in_score")).join(rare, "at", "left").join(gained, "at", "left")
     zero = F.lit(0.0)
     return whole.select(
         *(F.col("row")[c].alias(c) for c in kept), F.col("tokens").alias("n_tokens"),
         (F.col("frequent") + F.coalesce("known", F.lit(0))).alias("n_known"),
         (F.col("in_base") + F.coalesce("base", zero) - F.col("tokens") * spread).alias("base_score"),
-        (F.col("in_score") + F.coalesce("chance", zero)).alias("score"))
+        (F.col("in_score") + F.coalesce("chance", zero) + F.coalesce("gain", zero)).alias("score"))
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores of all documents, by a model of the nine tenths that are not held out."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     docs = read(spark, sf_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    model, table = train(docs.where("not held_out").select("text"))
-    scored = score_texts(docs, model, table)
+    model, tables = train(docs.where("not held_out").select("text"))
+    scored = score_texts(docs, model, tables)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")

@@ -76,6 +76,17 @@ def test_katz_probabilities_sum_to_one(spark):
     assert sorted((r.n_tokens, r.n_known) for r in got) == [(1, 1), (4, 3)]
 
 
+def test_katz_scores_do_not_depend_on_memory(spark):
+    texts = [" ".join(f"w{(i * i + j * k) % (5 + j % 23)}" for j in range(60)) for i in range(12) for k in (1, 3)] + [f"only{i} w1" for i in range(30)]
+    trained = spark.createDataFrame([(t,) for t in texts], "text string")
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, "w1 never only3 w1 w2", "only5 only6", None])], "id int, text string")
+    whole, some, none = ({r.id: r for r in katz.score_texts(docs, *katz.train(trained, share=share)).collect()} for share in (0, 0.02, 1))
+    for i, row in whole.items():
+        for other in (some[i], none[i]):
+            assert (row.n_tokens, row.n_known) == (other.n_tokens, other.n_known)
+            assert math.isclose(row.score, other.score, rel_tol=1e-9) and math.isclose(row.base_score, other.base_score, rel_tol=1e-9)
+
+
 def test_article_text(spark):
     page = ("<html><body><nav>Menu</nav><article><h1>Ti&amp;tle {0}</h1><p>Share this<p>a{0}<b>{0}bo</b>{0}ld<br>next {0}<div class='comments'>no</div>"
             "<script>x='</p>'</script><p>end {0}</article><footer>c</footer>")
