@@ -47,10 +47,35 @@ class Rule:
         return [m[0] for m in runs if self.anchored or m.start()]
 
 
+@dataclass(frozen=True)
+class HostWords(Rule):
+    """Whole words of a host's labels, one after another as in ``free-money``."""
+
+    @property
+    def regex(self) -> str:
+        return r"(?<![\p{L}\p{N}])" + re.escape(self.pattern) + r"(?![\p{L}\p{N}])"
+
+    @property
+    def tokens(self) -> list[str]:
+        return self.pattern.split("-")
+
+
 SITE_RULES = [Rule("||net/", "block"), Rule("||example.net/en/", "allow"),
               Rule("||example.com/de/", "block"), Rule("||org/fr/", "allow")]
-# names that link farms and drug shops give their hosts
-SPAM_RULES = [Rule(p, "block") for p in (".cheap-pills.", ".spam-farm.", ".casino-", "-casino.", ".free-money.", ".adult-")]
+# words that hosts of unwanted kinds have in their names
+UNWANTED = {
+    "gambling": "casino casinos bet bets betting gamble gambling poker roulette blackjack baccarat jackpot jackpots slots "
+                "sportsbook sportsbooks bookmaker bookmakers bookie bookies wager wagers",
+    "ad tracking": "ads adserver adservers adservice adserving adclick adclicks adtrack adtracker adtracking adnetwork adnxs "
+                   "ad-server ad-service ad-click ad-clicks ad-track ad-tracker ad-tracking ad-network click-track click-tracker "
+                   "click-tracking clicktrack clicktracker clicktracking popunder popunders",
+    "pills": "pills viagra cialis levitra sildenafil tadalafil kamagra tramadol xanax steroids cheap-meds cheap-drugs "
+             "no-prescription diet-pill",
+    "adult": "adult adults porn porno pornos xxx sex sexcam sexcams nude nudes hentai milf escorts camgirl camgirls webcam-girls erotic erotica",
+    "link farms": "spam-farm link-farm linkfarm link-farms linkfarms buy-links buy-backlinks backlinks link-exchange linkexchange "
+                  "free-money free-traffic seo-links",
+}
+SPAM_RULES = [HostWords(words, "block") for kind in UNWANTED.values() for words in kind.split()]
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -94,7 +119,7 @@ def matching_rule(target: Column, rules: list[Rule], seen: dict[str, int]) -> Co
 def judge_urls(pages: DataFrame, site_rules: list[Rule] = SITE_RULES, spam_rules: list[Rule] = SPAM_RULES) -> DataFrame:
     """Add ``host``, ``path``, the site ``rule`` that decides (null if none) and a ``verdict``.
 
-    A url without a fitting site rule is blocked if a spam rule fits, else allowed. Null and
+    A url without a fitting site rule is blocked if a spam rule fits its host, else allowed. Null and
     broken urls have an empty host and path and are allowed. Rows are judged each on its own,
     so repeated rows stay; an empty table stays empty; columns of these names are replaced.
     """
@@ -106,8 +131,7 @@ def judge_urls(pages: DataFrame, site_rules: list[Rule] = SITE_RULES, spam_rules
               .groupBy("token").count())
     seen = {r["token"]: r["count"] for r in counts.collect()}
     site = matching_rule(target, site_rules, seen)
-    # the leading dot lets a rule on the first host label start like one on any other
-    spam = matching_rule(F.concat(F.lit("."), "host", "path"), spam_rules, seen)
+    spam = matching_rule(F.col("host"), spam_rules, seen)
     judged = parts.withColumn("_site", site)
     return (judged.withColumn("rule", F.col("_site")["rule"])
             .withColumn("verdict", F.coalesce(F.col("_site")["verdict"], spam["verdict"], F.lit("allow")))

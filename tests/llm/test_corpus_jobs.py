@@ -64,6 +64,15 @@ def test_urls(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in found} == cases
 
 
+def test_unwanted_hosts(spark):
+    blocked = ["free-bets.example.com", "m.ads-track.example.com", "casino.example.com", "www.my-casino.example.com", "CASINO:8080",
+               "online-poker.example.com", "cheap-pills.example.com", "adult-x.example.com", "spam-farm.example.com", "free-money.example.com"]
+    allowed = ["alphabet.example.com", "roads.example.com", "uploads.example.com", "track.example.com", "essex.example.com", "farm.example.com", "free.example.com"]
+    rows = [(f"http://{h}/a", "block") for h in blocked] + [(f"http://{h}/casino-x/ads", "allow") for h in allowed]
+    found = urls.judge_urls(spark.createDataFrame(rows, "url string, want string")).collect()
+    assert [r.url for r in found if r.verdict != r.want] == []
+
+
 def test_katz_probabilities_sum_to_one(spark):
     texts = [" ".join(f"w{(i * i + j * k) % (5 + j % 23)}" for j in range(60)) for i in range(12) for k in (1, 3)] + [f"only{i}" for i in range(30)]
     model, table = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"), share=0)
