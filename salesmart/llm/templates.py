@@ -25,7 +25,7 @@ from salesmart.llm.urls import split_url
 
 MIN_PAGES = 5
 PAGE_SHARE = 0.8
-# a longer run is an article's own words, even where every page of a host repeats it
+# a longer block is an article's own words, unless the template writes the whole container around it
 TEMPLATE_WORDS = 12
 
 CONTAINERS = {"html", "head", "body", "nav", "header", "footer", "aside", "main", "article", "section", "div", "form",
@@ -33,6 +33,7 @@ CONTAINERS = {"html", "head", "body", "nav", "header", "footer", "aside", "main"
               "iframe", "svg", "menu"}
 BLOCKS = CONTAINERS | {"p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "br", "hr", "tr", "td", "th", "caption",
                        "blockquote", "pre", "figcaption", "address", "thead", "tbody", "option", "legend", "details", "summary"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # containers that never hold an article's text
 ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "dialog", "noscript", "select", "button", "textarea", "template",
               "iframe", "svg", "menu", "title"}
@@ -47,16 +48,17 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)|<[!?][
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 
-def page_tokens(page: str) -> Iterator[tuple[str, str, str]]:
-    """The tags (``tag``) and text runs (``text``) of a page as ``(kind, containers, content)``.
+def page_tokens(page: str) -> Iterator[tuple[str, str, str, tuple[int, ...]]]:
+    """The tags (``tag``) and text runs (``text``) of a page as ``(kind, containers, content, places)``.
 
-    Only containers nest; a missing end tag is closed by the end of the container around it.
+    ``places`` tells containers of one name apart by where they start. Only containers nest; a missing end tag is closed by the end of the container around it.
     """
     around: list[str] = []
+    places: tuple[int, ...] = ()
     at = 0
     for m in _TOKEN.finditer(page):
         if m.start() > at:
-            yield "text", "/".join(around), page[at:m.start()]
+            yield "text", "/".join(around), page[at:m.start()], places
         at = m.end()
         if not m[3]:
             continue
@@ -67,13 +69,15 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str]]:
             opened = next((i for i in range(len(around) - 1, -1, -1) if around[i].split(".", 1)[0] == name), None)
             if opened is not None:
                 del around[opened:]
-            yield "tag", "/".join(around), f"/{name}"
+                places = places[:opened]
+            yield "tag", "/".join(around), f"/{name}", places
         else:
-            yield "tag", "/".join(around), label
+            yield "tag", "/".join(around), label, places
             if name in CONTAINERS and not m[4].endswith("/"):
                 around.append(label)
+                places += (m.start(),)
     if at < len(page):
-        yield "text", "/".join(around), page[at:]
+        yield "text", "/".join(around), page[at:], places
 
 
 def clean(text: str) -> str:
@@ -89,33 +93,38 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """The text runs that each host's template writes, as ``(host, template)``.
 
     Occurrence vectors are compared by a sum over the pages of hash values of page and count,
-    so they are gathered by partial sums and never put together.
+    so they are gathered by partial sums and never put together. Copies of a page count as one.
     """
+    keyed = pages.select("host", "html", F.xxhash64("html").alias("key"))
+    distinct = stored(keyed.groupBy("host", "key").agg(F.count("*").alias("copies")), "page-copies")
+
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple[str, int, bool], list[int]] = {}
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            seen: dict[tuple[str, int, bool], list[float]] = {}
+            for host, page, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 counts: Counter = Counter()
-                for kind, around, content in page_tokens(page or ""):
+                for kind, around, content, _ in page_tokens(page or ""):
                     text = clean(content) if kind == "text" else content
-                    if text and text.count(" ") < TEMPLATE_WORDS:
+                    if text:
                         counts[role(kind, around, text), kind == "tag"] += 1
                 key = xxhash.xxh3_64_intdigest(page or "")
                 for (token, is_tag), times in counts.items():
                     entry = seen.setdefault((host, token, is_tag), [0, 0])
                     entry[0] += (key * (2 * times + 1) >> 16) & 0xFFFFFFFFFF
-                    entry[1] += 1
+                    entry[1] += 1 / copies
             yield pa.RecordBatch.from_pydict({
                 "host": pa.array([k[0] for k in seen], pa.string()), "token": pa.array([k[1] for k in seen], pa.int64()),
                 "is_tag": pa.array([k[2] for k in seen], pa.bool_()),
                 "vector": pa.array([v[0] for v in seen.values()], pa.int64()),
-                "pages": pa.array([v[1] for v in seen.values()], pa.int64())})
+                "pages": pa.array([v[1] for v in seen.values()], pa.float64())})
 
-    found = (pages.select("host", "html").mapInArrow(occurrences, "host string, token long, is_tag boolean, vector long, pages long")
+    repeated = distinct.where("copies > 1")
+    counted = keyed.join(repeated, ["host", "key"], "left").select("host", "html", F.coalesce("copies", F.lit(1)).alias("copies"))
+    found = (counted.mapInArrow(occurrences, "host string, token long, is_tag boolean, vector long, pages double")
              .groupBy("host", "token", "is_tag").agg(F.sum("vector").alias("vector"), F.sum("pages").alias("pages")))
-    total = pages.groupBy("host").agg(F.count("*").alias("total")).where(F.col("total") >= MIN_PAGES)
-    frequent = found.join(total, "host").where(F.col("pages") >= PAGE_SHARE * F.col("total"))
-    classes = (frequent.groupBy("host", "pages", "vector")
+    total = distinct.groupBy("host").agg(F.count("*").alias("total")).where(F.col("total") >= MIN_PAGES)
+    frequent = found.join(total, "host").where(F.col("pages") >= PAGE_SHARE * F.col("total") - 1e-6)
+    classes = (frequent.groupBy("host", "vector")
                .agg(F.max("is_tag").alias("valid"), F.collect_list(F.when(~F.col("is_tag"), F.col("token"))).alias("texts")))
     return (classes.where("valid and size(texts) > 0").groupBy("host")
             .agg(F.flatten(F.collect_list("texts")).alias("template")))
@@ -125,26 +134,50 @@ def article_text(page: str | None, template: set[int]) -> str:
     """Text of the slots in a page's article, blocks joined by one space.
 
     The article is what ``article`` holds, else ``main``, else the body; containers made for
-    menus, adverts, comments and the like do not belong to it.
+    menus, adverts, comments and the like do not belong to it, nor do containers and short
+    paragraphs that the template writes as a whole. Headings stay, and so does every run of text
+    in a block with words of the page's own.
     """
     tokens = list(page_tokens(page or ""))
     opened = {t[2].split(".", 1)[0] for t in tokens if t[0] == "tag"}
     home = next((x for x in ("article", "main") if x in opened), None)
-    parts: list[str] = []
-    judged: dict[str, bool] = {}
-    for kind, around, content in tokens:
+    runs: list[tuple[int, tuple[int, ...], str]] = []
+    # containers and blocks with words of the page's own, and containers with text of the template
+    own: set[int] = set()
+    own_blocks: set[int] = set()
+    written: set[int] = set()
+    judged: dict[str, int | None] = {}
+    block, heading, drops = 0, False, False
+    for kind, around, content, within in tokens:
         if around not in judged:
             path = [c.partition(".") for c in around.split("/") if c]
             inside = next((i for i, c in enumerate(path) if c[0] == home), None) if home else 0
-            judged[around] = inside is not None and not any(
-                c[0] in ASIDE_TAGS or ASIDE_NAMES.search(c[2]) for c in path[inside:] if c[0] not in ("html", "body"))
+            judged[around] = None if inside is None or any(
+                c[0] in ASIDE_TAGS or ASIDE_NAMES.search(c[2]) for c in path[inside:] if c[0] not in ("html", "body")) else (
+                inside + 1 if home else sum(c[0] in ("html", "body") for c in path))
         if kind == "tag":
-            if content.strip("/").split(".", 1)[0] in BLOCKS:
-                parts.append(" ")
-        elif judged[around]:
-            text = html.unescape(content)
-            if not template or role("text", around, " ".join(text.split())) not in template:
-                parts.append(text)
+            name = content.split(".", 1)[0]
+            if name.strip("/") in BLOCKS:
+                block, heading = block + 1, name in HEADINGS
+        elif judged[around] is not None:
+            text, inner = html.unescape(content), within[judged[around]:]
+            runs.append((block, inner, text))
+            plain = " ".join(text.split())
+            if plain and role("text", around, plain) not in template:
+                own.update(inner)
+                drops = bool(template)
+                own_blocks.add(block)
+            elif plain and (heading or plain.count(" ") >= TEMPLATE_WORDS):
+                own_blocks.add(block)
+            if plain and not heading:
+                written.update(inner)
+    # a template leaves room for an article: where it seems to write all of it, the pages are copies and nothing is dropped
+    parts: list[str] = []
+    last = 0
+    for block, inner, text in runs:
+        if not drops or (block in own_blocks and not any(c in written and c not in own for c in inner)):
+            parts += [" ", text] if block != last else [text]
+            last = block
     return " ".join("".join(parts).split())
 
 

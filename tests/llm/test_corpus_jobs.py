@@ -105,6 +105,18 @@ def test_article_text(spark):
     assert got[8] == "" and got[9] == "plain" and got[3] == "Ti&tle 3 a33bo3ld next 3 end 3"
 
 
+def test_articles_keep_their_own_words(spark):
+    notice = "This notice stands on every page of this host and is a good deal longer than twelve words in all"
+    page = ("<html><body><article><h1>Report</h1><p>Own {0}<p>By <b>author {0}</b> today<div class='x1'><p>" + notice + "</div></article></body></html>")
+    copy = "<html><body><article><h1>Title</h1><p>Short text</article></body></html>"
+    near = copy.replace("</article>", "</article><footer>{0}</footer>")
+    rows = [(i, "http://h.example/", page.format(i)) for i in range(8)] + [(i, "http://copies.example/", copy) for i in range(10, 18)]
+    rows += [(i, "http://near.example/", near.format(i)) for i in range(20, 28)]
+    found = templates.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {**{i: f"Report Own {i} By author {i} today" for i in range(8)},
+                                                  **{i: "Title Short text" for i in (*range(10, 18), *range(20, 28))}}
+
+
 def test_edited_items_are_found(spark):
     item = "The quick brown fox jumps over the lazy dog while seven wizards boil nine large eggs in a pot of cold tea"
     edited = item.replace("quick", "quikc").replace("eggs", "egg")
