@@ -29,14 +29,17 @@ BUCKET_ROWS = 20_000
 # how the public byte-level vocabulary splits a text before merging bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# the one token that the vocabulary adds to the merged ones; it is also recognised inside a text
+SPECIAL = {"<|endoftext|>": 50256}
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 def load_encoding(folder: str) -> tiktoken.Encoding:
-    """The 50k byte-level vocabulary; names of special tokens in a text are ordinary text."""
+    """The 50k byte-level vocabulary with its added token."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def cut_documents(docs: DataFrame, tokenizer_dir: str, sequence: int = SEQUENCE, keep_ids: bool = False) -> DataFrame:
@@ -53,7 +56,7 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str, sequence: int = SEQUENCE,
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), 0], dtype="<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), 0], dtype="<u4")
                 for start in range(0, len(ids), sequence):
                     piece = ids[start:start + sequence].tobytes()
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece)[:len(out)])

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tokenizers
 
 from salesmart.llm import boosting, contamination, cotraining, katz, licenses, packing, shards, templates, urls
 
@@ -40,6 +41,15 @@ def test_packing_round_trip(docs):
         assert g["offset"].tolist() == [0, *g["length"].cumsum().tolist()[:-1]] and g["length"].sum() <= 1024
 
 
+def test_added_token_inside_a_text(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>\n", "a<|endoftext|", "no such token"]
+    got = packing.cut_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folder, keep_ids=True).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in got} == {
+        i: [*plain.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_plan_wastes_little():
     lengths = np.random.default_rng(1).integers(1, 513, 20_000)
     plan = packing.plan_sequences(dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True)), strict=True)), 512)
