@@ -178,11 +178,11 @@ class JdbcReplica:
     def _type(self, column: str, dtype: str) -> str:
         return _sql_type(dtype, self.url, key=column in self.spec.keys)
 
-    def apply(self, result) -> None:
-        """Write the events that took effect in one applied batch (``ApplyResult``) in one transaction."""
+    def apply(self, events: DataFrame) -> None:
+        """Write the last event of each touched key in one transaction; doing so again changes nothing."""
         keys = list(self.spec.keys)
-        changed = result.applied.withColumn("_deleted", F.col("_op") == "d")
-        skip = {"_partition", "_seq", "_deleted", "__pseq", "_op", "_ts_ms", "_tombstone"}
+        changed = events.withColumn("_deleted", F.col("_op") == "d")
+        skip = {"_partition", "_seq", "_deleted", "_op", "_ts_ms", "_tombstone"}
         data_cols = [c for c in changed.columns if c not in skip]
         types = [(c, self._dtype(changed, c)) for c in data_cols]
         rows = changed.select(*[self._to_db(F.col(c), t).alias(c) for c, t in types], "_deleted")

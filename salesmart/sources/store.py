@@ -22,6 +22,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}  # version folders that this store has made, by table
 
     # -- file system helpers -------------------------------------------------------------
     def _path(self, p: str):
@@ -79,29 +80,26 @@ class TableStore:
         path = self.current_path(layer, name)
         return None if path is None else self.spark.read.parquet(path)
 
-    def committed_paths(self, layer: str, name: str, after: int = 0) -> list[tuple[int, str]]:
-        """Committed versions numbered above ``after``, oldest first, with their paths."""
-        return [(v, f"{self.table_dir(layer, name)}/v{v:06d}")
-                for v, ok in self.versions(layer, name) if ok and v > after]
-
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
-                version: int | None = None) -> str:
+                keep: int | None = None) -> str:
         """Write ``df`` as the new current version; removed rows vanish. Returns its path.
 
-        ``version`` numbers the new version explicitly (it must be above every existing one).
+        With ``keep``, only that many of the versions written through this store stay; those of
+        earlier runs are never touched.
         """
         existing = self.versions(layer, name)
         nxt = (existing[-1][0] + 1) if existing else 1
-        if version is not None:
-            if version < nxt:
-                raise ValueError(f"version {version} of {layer}.{name} is not above {nxt - 1}")
-            nxt = version
         path = f"{self.table_dir(layer, name)}/v{nxt:06d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        written = self._written.setdefault(self.table_dir(layer, name), [])
+        written.append(path)
+        while keep and len(written) > keep:
+            old = self._path(written.pop(0))
+            self._fs(old).delete(old, True)
         return path
 
-    def replace_and_read(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.replace(df, layer, name))
+    def replace_and_read(self, df: DataFrame, layer: str, name: str, keep: int | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.replace(df, layer, name, keep=keep))

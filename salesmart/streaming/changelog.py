@@ -1,15 +1,9 @@
-"""Append-only change history and incrementally maintained live totals.
+"""Append-only change history and live totals.
 
 ``append_history`` adds each distinct change record of a batch to a history table once:
 records already stored (same partition and offset) are skipped, so redeliveries and
 restarts never add a row twice. The lookup of stored positions is limited to the batch's
 offset range, which Parquet row-group statistics prune.
-
-``update_live_totals`` keeps per-store counts and sums of live orders: every applied event
-removes the previous contribution of its key and adds the new one, so updates move an
-order between stores and deletes remove it without recomputing from the whole replica.
-Totals carry the replica version they reflect; after a partial failure they are rebuilt
-from the replica once, then maintained incrementally again.
 """
 
 from __future__ import annotations
@@ -21,7 +15,6 @@ from ..sources.store import TableStore
 from ..specs import EntitySpec, topic_of
 from ..operators.merge import KeyViolation, check_keys
 from .envelope import decode_changes, filter_tables, parse_envelopes
-from .replica import ApplyResult, state_view
 
 HISTORY = "history"
 
@@ -60,61 +53,10 @@ def read_history(store: TableStore, spec: EntitySpec) -> DataFrame:
     return store.spark.read.parquet(history_path(store, spec))
 
 
-LIVE_TOTALS = "live_store_totals__state"
-
-
-def update_live_totals(store: TableStore, result: ApplyResult, group: str = "store_id",
-                       amount: str = "order_total", keys: list[str] | None = None) -> DataFrame:
-    """Fold the events applied by one committed batch into stored per-group counts and sums.
-
-    Totals are versioned by the replica state version they reflect. When the stored totals
-    reflect exactly the state the batch was applied to, the batch's contribution is added;
-    otherwise (a batch replayed after a failure between the replica write and this one) the
-    totals are recomputed from the replica, so they never miss or double-count a batch.
-    """
-    keys = keys or ["order_id"]
-    done = store.committed_paths("replica", LIVE_TOTALS)
-    last = done[-1][0] if done else 0
-    if last == result.version:
-        return store.read("replica", LIVE_TOTALS)
-    if last == result.previous_version:
-        old = store.spark.read.parquet(done[-1][1]) if done else None
-        combined = _contribution(result, group, amount, keys)
-        combined = combined if old is None else old.unionByName(combined)
-    else:
-        state = state_view(store, result.spec)
-        combined = state.where(~F.col("_deleted")).select(
-            group, F.lit(1).cast("bigint").alias("n"), F.col(amount).alias("s"),
-            F.col(amount).isNotNull().cast("bigint").alias("nn"))
-    totals = (combined.groupBy(group).agg(F.sum("n").cast("bigint").alias("n"),
-                                          F.sum("s").cast("decimal(28,2)").alias("s"),
-                                          F.sum("nn").cast("bigint").alias("nn"))
-              .where(F.col("n") != 0))
-    path = store.replace(totals, "replica", LIVE_TOTALS, version=result.version)
-    return store.spark.read.parquet(path)
-
-
-def _contribution(result: ApplyResult, group: str, amount: str, keys: list[str]) -> DataFrame:
-    """Per-group change of one batch: minus each replaced live row, plus each new live row."""
-    latest = result.latest
-    if result.previous is not None:
-        prev = result.previous.select(*keys, F.col("_seq").alias("__pseq"), F.col("_deleted").alias("__pdel"),
-                                      F.col(group).alias("__pgroup"), F.col(amount).alias("__pamount"))
-        applied = latest.join(prev, keys, "left").where(F.col("__pseq").isNull() | (F.col("_seq") > F.col("__pseq")))
-        minus = applied.where(F.col("__pseq").isNotNull() & ~F.col("__pdel")).select(
-            F.col("__pgroup").alias(group), F.lit(-1).cast("bigint").alias("n"),
-            (-F.col("__pamount")).alias("s"), (-F.col("__pamount").isNotNull().cast("bigint")).alias("nn"))
-    else:
-        applied, minus = latest, None
-    plus = applied.where(F.col("_op") != "d").select(
-        group, F.lit(1).cast("bigint").alias("n"), F.col(amount).alias("s"),
-        F.col(amount).isNotNull().cast("bigint").alias("nn"))
-    return plus if minus is None else plus.unionByName(minus)
-
-
-def live_totals_rows(state: DataFrame, group: str = "store_id") -> DataFrame:
-    return state.select(group, F.col("n").alias("live_orders"),
-                        F.when(F.col("nn") > 0, F.col("s")).alias("live_sales"))
+def live_totals(orders: DataFrame, group: str = "store_id", amount: str = "order_total") -> DataFrame:
+    """Number of live orders and their summed amount per store; NULL is a store of its own."""
+    return orders.groupBy(group).agg(F.count(F.lit(1)).alias("live_orders"),
+                                     F.sum(amount).cast("decimal(28,2)").alias("live_sales"))
 
 
 def append_sink(store: TableStore, records: DataFrame, topic: str, keys: list[str], name: str) -> int:

@@ -90,11 +90,6 @@ def decode_changes(records: DataFrame, spec: EntitySpec, extra_fields: list[str]
     return out.select(*ordered)
 
 
-def unknown_fields(records: DataFrame, spec: EntitySpec) -> list[str]:
-    """Fields carried in ``after`` that the spec does not list (a small driver-side list)."""
-    return fields_by_topic(records, [spec]).get(topic_of(spec), [])
-
-
 def fields_by_topic(records: DataFrame, specs: list[EntitySpec]) -> dict[str, list[str]]:
     """Per topic, the ``after`` fields its spec does not list, found in one pass over the batch.
 

@@ -2,8 +2,9 @@
 
 The change records are read with Structured Streaming: from Kafka where a broker is
 configured, or from Parquet files with the same ``topic, partition, offset, key, value``
-columns dropped into a folder. Each micro-batch is applied with ``foreachBatch``: the
-callback only builds plans, so rows stay on the executors. The stream keeps its position in
+columns dropped into a folder. A streaming aggregation keeps the last record per key, and each
+micro-batch merges the keys it touches with ``foreachBatch``: the callback only builds plans, so
+rows stay on the executors. The stream keeps its position in
 a checkpoint folder under the shared work folder and stops once everything available has
 been consumed (``availableNow``); run it on a schedule, or with a processing-time trigger,
 to keep replicas current.
@@ -12,6 +13,7 @@ to keep replicas current.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,14 @@ from ..sources.jdbc import JdbcReplica
 from ..sources.store import TableStore
 from ..specs import ENTITIES, ORDERS, EntitySpec, topic_of
 from . import changelog as CL
-from .envelope import RECORD_SCHEMA, drop_heartbeats, fields_by_topic, filter_tables
-from .replica import commit_records, read_replica, stage_records, state_view
+from .envelope import RECORD_SCHEMA, fields_by_topic
+from .replica import (KEPT_VERSIONS, REPLICA, advance_positions, applied_positions, apply_last_records, last_records,
+                      read_replica)
 
 CHANGE_FILES = "change_records*.parquet"
+LIVE_TOTALS = "live_store_totals"
+# Tables of one batch that are merged at the same time.
+PARALLEL_TABLES = 3
 
 
 def file_change_stream(spark: SparkSession, folder: str, pattern: str = CHANGE_FILES,
@@ -58,69 +64,78 @@ def read_changes(spark: SparkSession, source: str, topics: list[str] | None = No
     return file_change_stream(spark, source, pattern, max_files_per_trigger)
 
 
-def run_until_drained(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:
+def run_until_drained(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Apply ``handler(batch_df, batch_id)`` to every available batch, then stop."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    (stream.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 class Replicator:
-    """``foreachBatch`` handler that applies each batch to the replicas of ``specs`` and,
-    optionally, appends change history and maintains live order totals."""
+    """``foreachBatch`` handler that merges the last records of touched keys into the replicas of
+    ``specs`` and, optionally, into relational tables and live order totals."""
 
-    def __init__(self, store: TableStore, specs: list[EntitySpec], history: list[EntitySpec] | None = None,
-                 live_totals: bool = False, jdbc: list[JdbcReplica] | None = None):
+    def __init__(self, store: TableStore, specs: list[EntitySpec], live_totals: bool = False,
+                 jdbc: list[JdbcReplica] | None = None):
         self.store = store
         self.specs = specs
-        self.history = history or []
         self.live_totals = live_totals
         self.jdbc = {sink.spec.entity: sink for sink in jdbc or []}
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        topics = {topic_of(s) for s in [*self.specs, *self.history]}
-        batch = filter_tables(drop_heartbeats(batch), sorted(topics)).persist()
-        try:
-            for spec in self.history:
-                CL.append_history(self.store, batch, spec)
-            new_fields = fields_by_topic(batch, self.specs) if self.specs else {}
-            for spec in self.specs:
-                result = stage_records(self.store, batch, spec, new_fields.get(topic_of(spec), []))
-                # The relational sink commits before the replica delta is written: if the batch
-                # is replayed, it is staged against the same state and applied again unchanged.
-                if spec.entity in self.jdbc:
-                    self.jdbc[spec.entity].apply(result)
-                commit_records(self.store, result)
-                if self.live_totals and spec.entity == "orders":
-                    CL.update_live_totals(self.store, result)
-        finally:
-            batch.unpersist()
-
-
-def replicate(spark: SparkSession, folder: str, root: str, specs: list[EntitySpec],
-              history: list[EntitySpec] | None = None, live_totals: bool = False, jdbc: list[JdbcReplica] | None = None,
-              pattern: str = CHANGE_FILES, max_files_per_trigger: int | None = None) -> TableStore:
+    def __call__(self, last: DataFrame, batch_id: int) -> None:
+        # stored first, since Spark's state may be asked only once per batch
+        last = self.store.replace_and_read(last, REPLICA, "last_records", keep=1)
+        reached = last.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+        topics = {r["topic"] for r in last.select("topic").distinct().collect()}
+        touched = [s for s in self.specs if topic_of(s) in topics]
+        if touched:
+            new_fields = fields_by_topic(last, touched)
+            with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+                list(pool.map(lambda spec: self.merge(last, spec, new_fields.get(topic_of(spec), [])), touched))
+            advance_positions(self.store, reached)
+
+    def merge(self, last: DataFrame, spec: EntitySpec, new_fields: list[str]) -> None:
+        events = apply_last_records(self.store, last, spec, new_fields)
+        if spec.entity in self.jdbc:
+            self.jdbc[spec.entity].apply(events)
+        if self.live_totals and spec.entity == ORDERS.entity:
+            totals = CL.live_totals(read_replica(self.store, spec))
+            self.store.replace(totals, REPLICA, LIVE_TOTALS, keep=KEPT_VERSIONS)
+
+
+def replicate(spark: SparkSession, folder: str, root: str, specs: list[EntitySpec], live_totals: bool = False,
+              jdbc: list[JdbcReplica] | None = None, pattern: str = CHANGE_FILES,
+              max_files_per_trigger: int | None = None) -> TableStore:
     """Consume every available change record of ``folder`` (a folder of Parquet files, or
     ``kafka://servers``) into replicas under ``root``."""
     store = TableStore(spark, root)
-    topics = sorted({topic_of(s) for s in list(specs) + list(history or [])})
-    stream = read_changes(spark, folder, topics, pattern, max_files_per_trigger)
-    handler = Replicator(store, specs, history, live_totals, jdbc)
-    run_until_drained(stream, handler, os.path.join(root, "_checkpoints", "changes"))
+    stream = read_changes(spark, folder, [topic_of(s) for s in specs], pattern, max_files_per_trigger)
+    run_until_drained(last_records(stream, specs), Replicator(store, specs, live_totals, jdbc),
+                      os.path.join(root, "_checkpoints", "changes"), mode="update")
+    return store
+
+
+def record_history(spark: SparkSession, folder: str, root: str, specs: list[EntitySpec], pattern: str = CHANGE_FILES,
+                   max_files_per_trigger: int | None = None) -> TableStore:
+    """Append every available change record of ``specs`` to their history tables under ``root``, once each."""
+    store = TableStore(spark, root)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        for spec in specs:
+            CL.append_history(store, batch, spec)
+
+    stream = read_changes(spark, folder, [topic_of(s) for s in specs], pattern, max_files_per_trigger)
+    run_until_drained(stream, append, os.path.join(root, "_checkpoints", "history"))
     return store
 
 
 def start_replication(spark: SparkSession, folder: str, root: str, specs: list[EntitySpec],
-                      interval: str = "1 minute", history: list[EntitySpec] | None = None,
-                      live_totals: bool = False, jdbc: list[JdbcReplica] | None = None, pattern: str = CHANGE_FILES):
+                      interval: str = "1 minute", live_totals: bool = False, jdbc: list[JdbcReplica] | None = None,
+                      pattern: str = CHANGE_FILES):
     """Keep replicas current continuously: a micro-batch every ``interval``; returns the running
     query (stop it with ``query.stop()``; a later start resumes from the checkpoint)."""
-    store = TableStore(spark, root)
-    handler = Replicator(store, specs, history, live_totals, jdbc)
-    topics = sorted({topic_of(s) for s in list(specs) + list(history or [])})
-    return (read_changes(spark, folder, topics, pattern).writeStream.foreachBatch(handler)
+    handler = Replicator(TableStore(spark, root), specs, live_totals, jdbc)
+    stream = read_changes(spark, folder, [topic_of(s) for s in specs], pattern)
+    return (last_records(stream, specs).writeStream.foreachBatch(handler).outputMode("update")
             .option("checkpointLocation", os.path.join(root, "_checkpoints", "changes"))
             .trigger(processingTime=interval).start())
 
@@ -174,20 +189,14 @@ def run_replica_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_summary(store: TableStore) -> DataFrame:
-    """Per replica: live rows, deletion markers kept and the highest applied offset."""
-    parts = []
+    """Per replica: live rows and the highest applied offset."""
+    reached = applied_positions(store).groupBy("topic").agg(F.max("offset").alias("max_offset"))
+    rows = None
     for spec in ENTITIES.values():
-        state = state_view(store, spec)
-        if state is None:
-            continue
-        parts.append(state.agg(F.lit(spec.bronze_table).alias("table_name"),
-                               F.count_if(~F.col("_deleted")).alias("live_rows"),
-                               F.count_if(F.col("_deleted")).alias("deleted_keys"),
-                               F.max("_seq").alias("max_offset")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        count = read_replica(store, spec).agg(F.count(F.lit(1)).alias("live_rows")).select(
+            F.lit(topic_of(spec)).alias("topic"), F.lit(spec.bronze_table).alias("table_name"), "live_rows")
+        rows = count if rows is None else rows.unionByName(count)
+    return rows.join(reached, "topic", "left").select("table_name", "live_rows", "max_offset")
 
 
 def run_replicate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +209,7 @@ def run_replicate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct order change record, decoded and typed, in an append-only history."""
     prepare(spark)
-    store = replicate(spark, data_dir, replica_root(spark, "order_change_log"), [], history=[ORDERS])
+    store = record_history(spark, data_dir, replica_root(spark, "order_change_log"), [ORDERS])
     return CL.read_history(store, ORDERS).drop("_tombstone")
 
 
@@ -221,7 +230,9 @@ def customer_change_counts(history: DataFrame, replica: DataFrame) -> DataFrame:
 def run_customer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     spec = ENTITIES["customers"]
-    store = replicate(spark, data_dir, replica_root(spark, "customer_changes"), [spec], history=[spec])
+    root = replica_root(spark, "customer_changes")
+    store = replicate(spark, data_dir, root, [spec])
+    record_history(spark, data_dir, root, [spec])
     return customer_change_counts(CL.read_history(store, spec), read_replica(store, spec))
 
 
@@ -229,7 +240,8 @@ def run_live_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-store count and sum of live orders, updated batch by batch as orders change."""
     prepare(spark)
     store = replicate(spark, data_dir, replica_root(spark, "live_store_totals"), [ORDERS], live_totals=True)
-    return CL.live_totals_rows(store.read("replica", CL.LIVE_TOTALS))
+    totals = store.read_or_none(REPLICA, LIVE_TOTALS)
+    return CL.live_totals(read_replica(store, ORDERS)) if totals is None else totals
 
 
 JDBC_URL_CONF = "salesmart.replica.jdbc.url"

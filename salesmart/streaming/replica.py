@@ -1,177 +1,84 @@
 """Replicas of the bronze tables kept current from the change stream.
 
-The replica state holds, per key, the last applied event: its typed columns, its position
-(``_partition``, ``_seq``) and whether it removed the key (``_deleted``). It is stored
-log-structured, so applying a batch costs in proportion to the batch, not the table:
-
-* each batch is decoded, reduced to its last event per key (``max_by`` on the offset, a hash
-  aggregate) and written as a new *delta* version;
-* the state is the compacted *base* plus the deltas written after it, resolved per key by
-  the highest offset;
-* every ``COMPACT_EVERY`` deltas, base and deltas are folded into a new base whose version
-  number is the last delta it covers.
-
-Because the state keeps positions and delete markers, the result does not depend on batch
-sizes, record order across keys, replays or restarts: a redelivered or older event never
-beats a newer one, and a replayed insert cannot revive a deleted key. No streaming state
-store is needed; the stream's checkpoint records which input files were consumed.
-
-Columns carried by later events (a field added upstream) are added to the state as text
-columns, NULL for rows whose last event lacked them. Columns are never dropped or retyped.
+A streaming aggregation keeps the last record of every key by offset, in Spark's own keyed
+state. Each micro-batch yields the last record of the keys it touches, which is merged into one
+plain table per entity: removed keys leave, others are replaced or added. A redelivered or older
+record never beats a newer one, so the result does not depend on batch sizes, replays or
+restarts, and a batch that runs again after a failure gives the same tables.
+
+Fields that later events carry (a column added upstream) become text columns, NULL for rows
+whose last event lacked them. Columns are never dropped or retyped.
+
+Beside the replicas lies a table of positions: the highest offset applied per topic and partition.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import TableStore
 from ..specs import EntitySpec, topic_of
-from .envelope import decode_changes, filter_tables, unknown_fields
+from .envelope import decode_changes, drop_heartbeats, filter_tables, parse_envelopes
 
 REPLICA = "replica"
-POSITION = ["_partition", "_seq"]
-# Deltas written since the last base before they are folded into a new base.
-COMPACT_EVERY = 8
-
-
-@dataclass
-class ApplyResult:
-    spec: EntitySpec
-    previous: DataFrame | None  # resolved state before the batch (with markers)
-    latest: DataFrame           # last event per key within the batch
-    previous_version: int = 0   # state version the batch applies to (0 before any batch)
-    version: int | None = None  # state version after the batch, once committed
-
-    @property
-    def applied(self) -> DataFrame:
-        """Events of the batch that took effect, with the previous row's position (``__pseq``)."""
-        keys = list(self.spec.keys)
-        if self.previous is None:
-            return self.latest.withColumn("__pseq", F.lit(None).cast("bigint"))
-        prev = self.previous.select(*keys, F.col("_seq").alias("__pseq"))
-        return (self.latest.join(prev, keys, "left")
-                .where(F.col("__pseq").isNull() | (F.col("_seq") > F.col("__pseq"))))
-
-
-def state_name(spec: EntitySpec) -> str:
-    return f"{spec.bronze_table}__state"
-
-
-def delta_name(spec: EntitySpec) -> str:
-    return f"{spec.bronze_table}__delta"
-
-
-def latest_per_key(events: DataFrame, keys: list[str]) -> DataFrame:
-    """The last event of each key by offset (duplicate records collapse)."""
-    cols = [c for c in events.columns if c not in keys]
-    last = F.max_by(F.struct(*cols), F.struct("_seq", "_partition"))
-    return events.groupBy(*keys).agg(last.alias("__e")).select(*keys, "__e.*")
-
-
-def as_state(latest: DataFrame) -> DataFrame:
-    """Event rows as state rows: ``_deleted`` marks a removal; event bookkeeping is dropped."""
-    return latest.withColumn("_deleted", F.col("_op") == "d").drop("_op", "_ts_ms", "_tombstone")
-
-
-def _check_types(previous: DataFrame, incoming: DataFrame) -> None:
-    for name in set(previous.columns) & set(incoming.columns):
-        a, b = previous.schema[name].dataType, incoming.schema[name].dataType
-        if a != b:
-            raise TypeError(f"column {name} would change type from {a.simpleString()} to {b.simpleString()}")
+POSITIONS = "positions"
+EVENT_COLUMNS = ["_partition", "_seq", "_op", "_ts_ms", "_tombstone"]
+# A table's version before the current one stays, for readers that have just opened it.
+KEPT_VERSIONS = 2
 
 
-def merge_state(previous: DataFrame | None, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the state row with the highest position among stored and incoming rows."""
-    if previous is None:
-        return latest_per_key(incoming, keys)
-    _check_types(previous, incoming)
-    return latest_per_key(previous.unionByName(incoming, allowMissingColumns=True), keys)
+def last_records(records: DataFrame, specs: list[EntitySpec]) -> DataFrame:
+    """The last record of each key of the replicated topics, in the layout of ``records``.
 
-
-def _parts(store: TableStore, spec: EntitySpec) -> tuple[int, DataFrame | None, list[tuple[int, str]]]:
-    base_versions = store.committed_paths(REPLICA, state_name(spec))
-    covered = base_versions[-1][0] if base_versions else 0
-    base = store.spark.read.parquet(base_versions[-1][1]) if base_versions else None
-    deltas = store.committed_paths(REPLICA, delta_name(spec), after=covered)
-    return covered, base, deltas
-
-
-def state_view(store: TableStore, spec: EntitySpec) -> DataFrame | None:
-    """The resolved replica state (one row per key, with markers), or None before any batch."""
-    _, base, deltas = _parts(store, spec)
-    if not deltas:
-        return base
-    recent = store.spark.read.option("mergeSchema", "true").parquet(*[p for _, p in deltas])
-    return merge_state(base, recent, list(spec.keys))
-
-
-def compact(store: TableStore, spec: EntitySpec) -> None:
-    """Fold the base and its deltas into a new base numbered by the last delta it covers."""
-    _, _, deltas = _parts(store, spec)
-    if deltas:
-        store.replace(state_view(store, spec), REPLICA, state_name(spec), version=deltas[-1][0])
-
-
-def state_version(store: TableStore, spec: EntitySpec) -> int:
-    """Number of the last delta reflected in the state (0 before any batch)."""
-    covered, _, deltas = _parts(store, spec)
-    return deltas[-1][0] if deltas else covered
-
-
-def stage_records(store: TableStore, records: DataFrame, spec: EntitySpec,
-                  new_fields: list[str] | None = None) -> ApplyResult:
-    """Decode one batch of raw change records against the stored state, without writing.
-
-    ``new_fields`` are the batch's fields unknown to the spec when already found by the
-    caller; otherwise they are looked up here.
+    On a stream, this covers all records seen so far. Every value is parsed before older records
+    of a key are dropped, so a malformed one fails the job wherever it stands.
     """
-    mine = filter_tables(records, [topic_of(spec)])
-    version = state_version(store, spec)
-    previous = state_view(store, spec)
-    extras = set(unknown_fields(mine, spec) if new_fields is None else new_fields)
-    if previous is not None:
-        extras |= {c for c in previous.columns if c not in _state_columns(spec)}
-    events = decode_changes(mine, spec, sorted(extras))
-    latest = latest_per_key(events, list(spec.keys))
-    if previous is not None:
-        _check_types(previous, as_state(latest))
-    return ApplyResult(spec, previous, latest, previous_version=version)
-
-
-def commit_records(store: TableStore, result: ApplyResult, compact_every: int = COMPACT_EVERY) -> int:
-    """Write a staged batch as a new delta (compacting when due); returns the new state version."""
-    spec = result.spec
-    path = store.replace(as_state(result.latest), REPLICA, delta_name(spec))
-    result.version = int(path.rstrip("/").rsplit("/v", 1)[1])
-    if len(_parts(store, spec)[2]) >= compact_every:
-        compact(store, spec)
-    return result.version
+    parsed = parse_envelopes(drop_heartbeats(filter_tables(records, [topic_of(s) for s in specs])))
+    op = F.col("_payload.op")
+    value = (F.when(F.col("_tombstone") | op.isin("r", "c", "u", "d"), F.col("value"))
+             .otherwise(F.raise_error(F.concat(F.lit("change record without a valid op at offset "), F.col("offset")))))
+    return (parsed.withColumn("value", value)
+            .groupBy("topic", F.array_sort(F.map_entries("_key")).alias("_key"))
+            .agg(F.max("offset").alias("offset"), F.max_by(F.struct("partition", "key", "value"), "offset").alias("_last"))
+            .select("topic", "_last.partition", "offset", "_last.key", "_last.value"))
+
+
+def merge_events(table: DataFrame | None, events: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``table`` after the last event of each touched key."""
+    live = events.where(F.col("_op") != "d").drop(*EVENT_COLUMNS)
+    if table is None:
+        return live
+    return table.join(events.select(*keys), keys, "left_anti").unionByName(live, allowMissingColumns=True)
+
+
+def apply_last_records(store: TableStore, last: DataFrame, spec: EntitySpec, new_fields: list[str]) -> DataFrame:
+    """Merge the last records of touched keys into the replica of ``spec``; returns them decoded."""
+    events = decode_changes(filter_tables(last, [topic_of(spec)]), spec, new_fields)
+    merged = merge_events(store.read_or_none(REPLICA, spec.bronze_table), events, list(spec.keys))
+    # bronze columns first, then those added later
+    order = spec.bronze_columns + [c for c in merged.columns if c not in spec.bronze_columns]
+    store.replace(merged.select(order), REPLICA, spec.bronze_table, keep=KEPT_VERSIONS)
+    return events
 
 
-def apply_records(store: TableStore, records: DataFrame, spec: EntitySpec,
-                  compact_every: int = COMPACT_EVERY) -> ApplyResult:
-    """Apply one batch of raw change records to the stored replica state of ``spec``."""
-    result = stage_records(store, records, spec)
-    commit_records(store, result, compact_every)
-    return result
-
-
-def _state_columns(spec: EntitySpec) -> list[str]:
-    return list(spec.keys) + POSITION + ["_deleted"] + [c for c in spec.bronze_columns if c not in spec.keys]
+def read_replica(store: TableStore, spec: EntitySpec) -> DataFrame:
+    """The live rows of a replica; none before the first event."""
+    table = store.read_or_none(REPLICA, spec.bronze_table)
+    if table is None:
+        return store.spark.createDataFrame([], ", ".join(f"{c} {spec.dtype(c)}" for c in spec.bronze_columns))
+    return table
 
 
-def replica_rows(state: DataFrame, spec: EntitySpec) -> DataFrame:
-    """The live rows of a replica: bronze columns, then columns added by later events."""
-    base = spec.bronze_columns
-    extras = [c for c in state.columns if c not in base and c not in POSITION and c != "_deleted"]
-    return state.where(~F.col("_deleted")).select(*base, *extras)
+def advance_positions(store: TableStore, reached: DataFrame) -> None:
+    """Raise the applied offset of each topic and partition to the one in ``reached``."""
+    stored = store.read_or_none(REPLICA, POSITIONS)
+    both = reached if stored is None else stored.unionByName(reached)
+    store.replace(both.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).coalesce(1),
+                  REPLICA, POSITIONS, keep=KEPT_VERSIONS)
 
 
-def read_replica(store: TableStore, spec: EntitySpec) -> DataFrame:
-    state = state_view(store, spec)
-    if state is None:
-        raise FileNotFoundError(f"no replica of {spec.bronze_table} under {store.root}")
-    return replica_rows(state, spec)
+def applied_positions(store: TableStore) -> DataFrame:
+    """``topic, partition, offset``: the highest offset that the replicas have applied."""
+    stored = store.read_or_none(REPLICA, POSITIONS)
+    return store.spark.createDataFrame([], "topic string, partition int, offset bigint") if stored is None else stored

@@ -5,9 +5,14 @@ a customer without orders and a store without orders."""
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
+from pyspark.sql import DataFrame
+
 from salesmart.specs import ENTITIES
+from salesmart.streaming.envelope import RECORD_SCHEMA
+from salesmart.streaming.jobs import replicate
 
 LOADED = dt.datetime(2024, 1, 1, 10, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -40,3 +45,13 @@ def bronze_fixture(spark) -> dict:
         "items": frame("items", [("i1", "o1", "p1"), ("i2", "o1", "p1"), ("i3", "o2", "p1"),
                                  ("i4", "o3", "p2"), ("i5", "oX", "p2"), ("i6", "o3", "pX")]),
     }
+
+
+def replay(spark, batches, specs, **options):
+    """Deliver each batch of change records as a file of its own and replicate them one by one."""
+    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    for batch in batches:
+        records = batch if isinstance(batch, DataFrame) else spark.createDataFrame(batch, RECORD_SCHEMA)
+        records.coalesce(1).write.mode("append").parquet(f"{root}/inbox")
+    return replicate(spark, f"{root}/inbox", f"{root}/tables", specs, pattern="part-*.parquet",
+                     max_files_per_trigger=1, **options)

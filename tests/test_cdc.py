@@ -17,7 +17,8 @@ from salesmart.streaming.capture import cdc_capture, change_rows_for_encoding
 from salesmart.streaming.envelope import RECORD_SCHEMA, decode_changes, encode_changes, route_topics
 from salesmart.streaming.jobs import replicate
 from salesmart.streaming.publish import connector_route
-from salesmart.streaming.replica import apply_records, read_replica
+from salesmart.streaming.replica import applied_positions, read_replica
+from tests.fixtures import replay
 
 TOPIC = "shop_bronze.bronze_customers"
 LOADED = "2024-01-01T10:00:00.000000Z"
@@ -37,11 +38,8 @@ def rec(offset, key, op=None, name=None, extra=None, topic=TOPIC, partition=0, r
     return (topic, partition, offset, k, value)
 
 
-def apply(spark, batches, compact_every=8):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="replica-", dir="/tmp"))
-    for batch in batches:
-        apply_records(store, spark.createDataFrame(batch, RECORD_SCHEMA), CUSTOMERS, compact_every=compact_every)
-    return read_replica(store, CUSTOMERS)
+def apply(spark, batches):
+    return read_replica(replay(spark, batches, [CUSTOMERS]), CUSTOMERS)
 
 
 def names(df):
@@ -100,8 +98,27 @@ def test_result_does_not_depend_on_batch_boundaries_or_replays(spark):
     parts = [records[a:b] for a, b in zip([0] + cut, cut + [len(records)])]
     parts[2] = parts[2] + parts[0][:10]
     assert names(apply(spark, parts)) == whole
-    # Folding deltas into a new base every other batch changes nothing either.
-    assert names(apply(spark, parts + [records[:7]], compact_every=2)) == whole
+
+
+def test_malformed_value_fails_also_when_a_later_record_follows(spark):
+    with pytest.raises(Exception):
+        apply(spark, [[rec(1, "a", raw_value="{bad"), rec(2, "a", "c", "x")]])
+
+
+def test_a_batch_that_runs_again_gives_the_same_tables(spark):
+    from salesmart.streaming.jobs import Replicator
+    from salesmart.streaming.replica import last_records
+    store = TableStore(spark, tempfile.mkdtemp(prefix="again-", dir="/tmp"))
+    handler = Replicator(store, [ORDERS], live_totals=True)
+    last = last_records(spark.createDataFrame([r for b in _order_batches() for r in b], RECORD_SCHEMA), [ORDERS])
+    seen = []
+    for _ in range(3):
+        handler(last, 0)
+        seen.append((sorted(map(tuple, read_replica(store, ORDERS).collect()), key=str),
+                     [tuple(r) for r in applied_positions(store).collect()]))
+    assert seen[0] == seen[1] == seen[2]
+    # only the current version and the one before it are kept
+    assert [v for v, _ in store.versions("replica", "bronze_orders")] == [2, 3]
 
 
 def test_stream_restart_resumes_from_checkpoint(spark):
@@ -134,12 +151,9 @@ def test_capture_encode_decode_round_trip(spark):
     assert sorted((r.order_id, r._op) for r in changes.collect()) == [("o2", "u"), ("o3", "d"), ("o4", "c")]
     records = encode_changes(change_rows_for_encoding(changes, ORDERS), ORDERS)
     assert records.where("value is null").count() == 1
-    store = TableStore(spark, tempfile.mkdtemp(prefix="roundtrip-", dir="/tmp"))
     snapshot = encode_changes(old.withColumn("_op", F.lit("r")), ORDERS, seq=F.lit(0))
-    apply_records(store, snapshot, ORDERS)
     shifted = records.withColumn("offset", F.col("offset") + 10)
-    apply_records(store, shifted, ORDERS)
-    replica = read_replica(store, ORDERS)
+    replica = read_replica(replay(spark, [snapshot, shifted], [ORDERS]), ORDERS)
     cols = ORDERS.bronze_columns
     assert sorted(tuple(r) for r in replica.select(*cols).collect()) == sorted(tuple(r) for r in new.select(*cols).collect())
     decoded = decode_changes(records, ORDERS).where("not _tombstone")
@@ -183,50 +197,24 @@ def _order_batches():
     return [records[a:b] for a, b in zip(cut, cut[1:])]
 
 
-def test_live_totals_follow_updates_and_deletes_across_batches(spark):
-    from salesmart.streaming.changelog import LIVE_TOTALS, live_totals_rows, update_live_totals
-    store = TableStore(spark, tempfile.mkdtemp(prefix="totals-", dir="/tmp"))
-    batches = _order_batches()
-    for i, batch in enumerate(batches):
-        records = spark.createDataFrame(batch + (batches[0][:5] if i == 3 else []), RECORD_SCHEMA)
-        update_live_totals(store, apply_records(store, records, ORDERS, compact_every=3))
-    got = sorted((tuple(r) for r in live_totals_rows(store.read("replica", LIVE_TOTALS)).collect()), key=str)
-    replica = read_replica(store, ORDERS)
-    grouped = replica.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("live_orders"), F.sum("order_total").cast("decimal(28,2)").alias("live_sales"))
-    expected = sorted((tuple(r) for r in grouped.collect()), key=str)
-    assert got == expected
-
-
-def test_jdbc_replica_matches_file_replica_across_batches(spark):
+def test_live_totals_and_relational_rows_follow_updates_and_deletes_across_batches(spark):
     from salesmart.sources.jdbc import JdbcReplica
-    store = TableStore(spark, tempfile.mkdtemp(prefix="jdbc-", dir="/tmp"))
+    from salesmart.streaming.jobs import LIVE_TOTALS
     sink = JdbcReplica(spark, "jdbc:derby:memory:replicatest;create=true", "shop_bronze", "bronze_orders", ORDERS)
-    for batch in _order_batches():
-        sink.apply(apply_records(store, spark.createDataFrame(batch, RECORD_SCHEMA), ORDERS))
-    cols = ORDERS.bronze_columns
-    expected = sorted(map(tuple, read_replica(store, ORDERS).select(*cols).collect()), key=str)
-    assert sorted(map(tuple, sink.read().select(*cols).collect()), key=str) == expected
-
-
-def test_live_totals_recover_when_a_batch_is_replayed_after_a_partial_failure(spark):
-    from salesmart.streaming.changelog import LIVE_TOTALS, live_totals_rows, update_live_totals
-    from salesmart.streaming.replica import commit_records, stage_records
-    store = TableStore(spark, tempfile.mkdtemp(prefix="recover-", dir="/tmp"))
     batches = _order_batches()
-    for i, batch in enumerate(batches):
-        records = spark.createDataFrame(batch, RECORD_SCHEMA)
-        result = stage_records(store, records, ORDERS)
-        commit_records(store, result)
-        if i == 2:
-            # The job stops after writing the replica delta; the stream then replays the batch.
-            result = stage_records(store, records, ORDERS)
-            commit_records(store, result)
-        update_live_totals(store, result)
-    got = sorted((tuple(r) for r in live_totals_rows(store.read("replica", LIVE_TOTALS)).collect()), key=str)
-    grouped = read_replica(store, ORDERS).groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("live_orders"), F.sum("order_total").cast("decimal(28,2)").alias("live_sales"))
-    assert got == sorted((tuple(r) for r in grouped.collect()), key=str)
+    batches[3] += batches[0][:5]
+    store = replay(spark, batches, [ORDERS], live_totals=True, jdbc=[sink])
+    last = {}
+    for _, _, offset, key, value in sorted((r for b in batches for r in b), key=lambda r: r[2]):
+        after = json.loads(value)["payload"]["after"] if value else None
+        last[key] = after and (after["order_id"], after["store_id"], after["order_total"] and Decimal(after["order_total"]))
+    live = [row for row in last.values() if row]
+    columns = ["order_id", "store_id", "order_total"]
+    for rows in (read_replica(store, ORDERS), sink.read()):
+        assert sorted(map(tuple, rows.select(columns).collect()), key=str) == sorted(live, key=str)
+    totals = {s: (sum(x[1] == s for x in live), [x[2] for x in live if x[1] == s and x[2] is not None]) for _, s, _ in live}
+    got = {r.store_id: (r.live_orders, r.live_sales) for r in store.read("replica", LIVE_TOTALS).collect()}
+    assert got == {s: (n, sum(amounts) if amounts else None) for s, (n, amounts) in totals.items()}
 
 
 def test_pinned_replica_folder_resumes_instead_of_replaying(spark, small_dir):
@@ -275,8 +263,6 @@ def test_append_sink_skips_redeliveries_and_rejects_repeated_keys(spark):
 
 
 def test_jdbc_replica_keeps_times_whatever_the_zone_of_the_machine(spark):
-    from types import SimpleNamespace
-
     from salesmart.sources.jdbc import JdbcReplica
     zones = spark.sparkContext._jvm.java.util.TimeZone
     before = zones.getDefault()
@@ -287,7 +273,7 @@ def test_jdbc_replica_keeps_times_whatever_the_zone_of_the_machine(spark):
     try:
         zones.setDefault(zones.getTimeZone("America/New_York"))
         sink = JdbcReplica(spark, "jdbc:derby:memory:zonetest;create=true", "shop_bronze", "bronze_orders", ORDERS, {"user": "shop"})
-        sink.apply(SimpleNamespace(applied=changes))
+        sink.apply(changes)
         back = {r[0]: r[1] for r in sink.read().select("order_id", F.col("ordered_at").cast("string")).collect()}
     finally:
         zones.setDefault(before)

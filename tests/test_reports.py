@@ -163,13 +163,13 @@ def test_published_snapshot_decodes_back_to_the_bronze_tables(spark, data_root,
     from salesmart.sources.raw import read_raw
     from salesmart.specs import ENTITIES
     from salesmart.streaming.publish import initial_snapshot
-    from salesmart.streaming.replica import apply_records, read_replica
+    from salesmart.streaming.replica import read_replica
+    from tests.fixtures import replay
     data_dir = os.path.join(data_root, folder)
     bronze = {e: bronze_frame(read_raw(spark, data_dir, s.raw_table), s) for e, s in ENTITIES.items()}
     records = initial_snapshot(bronze).persist()
-    store = TableStore(spark, tempfile.mkdtemp(prefix="snapshot-", dir="/tmp"))
+    store = replay(spark, [records], list(ENTITIES.values()))
     for e, spec in ENTITIES.items():
-        apply_records(store, records, spec)
         assert _bronze_rows(read_replica(store, spec), spec) == _bronze_rows(bronze[e], spec), e
     records.unpersist()
 
@@ -180,18 +180,17 @@ def test_published_order_changes_turn_the_first_load_into_the_merged_table(spark
     from salesmart.streaming.capture import change_rows_for_encoding
     from salesmart.streaming.envelope import encode_changes, snapshot_records
     from salesmart.streaming.publish import _two_loads, order_changes
-    from salesmart.streaming.replica import apply_records, read_replica
+    from salesmart.streaming.replica import read_replica
+    from tests.fixtures import replay
     store, _ = _two_loads(spark, sf_dir, "roundtrip")
     old = store.read_version(BRONZE, ORDERS.bronze_table, 1)
     new = store.read_version(BRONZE, ORDERS.bronze_table, 2)
-    replica = TableStore(spark, tempfile.mkdtemp(prefix="orders-", dir="/tmp"))
     snapshot = snapshot_records(old, ORDERS).persist()
-    apply_records(replica, snapshot, ORDERS)
     # Change offsets come after every snapshot offset.
     after = snapshot.agg(F.max("offset")).first()[0] + 2
-    snapshot.unpersist()
     changes = encode_changes(change_rows_for_encoding(order_changes(store, 1, 2), ORDERS), ORDERS, start_offset=after)
-    apply_records(replica, changes, ORDERS)
+    replica = replay(spark, [snapshot, changes], [ORDERS])
+    snapshot.unpersist()
     cols = [c for c in ORDERS.bronze_columns if c != ORDERS.loaded_at]
     got = sorted((tuple(r) for r in read_replica(replica, ORDERS).select(*cols).collect()), key=str)
     assert got == sorted((tuple(r) for r in new.select(*cols).collect()), key=str)
