@@ -46,17 +46,19 @@ def _sort_key(order_by: list[str]) -> Column:
 def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str],
                      number: str | None = None, running: dict[str, str] | None = None,
                      previous: dict[str, str] | None = None, size: str | None = None,
-                     hot_rows: int | None = None) -> DataFrame:
+                     highest: dict[str, str] | None = None, hot_rows: int | None = None) -> DataFrame:
     """Per partition key, in ``order_by`` order (ascending, NULL last):
 
     ``number`` is the position from 1; ``size`` is the number of rows of the key; each
     ``running[out]`` is the sum of non-NULL
     ``running[out]`` values up to and including the row (NULL while all are NULL); each
-    ``previous[out]`` is the value of the column on the previous row (NULL for the first).
+    ``previous[out]`` is the value of the column on the previous row (NULL for the first); each
+    ``highest[out]`` is the largest non-NULL value up to and including the row.
     NULL partition keys form one group. The result has the input rows plus those columns.
     """
     running = running or {}
     previous = previous or {}
+    highest = highest or {}
     spark = df.sparkSession
     if hot_rows is None:
         hot_rows = int(spark.conf.get(HOT_ROWS_CONF, str(HOT_ROWS)))
@@ -74,6 +76,8 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
             adds[out] = F.sum(c).over(frame)
         for out, c in previous.items():
             adds[out] = F.lag(c).over(w)
+        for out, c in highest.items():
+            adds[out] = F.max(c).over(frame)
         if size:
             adds[size] = F.count(F.lit(1)).over(Window.partitionBy(*partition_by)).cast("bigint")
         return df.withColumns(adds)
@@ -111,12 +115,15 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
         local[f"__rs{i}"] = F.sum(c).over(frame)
     for j, (out, c) in enumerate(previous.items()):
         local[f"__pv{j}"] = F.lag(c).over(w)
+    for m, (out, c) in enumerate(highest.items()):
+        local[f"__hi{m}"] = F.max(c).over(frame)
     scanned = chunked.withColumns(local)
 
     # Totals of each chunk of a hot key, then what precedes each chunk.
     aggs = [F.count(F.lit(1)).alias("__cnt")]
     aggs += [F.sum(c).alias(f"__cs{i}") for i, c in enumerate(running.values())]
     aggs += [F.max_by(c, "__k").alias(f"__cl{j}") for j, c in enumerate(previous.values())]
+    aggs += [F.max(c).alias(f"__ch{m}") for m, c in enumerate(highest.values())]
     summary = chunked.where(F.col("__chunks").isNotNull()).groupBy(*partition_by, "__chunk").agg(*aggs)
     sw = Window.partitionBy(*partition_by).orderBy("__chunk")
     before = sw.rowsBetween(Window.unboundedPreceding, -1)
@@ -125,6 +132,7 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
         F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__cnt_before"),
         *[F.sum(f"__cs{i}").over(before).alias(f"__sb{i}") for i in range(len(running))],
         *[F.lag(f"__cl{j}").over(sw).alias(f"__pl{j}") for j in range(len(previous))],
+        *[F.max(f"__ch{m}").over(before).alias(f"__hb{m}") for m in range(len(highest))],
         F.sum("__cnt").over(Window.partitionBy(*partition_by)).alias("__total"))
     joined = _join_plan(scanned, offsets, partition_by + ["__chunk"])
 
@@ -138,6 +146,8 @@ def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str]
                      .otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))).cast(dtype)
     for j, (out, c) in enumerate(previous.items()):
         outs[out] = F.when(F.col("__ln") == 1, F.col(f"__pl{j}")).otherwise(F.col(f"__pv{j}"))
+    for m, out in enumerate(highest):
+        outs[out] = F.greatest(f"__hi{m}", f"__hb{m}")
     if size:
         outs[size] = F.coalesce(F.col("__total"), F.col("__lsize")).cast("bigint")
     return joined.select(*base_cols, *[v.alias(k) for k, v in outs.items()])

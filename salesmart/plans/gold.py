@@ -88,6 +88,15 @@ GOLD_TABLES = ["dim_customers", "dim_dates", "dim_product_types", "dim_products"
                "fact_orders", "fact_order_items", "fact_customer_products"]
 
 
+# The silver tables each gold table is published from.
+SOURCES = {
+    "dim_customers": {"silver_customers"}, "dim_dates": {"silver_orders", "silver_stores"},
+    "dim_product_types": {"silver_products"}, "dim_products": {"silver_products"}, "dim_stores": {"silver_stores"},
+    "dim_supplies": {"silver_supplies"}, "fact_orders": {"silver_orders"}, "fact_order_items": {"silver_items"},
+    "fact_customer_products": {"silver_customers_products"},
+}
+
+
 def gold_builders(silver: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     s = silver
     return {

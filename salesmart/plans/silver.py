@@ -47,8 +47,11 @@ def customer_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def silver_customers(customers: DataFrame, orders: DataFrame, high=5000) -> DataFrame:
     """The totals of each customer, a global dense rank of spend (1 is highest) and a value segment."""
-    ranked = global_dense_rank(customer_totals(customers, orders), "total_purchase_amount", "customer_value_rank",
-                               descending=True)
+    return rank_customers(customer_totals(customers, orders), high)
+
+
+def rank_customers(totals: DataFrame, high=5000) -> DataFrame:
+    ranked = global_dense_rank(totals, "total_purchase_amount", "customer_value_rank", descending=True)
     return ranked.select(
         "customer_id", "customer_name", F.col("total_orders").cast("bigint"),
         F.col("total_purchase_amount").cast(MONEY_SUM), F.col("avg_order_amount").cast("decimal(22,6)"),

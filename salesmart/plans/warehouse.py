@@ -1,9 +1,9 @@
 """The batch warehouse job and the per-table jobs built on it.
 
-``refresh_warehouse`` is the whole batch run: merge (or replace) the six bronze tables,
-rebuild and write the eight silver tables, rebuild and write the nine gold tables from the
-stored silver ones, run the 26 quality checks and store the report. Each layer is written
-once and read back by the next, so no plan is recomputed and lineage stays short.
+``refresh_warehouse`` is the whole batch run: merge (or replace) the six bronze tables, write the
+eight silver tables and from these the nine gold ones, run the 26 quality checks and store their
+report. Later runs compute only what their extracts change. Each layer is written once and read
+back by the next, so no plan is recomputed and lineage stays short.
 
 The ``run_*`` functions take a folder of raw extracts, type them as the bronze layer does and
 write the one table they are named after into a fresh run folder, returning it as read back.
@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import anti_join
+from ..operators.merge import LoadCounts
 from ..operators.projections import load_time
 from ..session import new_run_folder, prepare
 from ..sources.raw import read_raw
 from ..sources.store import TableStore
-from ..specs import ENTITIES, ORDERS_DELTA_TABLE
+from ..specs import ENTITIES, ORDERS_DELTA_TABLE, EntitySpec
 from . import gold as G
 from . import silver as S
 from .bronze import BRONZE, load_bronze, typed
+from .incremental import CHANGES, changed_rows, silver_updates
 from .quality import quality_report
 
 SILVER, GOLD, QUALITY = "silver", "gold", "quality"
@@ -53,22 +55,46 @@ def write_layer(store: TableStore, layer: str, tables: dict[str, Callable[[], Da
 
 
 def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], root: str, full_refresh: bool = False,
-                      at: dt.datetime | None = None, high=5000) -> dict[str, DataFrame]:
+                      at: dt.datetime | None = None, high=5000, watermarks: dict[str, str] | None = None,
+                      specs: dict[str, EntitySpec] = ENTITIES) -> dict[str, DataFrame]:
     """Run the batch warehouse over raw extracts keyed by entity name.
 
-    Missing entities keep their stored bronze table. Returns every stored table by name,
-    plus ``quality_report``.
+    Missing entities keep their stored bronze table. An entity with a column in ``watermarks`` only
+    takes rows newer than its stored maximum. After the first run, only what the extracts change is
+    computed anew. Returns every stored table by name, plus ``quality_report`` and ``load_report``.
     """
     store = TableStore(spark, root)
     at = load_time(at)
+    marks = {} if full_refresh else watermarks or {}
+    before = {e: store.read_or_none(BRONZE, specs[e].bronze_table) for e in raw}
+    counts = {e: LoadCounts(marks.get(e)) for e in raw}
+
     def bronze_table(entity: str) -> DataFrame:
-        spec = ENTITIES[entity]
+        spec = specs[entity]
         if entity in raw:
-            return load_bronze(store, spec, raw[entity], at, full_refresh=full_refresh)
+            return load_bronze(store, spec, raw[entity], at, full_refresh, marks.get(entity), counts[entity])
         return store.read(BRONZE, spec.bronze_table)
+
+    with ThreadPoolExecutor(max_workers=LAYER_PARALLELISM) as pool:
+        bronze = dict(zip(specs, pool.map(bronze_table, specs)))
+    report = spark.createDataFrame([(specs[e].bronze_table, *counts[e].result().values()) for e in raw], LOAD_REPORT)
+    tables = {specs[e].bronze_table: df for e, df in bronze.items()}
+    tables["load_report"] = store.replace_and_read(report, QUALITY, "load_report")
+    if full_refresh or None in before.values() or not store.exists(QUALITY, "quality_report"):
+        return {**tables, **publish(store, bronze, high)}
+
+    def changed(entity: str) -> DataFrame:
+        rows = changed_rows(before[entity], bronze[entity], specs[entity], at)
+        return store.replace_and_read(rows, CHANGES, specs[entity].bronze_table)
+
     with ThreadPoolExecutor(max_workers=LAYER_PARALLELISM) as pool:
-        bronze = dict(zip(ENTITIES, pool.map(bronze_table, ENTITIES)))
-    return {**{ENTITIES[e].bronze_table: df for e, df in bronze.items()}, **publish(store, bronze, high)}
+        changes = dict(zip(raw, pool.map(changed, raw)))
+    changes = {entity: rows for entity, rows in changes.items() if not rows.isEmpty()}
+    return {**tables, **publish_changes(store, bronze, changes, high)}
+
+
+LOAD_REPORT = ("table_name string, watermark timestamp_ntz, delivered bigint, taken bigint, inserted bigint, "
+               "updated bigint, total bigint")
 
 
 def publish(store: TableStore, bronze: dict[str, DataFrame], high=5000) -> dict[str, DataFrame]:
@@ -79,6 +105,18 @@ def publish(store: TableStore, bronze: dict[str, DataFrame], high=5000) -> dict[
     return {**silver, **gold, "quality_report": report}
 
 
+def publish_changes(store: TableStore, bronze: dict[str, DataFrame], changes: dict[str, DataFrame],
+                    high=5000) -> dict[str, DataFrame]:
+    """As ``publish``, but only what the changed rows of each entity affect is computed and written."""
+    updated = write_layer(store, SILVER, silver_updates(store, SILVER, bronze, changes, high))
+    silver = {name: updated[name] if name in updated else store.read(SILVER, name) for name in S.SILVER_TABLES}
+    stale = {name: build for name, build in G.gold_builders(silver).items() if G.SOURCES[name] & set(updated)}
+    published = write_layer(store, GOLD, stale)
+    gold = {name: published[name] if name in published else store.read(GOLD, name) for name in G.GOLD_TABLES}
+    report = store.replace_and_read(quality_report(gold), QUALITY, "quality_report")
+    return {**silver, **gold, "quality_report": report}
+
+
 def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six raw extracts of a folder, keyed by entity name, as ``refresh_warehouse`` takes them."""
     return {e: read_raw(spark, data_dir, spec.raw_table) for e, spec in ENTITIES.items()}

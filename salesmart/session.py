@@ -18,12 +18,15 @@ WAREHOUSE_CONF = "salesmart.warehouse.dir"
 
 # Settings the warehouse relies on: zoneless timestamps are rendered and parsed in UTC,
 # adaptive execution re-plans joins at runtime (broadcast when a side proves small,
-# split skewed partitions of sort-merge joins) and coalesces small shuffle partitions.
+# split skewed partitions of sort-merge joins) and coalesces small shuffle partitions. Keyed
+# streaming state lies on disk, since it grows with the number of keys.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -29,10 +29,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return len(parts.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(parts)) > 0
 
 
-def append_history(store: TableStore, records: DataFrame, spec: EntitySpec) -> int:
-    """Append the batch's new distinct change records of ``spec``; returns how many were added."""
+def append_history(store: TableStore, records: DataFrame, spec: EntitySpec, extra_fields: list[str] | None = None) -> int:
+    """Append the batch's new distinct change records of ``spec``; returns how many were added.
+
+    ``extra_fields`` names later added fields to keep as text columns.
+    """
     spark = records.sparkSession
-    events = decode_changes(filter_tables(records, [topic_of(spec)]), spec).dropDuplicates(["_partition", "_seq"])
+    events = decode_changes(filter_tables(records, [topic_of(spec)]), spec, extra_fields).dropDuplicates(["_partition", "_seq"])
     path = history_path(store, spec)
     if _exists(spark, path):
         bounds = events.agg(F.min("_seq").alias("lo"), F.max("_seq").alias("hi")).first()

@@ -1,15 +1,19 @@
 """The batch warehouse run end to end on the smallest tables: repeatable, merging without
 deleting, and stopping before any bronze change on a key violation."""
 
+import datetime as dt
+import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.merge import KeyViolation
-from salesmart.plans.warehouse import read_extracts, refresh_warehouse
+from salesmart.plans.warehouse import publish, read_extracts, refresh_warehouse
 from salesmart.sources.raw import read_raw
 from salesmart.sources.store import TableStore
+from salesmart.specs import ENTITIES
 
 
 def table_rows(df, drop=("bronze_loaded_at",)):
@@ -49,3 +53,43 @@ def test_key_violation_stops_the_run_before_bronze_changes(spark, small_dir):
     with pytest.raises(KeyViolation):
         refresh_warehouse(spark, {"customers": repeated}, root)
     assert store.current_path("bronze", "bronze_customers") == current
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_later_runs_equal_a_full_rebuild(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    root = tempfile.mkdtemp(prefix="warehouse-", dir="/tmp")
+    refresh_warehouse(spark, read_extracts(spark, data_dir), root, full_refresh=True)
+    raw = read_extracts(spark, data_dir)
+    ids = F.crc32(F.col("id").cast("binary"))
+    # made-up corrections: renamed and new customers, items moved to other orders or products, a new price
+    customers = raw["customers"].where(ids % 50 == 0).withColumn("name", F.upper("name"))
+    customers = customers.unionByName(raw["orders"].where(ids % 97 == 0).select(F.concat(F.lit("new-"), "id").alias("id"), F.col("id").alias("name")))
+    items = raw["items"].where(ids % 60 == 0).withColumn("order_id", F.when(ids % 7 > 0, F.lag("order_id").over(Window.orderBy("id"))))
+    prices = raw["products"].where("sku like '%7'").withColumn("price", F.lit("123"))
+    deliveries = [{"orders": read_raw(spark, data_dir, "raw_orders_delta")}, {"customers": customers, "items": items},
+                  {"products": prices}, {"stores": raw["stores"]}]
+    for delivery in deliveries:
+        got = refresh_warehouse(spark, delivery, root)
+        bronze = {e: got[s.bronze_table] for e, s in ENTITIES.items()}
+        want = publish(TableStore(spark, tempfile.mkdtemp(prefix="rebuilt-", dir="/tmp")), bronze)
+        for name, table in want.items():
+            assert table_rows(got[name]) == table_rows(table), (sorted(delivery), name)
+    # the last delivery repeats what is stored, so no table is written again
+    versions = {name: TableStore(spark, root).versions("silver", name)[-1][0] for name in ("silver_supplies", "silver_stores", "silver_items")}
+    assert versions == {"silver_supplies": 2, "silver_stores": 2, "silver_items": 4}
+
+
+def test_load_report_counts_each_table(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="warehouse-", dir="/tmp")
+    first = refresh_warehouse(spark, read_extracts(spark, small_dir), root, full_refresh=True)
+    stored = {r.order_id: r.ordered_at for r in first["bronze_orders"].collect()}
+    mark = max(t for t in stored.values() if t)
+    delta = read_raw(spark, small_dir, "raw_orders_delta")
+    late = [r.id for r in delta.collect() if r.ordered_at and dt.datetime.fromisoformat(r.ordered_at) > mark]
+    stores = read_raw(spark, small_dir, "raw_stores")
+    got = refresh_warehouse(spark, {"orders": delta, "stores": stores}, root, watermarks={"orders": "ordered_at"})
+    new = sum(i not in stored for i in late)
+    assert {tuple(r) for r in got["load_report"].collect()} == {
+        ("bronze_orders", mark, delta.count(), len(late), new, len(late) - new, len(stored) + new),
+        ("bronze_stores", None, 48, 48, 0, 48, 48)}
