@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from .plans import analytics as A
 from .plans import bronze as B
+from .plans import replicated as R
 from .plans import warehouse as W
 from .streaming import jobs as J
 from .streaming import publish as PB
+from .streaming import versions as V
 
 QUERIES = {
     "bronze_customers": B.run_bronze_customers,
@@ -77,5 +79,9 @@ QUERIES = {
     "store_tax_reconciliation": A.run_store_tax_reconciliation,
     "delta_delivery_profile": A.run_delta_delivery_profile,
     "replica_drift": J.run_replica_drift,
+    "monthly_store_profit": A.run_monthly_store_profit,
+    "monthly_supply_demand": A.run_monthly_supply_demand,
+    "customer_history": V.run_customer_history,
+    "refresh_warehouse_from_replicas": R.run_refresh_warehouse_from_replicas,
     "import_log_append": J.run_import_log_append,
 }

@@ -57,6 +57,40 @@ def monthly_type_revenue(items: DataFrame, orders: DataFrame, products: DataFram
             .agg(F.sum("n").cast("bigint").alias("items_sold"), F.sum("rev").cast(MONEY_SUM).alias("revenue")))
 
 
+def units_sold(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Units of each product sold per store and month; items without a dated order are left out."""
+    per_order = items.where(F.col("order_id").isNotNull()).groupBy("order_id", "product_sku").agg(F.count(F.lit(1)).alias("n"))
+    dated = orders.where(F.col("ordered_at").isNotNull()).select("order_id", "store_id", month_start("ordered_at").alias("month"))
+    return (per_order.join(dated, "order_id").groupBy("store_id", "month", "product_sku")
+            .agg(F.sum("n").cast("bigint").alias("units")))
+
+
+def monthly_store_profit(items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Per store and month, revenue at current prices, cost of the supplies used, and gross profit."""
+    costs = supplies.groupBy("product_sku").agg(F.sum("cost").alias("unit_cost"))
+    sold = left_lookup(units_sold(items, orders), products, "product_sku", ["price"])
+    sold = left_lookup(sold, costs, "product_sku", ["unit_cost"])
+    totals = sold.groupBy("store_id", "month").agg(
+        F.sum("units").alias("items_sold"),
+        F.coalesce(F.sum(F.col("price") * F.col("units")).cast(MONEY_SUM), _zero()).alias("revenue"),
+        F.coalesce(F.sum(F.col("unit_cost") * F.col("units")).cast(MONEY_SUM), _zero()).alias("supply_cost"))
+    profit = (F.col("revenue") - F.col("supply_cost")).cast("decimal(29,2)")
+    ratio = F.try_divide(profit.cast("double"), F.col("revenue").cast("double"))
+    return totals.select("*", profit.alias("gross_profit"), ratio.alias("margin_ratio"))
+
+
+def monthly_supply_demand(items: DataFrame, orders: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Per store, supply and month, the units that the items sold used up and their cost.
+
+    Products and supplies meet once both are counted per product, so no item is multiplied.
+    """
+    parts = supplies.groupBy("product_sku", "supply_id").agg(F.count(F.lit(1)).alias("per_item"), F.sum("cost").alias("unit_cost"))
+    used = units_sold(items, orders).join(parts, "product_sku")
+    return used.groupBy("store_id", "supply_id", "month").agg(
+        F.sum(F.col("units") * F.col("per_item")).alias("units_used"),
+        F.coalesce(F.sum(F.col("unit_cost") * F.col("units")).cast(MONEY_SUM), _zero()).alias("total_cost"))
+
+
 def customer_segment_summary(totals: DataFrame, high=5000) -> DataFrame:
     """Customers, their orders and spend per value segment, from the totals of each customer."""
     segment = value_segment("total_purchase_amount", high).alias("customer_segment")
@@ -276,6 +310,16 @@ def run_perishable_revenue_by_month(spark: SparkSession, data_dir: str) -> DataF
     return perishable_revenue_by_month(b["items"], b["orders"], b["products"], b["supplies"])
 
 
+def run_monthly_store_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _typed(spark, data_dir, "items", "orders", "products", "supplies")
+    return monthly_store_profit(b["items"], b["orders"], b["products"], b["supplies"])
+
+
+def run_monthly_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _typed(spark, data_dir, "items", "orders", "supplies")
+    return monthly_supply_demand(b["items"], b["orders"], b["supplies"])
+
+
 def run_supply_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _typed(spark, data_dir, "supplies", "products")
     return supply_usage(b["supplies"], b["products"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import bronze_projection
 from ..operators.checks import check_primary_key
-from ..operators.merge import LoadCounts, check_keys, incremental_filter, merge_frames
+from ..operators.merge import LoadCounts, merge_upsert
 from ..operators.projections import stamp_loaded_at
 from ..session import new_run_folder, prepare
 from ..sources.raw import read_raw
@@ -43,16 +43,8 @@ def load_bronze(store: TableStore, spec: EntitySpec, raw: DataFrame, at: dt.date
     the stored table's largest value of it (1900-01-01 when the table is empty, every row
     when there is no table yet). ``counts`` takes the numbers of rows for a load report.
     """
-    frame = bronze_frame(raw, spec, at)
-    keys = list(spec.keys)
-    stored = None if full_refresh else store.read_or_none(BRONZE, spec.bronze_table)
-
-    def taken(rows: DataFrame) -> DataFrame:
-        return incremental_filter(rows, stored, watermark) if watermark else rows
-
-    check_keys(taken(frame), keys, f"{BRONZE}.{spec.bronze_table}")
-    rows = taken(counts.watch("delivered", frame) if counts else frame)
-    return store.replace_and_read(merge_frames(stored, rows, keys, counts), BRONZE, spec.bronze_table)
+    return merge_upsert(store, BRONZE, spec.bronze_table, bronze_frame(raw, spec, at), list(spec.keys), full_refresh,
+                        None if full_refresh else watermark, counts)
 
 
 def bronze_customers(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:

@@ -113,8 +113,8 @@ def publish_changes(store: TableStore, bronze: dict[str, DataFrame], changes: di
     stale = {name: build for name, build in G.gold_builders(silver).items() if G.SOURCES[name] & set(updated)}
     published = write_layer(store, GOLD, stale)
     gold = {name: published[name] if name in published else store.read(GOLD, name) for name in G.GOLD_TABLES}
-    report = store.replace_and_read(quality_report(gold), QUALITY, "quality_report")
-    return {**silver, **gold, "quality_report": report}
+    report = quality_report(gold, set(published), store.read(QUALITY, "quality_report"))
+    return {**silver, **gold, "quality_report": store.replace_and_read(report, QUALITY, "quality_report")}
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -55,6 +55,8 @@ def keep_versions(spark: SparkSession, folder: str, root: str, spec: EntitySpec,
     added = [c for c in columns if c not in spec.bronze_columns]
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if filter_tables(batch, [topic_of(spec)]).isEmpty():
+            return
         append_history(store, batch, spec, added)
         touched = decode_changes(filter_tables(batch, [topic_of(spec)]), spec).select(*keys).distinct()
         fresh = row_versions(read_history(store, spec).join(touched, keys, "left_semi"), keys, columns)
@@ -68,8 +70,19 @@ def keep_versions(spark: SparkSession, folder: str, root: str, spec: EntitySpec,
     return store
 
 
+def read_versions(store: TableStore, spec: EntitySpec, columns: list[str]) -> DataFrame:
+    """The stored versions; none before the first event."""
+    stored = store.read_or_none(VERSIONS, spec.bronze_table)
+    if stored is not None:
+        return stored
+    names = ", ".join(f"{c} string" for c in columns)
+    return store.spark.createDataFrame([], f"{', '.join(f'{k} string' for k in spec.keys)}, version bigint, {names}, "
+                                           "valid_from timestamp, valid_to timestamp")
+
+
 def run_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each customer's name and e-mail address, for reports as of a date."""
     prepare(spark)
-    store = keep_versions(spark, data_dir, replica_root(spark, "customer_history"), CUSTOMERS, ["customer_name", "email"])
-    return store.read(VERSIONS, CUSTOMERS.bronze_table)
+    columns = ["customer_name", "email"]
+    store = keep_versions(spark, data_dir, replica_root(spark, "customer_history"), CUSTOMERS, columns)
+    return read_versions(store, CUSTOMERS, columns)

@@ -3,6 +3,7 @@
 import json
 import random
 
+from salesmart.plans.replicated import run_refresh_warehouse_from_replicas
 from salesmart.specs import CUSTOMERS
 from salesmart.streaming.envelope import RECORD_SCHEMA
 from salesmart.streaming.jobs import replicate
@@ -85,3 +86,16 @@ def test_lag_counts_waiting_records_once(spark, tmp_path):
     assert lag() == [("bronze_customers", 0, 5, 10, 2), ("bronze_customers", 1, None, 3, 1)]
     replicate(spark, inbox, root, [CUSTOMERS], pattern="part-*.parquet")
     assert lag() == [("bronze_customers", 0, 10, 10, 0), ("bronze_customers", 1, 3, 3, 0)]
+
+
+def test_warehouse_from_replicas_holds_the_items_of_the_last_events(spark, small_dir):
+    last, counts = {}, {}
+    for r in spark.read.parquet(f"{small_dir}/change_records.parquet").where("topic = 'shop_bronze.bronze_items'").orderBy("offset").collect():
+        after = json.loads(r.value)["payload"]["after"] if r.value else None
+        last[json.loads(r.key)["payload"]["item_id"]] = after and after["order_id"]
+    for key, order in last.items():
+        if order:
+            counts.setdefault(order, []).append(key)
+    got = run_refresh_warehouse_from_replicas(spark, small_dir).where("order_id is not null").collect()
+    assert {(r.item_id, r.order_id, r.item_number_in_order, r.items_in_order) for r in got} == {
+        (key, order, i + 1, len(keys)) for order, keys in counts.items() for i, key in enumerate(sorted(keys))}

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import composite_hash_key, day_name, hash_key, iso_weekday, month_name
-from salesmart.operators.merge import incremental_filter, merge_upsert, replace_checked
+from salesmart.operators.merge import incremental_filter, merge_upsert
 from salesmart.operators.windows import global_dense_rank, ordered_sequence, top_k_dense_rank
 from salesmart.sources.store import TableStore
 
@@ -33,8 +33,8 @@ def test_merge_overwrites_matches_inserts_new_and_deletes_nothing(spark, store):
 
 
 def test_replace_drops_rows_missing_from_source(spark, store):
-    replace_checked(store, "silver", "t", spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), ["k"])
-    out = replace_checked(store, "silver", "t", spark.createDataFrame([("b", 3), ("c", 4)], "k string, v int"), ["k"])
+    merge_upsert(store, "silver", "t", spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), ["k"])
+    out = merge_upsert(store, "silver", "t", spark.createDataFrame([("b", 3), ("c", 4)], "k string, v int"), ["k"], replace=True)
     assert rows(out, "k", "v") == [("b", 3), ("c", 4)]
 
 

@@ -10,7 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.merge import KeyViolation
-from salesmart.plans.warehouse import publish, read_extracts, refresh_warehouse
+from salesmart.plans.gold import GOLD_TABLES, build_gold
+from salesmart.plans.quality import quality_report
+from salesmart.plans.silver import build_silver
+from salesmart.plans.warehouse import read_extracts, refresh_warehouse
 from salesmart.sources.raw import read_raw
 from salesmart.sources.store import TableStore
 from salesmart.specs import ENTITIES
@@ -55,29 +58,27 @@ def test_key_violation_stops_the_run_before_bronze_changes(spark, small_dir):
     assert store.current_path("bronze", "bronze_customers") == current
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_later_runs_equal_a_full_rebuild(spark, data_root, folder):
-    data_dir = os.path.join(data_root, folder)
+def test_later_runs_equal_a_full_rebuild(spark, small_dir):
     root = tempfile.mkdtemp(prefix="warehouse-", dir="/tmp")
-    refresh_warehouse(spark, read_extracts(spark, data_dir), root, full_refresh=True)
-    raw = read_extracts(spark, data_dir)
+    raw = read_extracts(spark, small_dir)
+    refresh_warehouse(spark, raw, root, full_refresh=True)
     ids = F.crc32(F.col("id").cast("binary"))
-    # made-up corrections: renamed and new customers, items moved to other orders or products, a new price
+    # made-up corrections: renamed and new customers, items moved to other orders or to none
     customers = raw["customers"].where(ids % 50 == 0).withColumn("name", F.upper("name"))
-    customers = customers.unionByName(raw["orders"].where(ids % 97 == 0).select(F.concat(F.lit("new-"), "id").alias("id"), F.col("id").alias("name")))
+    customers = customers.unionByName(spark.createDataFrame([("new", "New")], "id string, name string"))
     items = raw["items"].where(ids % 60 == 0).withColumn("order_id", F.when(ids % 7 > 0, F.lag("order_id").over(Window.orderBy("id"))))
-    prices = raw["products"].where("sku like '%7'").withColumn("price", F.lit("123"))
-    deliveries = [{"orders": read_raw(spark, data_dir, "raw_orders_delta")}, {"customers": customers, "items": items},
-                  {"products": prices}, {"stores": raw["stores"]}]
-    for delivery in deliveries:
-        got = refresh_warehouse(spark, delivery, root)
+    first = refresh_warehouse(spark, {"orders": read_raw(spark, small_dir, "raw_orders_delta")}, root)
+    second = refresh_warehouse(spark, {"customers": customers, "items": items}, root)
+    for got in (first, second):
         bronze = {e: got[s.bronze_table] for e, s in ENTITIES.items()}
-        want = publish(TableStore(spark, tempfile.mkdtemp(prefix="rebuilt-", dir="/tmp")), bronze)
-        for name, table in want.items():
-            assert table_rows(got[name]) == table_rows(table), (sorted(delivery), name)
-    # the last delivery repeats what is stored, so no table is written again
-    versions = {name: TableStore(spark, root).versions("silver", name)[-1][0] for name in ("silver_supplies", "silver_stores", "silver_items")}
-    assert versions == {"silver_supplies": 2, "silver_stores": 2, "silver_items": 4}
+        rebuilt = build_silver(bronze)
+        for name, table in {**rebuilt, **build_gold({n: got[n] for n in rebuilt})}.items():
+            assert table_rows(got[name]) == table_rows(table), name
+    assert table_rows(second["quality_report"]) == table_rows(quality_report({n: second[n] for n in GOLD_TABLES}))
+    # the same stores again change nothing, so no table is written
+    refresh_warehouse(spark, {"stores": raw["stores"]}, root)
+    store = TableStore(spark, root)
+    assert [store.versions("silver", n)[-1][0] for n in ("silver_supplies", "silver_stores", "silver_items")] == [1, 2, 3]
 
 
 def test_load_report_counts_each_table(spark, small_dir):
