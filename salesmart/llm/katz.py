@@ -89,14 +89,19 @@ def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 
 def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
-    """Factors for the counts 1 to ``TURING_COUNTS``; all are 1 where the counts of counts allow none."""
-    n = [0, *(count_of_counts.get(r, 0) for r in range(1, TURING_COUNTS + 2))]
-    if min(n[1:]) == 0:
-        return np.ones(TURING_COUNTS)
-    rest = (TURING_COUNTS + 1) * n[-1] / n[1]
-    factors = np.array([((r + 1) * n[r + 1] / (r * n[r]) - rest) / (1 - rest) if rest != 1 else 0
-                        for r in range(1, TURING_COUNTS + 1)])
-    return factors if ((factors > 0) & (factors <= 1)).all() else np.ones(TURING_COUNTS)
+    """Factors for the counts 1 to ``TURING_COUNTS``, by the Good-Turing estimate.
+
+    Higher counts are seldom common enough for it in word statistics: the largest threshold is taken
+    up to which every count is discounted, and counts above it stay whole. Without any, all do.
+    """
+    for top in range(TURING_COUNTS, 0, -1):
+        n = [0, *(count_of_counts.get(r, 0) for r in range(1, top + 2))]
+        rest = (top + 1) * n[-1] / n[1] if min(n[1:]) else 1
+        if rest < 1:
+            factors = [((r + 1) * n[r + 1] / (r * n[r]) - rest) / (1 - rest) for r in range(1, top + 1)]
+            if min(factors) > 0 and max(factors) <= 1:
+                return np.array(factors + [1.0] * (TURING_COUNTS - top))
+    return np.ones(TURING_COUNTS)
 
 
 def discounted(n: Column, factors: np.ndarray) -> Column:
