@@ -56,6 +56,11 @@ def closest_end(pattern: str, window: str, budget: int) -> tuple[int, int] | Non
     return best
 
 
+def inside_word(text: str, start: int, stop: int) -> bool:
+    """Whether the word at either end of a stretch goes on beyond it."""
+    return text[start - 1:start].isalnum() and text[start].isalnum() or text[stop:stop + 1].isalnum() and text[stop - 1].isalnum()
+
+
 def find_in_text(text: str, search: ahocorasick.Automaton, items: dict[int, tuple[str, int]]) -> list[tuple[int, int, int, int]]:
     """``(item, distance, start, stop)`` of each item in a plain text, at its best place there."""
     found: dict[int, tuple[int, int, int]] = {}
@@ -69,6 +74,8 @@ def find_in_text(text: str, search: ahocorasick.Automaton, items: dict[int, tupl
                 continue
             stop = start + len(pattern) + 3 * budget + 1
             best = closest_end(pattern, text[start:stop], budget)
+            if best and not budget and inside_word(text, start + best[1] - len(pattern), start + best[1]):
+                continue  # so short an item counts as whole words only
             if best:
                 tried[item] = start + budget
                 if item not in found or best[0] < found[item][0]:
