@@ -41,12 +41,24 @@ SENTENCES = {
     "apache-use": ["you may not use this file except in compliance with the License"],
     "gpl3-short": ["This work is licensed under the GNU General Public License, version 3",
                    "Licensed under the GNU General Public License, version 3"],
-    "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                  "General Public License as published by the Free Software Foundation, either version 3 of the "
-                  "License, or (at your option) any later version"],
-    "gpl2-grant": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                   "General Public License as published by the Free Software Foundation; either version 2 of the "
-                   "License, or (at your option) any later version"],
+    # the notices of this family are cut at their colons and semicolons, as texts are
+    "gpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                  "published by the Free Software Foundation"],
+    "gpl3-grant": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                   "any later version"],
+    "lgpl-terms": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                   "as published by the Free Software Foundation"],
+    "lgpl3-grant": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                    "as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                    "option) any later version"],
+    "agpl3-grant": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+                    "as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                    "option) any later version"],
+    "version-2": ["either version 2 of the License, or (at your option) any later version"],
+    "version-2.1": ["either version 2.1 of the License, or (at your option) any later version"],
+    "version-3": ["either version 3 of the License, or (at your option) any later version"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
     "mpl2-source": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0"],
@@ -64,14 +76,20 @@ RULES = [
     ("MIT", ["mit-short"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-short"]),
-    ("GPL-3.0-or-later", ["gpl-grant"]),
-    ("GPL-2.0-or-later", ["gpl2-grant"]),
+    ("GPL-3.0-or-later", ["gpl3-grant"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "version-3"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version-2"]),
+    ("LGPL-3.0-or-later", ["lgpl3-grant"]),
+    ("LGPL-3.0-or-later", ["lgpl-terms", "version-3"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "version-2.1"]),
+    ("AGPL-3.0-or-later", ["agpl3-grant"]),
     ("GPL-3.0-only", ["gpl3-short"]),
     ("MPL-2.0", ["mpl2-source"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC0-1.0", ["cc0"]),
+    ("Unlicense", ["unlicense"]),
 ]
 
 # A sentence ends at an empty line, or at . ; : ! ? before white space or the end. Numbers such

@@ -65,6 +65,38 @@ def test_licenses(spark):
     assert {r.doc_id: r.licenses for r in found} == {0: ["MIT"], 1: ["Apache-2.0"]}
 
 
+def test_notices_with_colons_and_semicolons(spark):
+    notice = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public "
+              "License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n\nMore.")
+    cases = {(":", "", ",", "3"): "GPL-3.0-or-later", (";", "", ";", "2"): "GPL-2.0-or-later", (";", "", ";", "3"): "GPL-3.0-or-later",
+             (";", "Lesser ", ";", "2.1"): "LGPL-2.1-or-later", (":", "Affero ", ",", "3"): "AGPL-3.0-or-later"}
+    found = licenses.find_licenses(spark.createDataFrame([(notice.format(*c),) for c in cases], "text string")).collect()
+    assert {r.text: r.licenses for r in found} == {notice.format(*c): [name] for c, name in cases.items()}
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["it is known", "oh no", "no, never", "non\nno", "know no-one"]
+    found = contamination.find_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                     spark.createDataFrame([(1, "no")], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.leaks} == {1, 2, 3, 4}
+
+
+def test_backing_off_beats_single_words_on_texts_held_out(spark):
+    # made-up language: each word has few successors
+    rng = np.random.default_rng(8)
+    after = rng.zipf(1.5, (300, 6)) % 300
+    def text():
+        words = [int(rng.integers(300))]
+        for _ in range(60):
+            words.append(int(after[words[-1], rng.integers(6)]) if rng.random() < 0.9 else int(rng.integers(300)))
+        return " ".join(f"w{w}" for w in words)
+    texts = spark.createDataFrame([(text(),) for _ in range(400)], "text string")
+    scored = katz.score_texts(spark.createDataFrame([(text(),) for _ in range(40)], "text string"), *katz.train(texts)).toPandas()
+    assert scored["score"].sum() > 0.8 * scored["base_score"].sum()
+    some = katz.discounts({1: 1000, 2: 300, 3: 150, 4: 90, 5: 40, 6: 60})
+    assert (some[:2] < 1).all() and some[-1] == 1 and (some > 0).all()
+
+
 def test_urls(spark):
     cases = {"http://A.Net/x": ("a.net", "/x", "net/", "block"), "https://m.example.net/en/1?q": ("m.example.net", "/en/1", "example.net/en/", "allow"),
              "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"), "http://a.net": ("a.net", "", None, "allow"),
