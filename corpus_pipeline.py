@@ -44,7 +44,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     first = similar_documents(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
     one_each = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.union(docs.where("doc_id is null"))
+    return one_each.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
