@@ -87,14 +87,19 @@ def combine(a: np.ndarray, b: np.ndarray, y: np.ndarray, steps: int = 3000) -> n
 def learn_views(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[np.ndarray, Trees, np.ndarray] | None:
     """Word weights, metadata trees and how to combine them.
 
-    Learns from at most ``rows`` documents, chosen by a hash of their id. A document counts as
-    bad if it is labelled toxic or of low quality. None if too few of either kind are labelled.
+    Learns from at most ``rows`` documents, half of them labelled and half not, each half chosen
+    by a hash of the id, so few labels among many documents are all used. A document counts as
+    bad if it is labelled toxic or of low quality. None if too few of either kind are labelled,
+    as in an empty table.
     """
     text_batches(docs.sparkSession)
-    chosen = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    ids = docs.where("doc_id is not null").select("doc_id").distinct()
     marks = (labels.groupBy("doc_id")
              .agg(F.max(((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("int")).alias("bad")))
-    sample = docs.join(F.broadcast(chosen.join(marks, "doc_id", "left")), "doc_id")
+    mixed = [F.xxhash64("doc_id"), "doc_id"]
+    labelled = ids.join(marks, "doc_id").orderBy(*mixed).limit(rows // 2)
+    others = ids.join(marks, "doc_id", "left_anti").orderBy(*mixed).limit(rows - rows // 2)
+    sample = docs.join(F.broadcast(labelled.unionByName(others, allowMissingColumns=True)), "doc_id")
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

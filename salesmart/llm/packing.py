@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +43,26 @@ def load_encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+class Encoder:
+    """Token ids of whole texts.
+
+    The split pattern runs out of stack on about a million blanks in a row; the slower encoder
+    with the same vocabulary and ids takes such texts.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.fast = load_encoding(folder)
+        self.slow: tokenizers.Tokenizer | None = None
+
+    def __call__(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            self.slow = self.slow or tokenizers.Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+            return self.slow.encode(text, add_special_tokens=False).ids
+
+
 def cut_documents(docs: DataFrame, tokenizer_dir: str, sequence: int = SEQUENCE, keep_ids: bool = False) -> DataFrame:
     """Tokenise each text, end it with id 0 and cut it into pieces of at most ``sequence`` ids.
 
@@ -52,11 +73,11 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str, sequence: int = SEQUENCE,
     out = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")] + ids_type)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_dir)
+        encode = Encoder(tokenizer_dir)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), 0], dtype="<u4")
+                ids = np.array([*encode(text.as_py() or ""), 0], dtype="<u4")
                 for start in range(0, len(ids), sequence):
                     piece = ids[start:start + sequence].tobytes()
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece)[:len(out)])

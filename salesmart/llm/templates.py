@@ -27,6 +27,8 @@ MIN_PAGES = 5
 PAGE_SHARE = 0.8
 # a longer block is an article's own words, unless the template writes the whole container around it
 TEMPLATE_WORDS = 12
+# browsers nest no deeper either; what follows stands in the last container
+DEPTH = 512
 
 CONTAINERS = {"html", "head", "body", "nav", "header", "footer", "aside", "main", "article", "section", "div", "form",
               "ul", "ol", "dl", "table", "figure", "dialog", "title", "noscript", "select", "button", "textarea", "template",
@@ -37,14 +39,20 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # containers that never hold an article's text
 ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "dialog", "noscript", "select", "button", "textarea", "template",
               "iframe", "svg", "menu", "title"}
+# of these, the ones that also rule out an article within them; a form may hold the whole page
+TEASER_TAGS = ASIDE_TAGS - {"form"}
 # words in a class or id that say the same
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|"
     r"sidebar|side|aside|widget|related|recommended|share|sharing|social|comments?|replies|disqus|respond|cookies?|consent|"
     r"gdpr|notices?|popup|modal|newsletter|subscribe|signup|login|search|legal|copyright)(?:$|[\s_-])", re.IGNORECASE)
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([A-Za-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-                    re.DOTALL | re.IGNORECASE)
+_TEASER_NAMES = re.compile(r"(?:^|\s)(?:comments?|replies|related|recommended|sidebar|widget|promo|teaser)(?:$|\s)", re.IGNORECASE)
+
+# whatever is left open ends with the page, so no part of a page is scanned twice
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)|<[!?][^>]*+(?:>|$)
+                    |<(/?)([A-Za-z][\w:-]*+)((?:[^>=]|=\s*+(?:"[^"]*+(?:"|$)|'[^']*+(?:'|$))?)*+)(?:>|$)""",
+                    re.DOTALL | re.IGNORECASE | re.VERBOSE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 
@@ -73,7 +81,7 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str, tuple[int, ...]]]:
             yield "tag", "/".join(around), f"/{name}", places
         else:
             yield "tag", "/".join(around), label, places
-            if name in CONTAINERS and not m[4].endswith("/"):
+            if name in CONTAINERS and not m[4].endswith("/") and len(around) < DEPTH:
                 around.append(label)
                 places += (m.start(),)
     if at < len(page):
@@ -95,41 +103,61 @@ def host_templates(pages: DataFrame) -> DataFrame:
     Occurrence vectors are compared by a sum over the pages of hash values of page and count,
     so they are gathered by partial sums and never put together. Copies of a page count as one.
     """
-    keyed = pages.select("host", "html", F.xxhash64("html").alias("key"))
-    distinct = stored(keyed.groupBy("host", "key").agg(F.count("*").alias("copies")), "page-copies")
-
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple[str, int, bool], list[float]] = {}
-            for host, page, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            keys, tokens = [], []
+            for page in batch.column(1).to_pylist():
                 counts: Counter = Counter()
                 for kind, around, content, _ in page_tokens(page or ""):
                     text = clean(content) if kind == "text" else content
                     if text:
                         counts[role(kind, around, text), kind == "tag"] += 1
-                key = xxhash.xxh3_64_intdigest(page or "")
-                for (token, is_tag), times in counts.items():
-                    entry = seen.setdefault((host, token, is_tag), [0, 0])
-                    entry[0] += (key * (2 * times + 1) >> 16) & 0xFFFFFFFFFF
-                    entry[1] += 1 / copies
-            yield pa.RecordBatch.from_pydict({
-                "host": pa.array([k[0] for k in seen], pa.string()), "token": pa.array([k[1] for k in seen], pa.int64()),
-                "is_tag": pa.array([k[2] for k in seen], pa.bool_()),
-                "vector": pa.array([v[0] for v in seen.values()], pa.int64()),
-                "pages": pa.array([v[1] for v in seen.values()], pa.float64())})
-
-    repeated = distinct.where("copies > 1")
-    counted = keyed.join(repeated, ["host", "key"], "left").select("host", "html", F.coalesce("copies", F.lit(1)).alias("copies"))
-    found = (counted.mapInArrow(occurrences, "host string, token long, is_tag boolean, vector long, pages double")
-             .groupBy("host", "token", "is_tag").agg(F.sum("vector").alias("vector"), F.sum("pages").alias("pages")))
+                keys.append(xxhash.xxh3_64_intdigest(page or "") - (1 << 63))
+                tokens.append([{"token": token, "is_tag": is_tag, "times": times} for (token, is_tag), times in counts.items()])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(tokens, held)],
+                                             names=["host", "page", "tokens"])
+
+    held = pa.list_(pa.struct([("token", pa.int64()), ("is_tag", pa.bool_()), ("times", pa.int32())]))
+    # only numbers for a page's tokens are sent on, not its html
+    seen = (pages.select("host", "html")
+            .mapInArrow(occurrences, "host string, page long, tokens array<struct<token: long, is_tag: boolean, times: int>>"))
+    distinct = stored(seen.dropDuplicates(["host", "page"]), "page-tokens")
+    found = (distinct.select("host", "page", F.inline("tokens")).groupBy("host", "token", "is_tag")
+             .agg(F.sum(F.shiftright(F.xxhash64("page", "times"), 24)).alias("vector"), F.count("*").alias("pages")))
     total = distinct.groupBy("host").agg(F.count("*").alias("total")).where(F.col("total") >= MIN_PAGES)
-    frequent = found.join(total, "host").where(F.col("pages") >= PAGE_SHARE * F.col("total") - 1e-6)
+    frequent = found.join(total, "host").where(F.col("pages") >= PAGE_SHARE * F.col("total"))
     classes = (frequent.groupBy("host", "vector")
                .agg(F.max("is_tag").alias("valid"), F.collect_list(F.when(~F.col("is_tag"), F.col("token"))).alias("texts")))
     return (classes.where("valid and size(texts) > 0").groupBy("host")
             .agg(F.flatten(F.collect_list("texts")).alias("template")))
 
 
+def containers(around: str) -> list[tuple[str, str]]:
+    """Tag and names of each container in a path, from the outside in."""
+    return [(c.partition(".")[0], c.partition(".")[2]) for c in around.split("/") if c]
+
+
+def start_of(path: list[tuple[str, str]], home: str) -> int | None:
+    """How many containers lead into the ``home`` element of a path; none for a teaser or a reader's comment."""
+    at = next((i for i, (tag, _) in enumerate(path) if tag == home), None)
+    if at is None or any(tag in TEASER_TAGS or _TEASER_NAMES.search(names) for tag, names in path[:at + 1]):
+        return None
+    return at + 1
+
+
+def article_start(path: list[tuple[str, str]], home: str | None) -> int | None:
+    """How many containers lead into the article that holds this path, or None outside it.
+
+    The names of the article's own element say nothing about its text. Without such an element the
+    body is the article, and its ``header`` is the site's, not the article's title.
+    """
+    start = start_of(path, home) if home else sum(tag in ("html", "body") for tag, _ in path)
+    if start is None or any(tag in ASIDE_TAGS or ASIDE_NAMES.search(names) or (tag == "header" and not home)
+                            for tag, names in path[start:]):
+        return None
+    return start
+
+
 def article_text(page: str | None, template: set[int]) -> str:
     """Text of the slots in a page's article, blocks joined by one space.
 
@@ -139,8 +167,8 @@ def article_text(page: str | None, template: set[int]) -> str:
     in a block with words of the page's own.
     """
     tokens = list(page_tokens(page or ""))
-    opened = {t[2].split(".", 1)[0] for t in tokens if t[0] == "tag"}
-    home = next((x for x in ("article", "main") if x in opened), None)
+    paths = {f"{t[1]}/{t[2]}" for t in tokens if t[0] == "tag" and t[2].partition(".")[0] in ("article", "main")}
+    home = next((x for x in ("article", "main") if any(start_of(containers(p), x) is not None for p in paths)), None)
     runs: list[tuple[int, tuple[int, ...], str]] = []
     # containers and blocks with words of the page's own, and containers with text of the template
     own: set[int] = set()
@@ -150,11 +178,7 @@ def article_text(page: str | None, template: set[int]) -> str:
     block, heading, drops = 0, False, False
     for kind, around, content, within in tokens:
         if around not in judged:
-            path = [c.partition(".") for c in around.split("/") if c]
-            inside = next((i for i, c in enumerate(path) if c[0] == home), None) if home else 0
-            judged[around] = None if inside is None or any(
-                c[0] in ASIDE_TAGS or ASIDE_NAMES.search(c[2]) for c in path[inside:] if c[0] not in ("html", "body")) else (
-                inside + 1 if home else sum(c[0] in ("html", "body") for c in path))
+            judged[around] = article_start(containers(around), home)
         if kind == "tag":
             name = content.split(".", 1)[0]
             if name.strip("/") in BLOCKS:
@@ -184,7 +208,8 @@ def article_text(page: str | None, template: set[int]) -> str:
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of each page, to the rows of ``pages``.
 
-    A null or empty page, or one without an article's text, gives an empty text. Pages of a
+    A null or empty page, or one without an article's text, gives an empty text; an empty table
+    gives no rows, and a very long page is read whole, in time that grows with its length. Pages of a
     host with fewer than five pages, and pages without a url, are read without a template.
     Repeated rows stay; a column named ``text`` is replaced.
     """

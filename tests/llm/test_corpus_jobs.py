@@ -50,6 +50,13 @@ def test_added_token_inside_a_text(spark):
         i: [*plain.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
 
 
+def test_a_million_blanks_in_a_row():
+    encode = packing.Encoder(os.environ["TOKENIZER_DIR"])
+    plain = tokenizers.Tokenizer.from_file(os.path.join(encode.folder, "byte_bpe_50k.json"))
+    text = "a" + " " * 1_200_000 + "b<|endoftext|>"
+    assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_wastes_little():
     lengths = np.random.default_rng(1).integers(1, 513, 20_000)
     plan = packing.plan_sequences(dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True)), strict=True)), 512)
@@ -159,6 +166,28 @@ def test_articles_keep_their_own_words(spark):
                                                   **{i: "Title Short text" for i in (*range(10, 18), *range(20, 28))}}
 
 
+def test_template_removes_menus_without_telling_names(spark):
+    page = ("<html><body><div><p>Home<p>Offers</div><div><h1>Title {0}</h1><p>Words of page {0}</div>"
+            "<div><p>This site is run by volunteers</div></body></html>")
+    pages = spark.createDataFrame([(i, "http://plain.example/", page.format(i)) for i in range(9)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in templates.extract_articles(pages).collect()}
+    assert got == {i: f"Title {i} Words of page {i}" for i in range(9)}
+    # too few pages to deduce a template from
+    few = templates.extract_articles(pages.where("page_id < 3")).collect()
+    assert all("Offers" in r.text and "volunteers" in r.text for r in few)
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<body><header>Site name</header><p>Text</p>", "Text"),
+    ("<article class='no-sidebar'><header><h1>Title</h1></header><p>Text</article>", "Title Text"),
+    ("<body><aside><article>teaser</article></aside><main><p>Text</main>", "Text"),
+    ("<article>Text<section class='comments'><article class='comment'>reply</article></section></article>", "Text"),
+    ("<p title=don't>Text</p> 1 < 2 <i", "Text 1 < 2"),
+    ("<p>Text" + "<a " * 200_000, "Text"), ("<div>" * 3000 + "Text", "Text")])
+def test_article_of_one_page(page, text):
+    assert templates.article_text(page, set()) == text
+
+
 def test_edited_items_are_found(spark):
     item = "The quick brown fox jumps over the lazy dog while seven wizards boil nine large eggs in a pot of cold tea"
     edited = item.replace("quick", "quikc").replace("eggs", "egg")
@@ -184,6 +213,14 @@ def test_trees_are_monotonic_and_accurate():
     assert (np.diff(held.score(line)) >= -1e-12).all()
 
 
+def test_few_labels_among_many_documents_are_used(spark):
+    # made-up documents, one in a hundred labelled
+    docs = spark.range(6000).selectExpr("id doc_id", "'en' lang", "'web' source", "if(id % 200 = 0, 'awful nasty words', 'good plain words') text")
+    labels = docs.where("doc_id % 100 = 0").selectExpr("doc_id", "1 quality", "if(doc_id % 200 = 0, 1, 0) toxic")
+    assert cotraining.learn_views(docs, labels, rows=120) is not None
+    assert cotraining.learn_views(docs.where("false"), labels) is None
+
+
 def test_classifier_on_kept_back_labels(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
