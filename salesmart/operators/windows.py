@@ -4,9 +4,10 @@ A plain ``Window.partitionBy(k)`` sends every row of a key to one task, and a wi
 a partition runs in a single task. The warehouse has both shapes (a guest account holding a
 large share of all orders; ranks over all customers), so the operators here split the work:
 
-* ``ordered_sequence`` numbers rows, keeps running sums and previous values per key. Keys
-  with more than ``hot_rows`` rows are cut into ordered chunks at sampled boundaries; each
-  chunk is scanned in its own task and chunk totals are carried over afterwards.
+* ``ordered_sequence`` numbers rows, keeps running sums and neighbouring values per key. All rows
+  are sorted by key and order and cut into ranges of about equal size; each range is scanned in
+  its own task, and what a key's earlier ranges add up to is carried over afterwards.
+* ``partition_dense_rank`` numbers the distinct values of each key in the same way.
 * ``global_dense_rank`` ranks distinct values inside value-range buckets cut at approximate
   quantiles, then adds the number of distinct values in earlier buckets. Equal values share
   a bucket, so the rank is exact.
@@ -18,21 +19,13 @@ Ordering follows the warehouse rules: ascending puts NULL last, descending puts
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
-# A key with more rows than this is split across several tasks; a session may set
-# ``salesmart.window.hotRows`` instead.
-HOT_ROWS = 4_000_000
-HOT_ROWS_CONF = "salesmart.window.hotRows"
-# Sampled rows per chunk used to place chunk boundaries of a hot key.
-SAMPLES_PER_CHUNK = 64
-# Expected sampled rows of a key at the hot threshold when probing for hot keys.
-PROBE_SAMPLES = 1000
+# Sampled rows per range, which place its bounds.
+SAMPLES_PER_RANGE = 64
 
 
 def _sort_key(order_by: list[str]) -> Column:
@@ -45,130 +38,94 @@ def _sort_key(order_by: list[str]) -> Column:
 
 def ordered_sequence(df: DataFrame, partition_by: list[str], order_by: list[str],
                      number: str | None = None, running: dict[str, str] | None = None,
-                     previous: dict[str, str] | None = None, size: str | None = None,
-                     highest: dict[str, str] | None = None, hot_rows: int | None = None) -> DataFrame:
+                     previous: dict[str, str] | None = None, following: dict[str, str] | None = None,
+                     size: str | None = None, highest: dict[str, str] | None = None,
+                     ranges: int | None = None) -> DataFrame:
     """Per partition key, in ``order_by`` order (ascending, NULL last):
 
     ``number`` is the position from 1; ``size`` is the number of rows of the key; each
-    ``running[out]`` is the sum of non-NULL
-    ``running[out]`` values up to and including the row (NULL while all are NULL); each
-    ``previous[out]`` is the value of the column on the previous row (NULL for the first); each
-    ``highest[out]`` is the largest non-NULL value up to and including the row.
-    NULL partition keys form one group. The result has the input rows plus those columns.
+    ``running[out]`` is the sum of non-NULL values of the column up to and including the row (NULL
+    while all are NULL); each ``previous[out]`` and ``following[out]`` is the value of the column on
+    the row before and after (NULL where there is none); each ``highest[out]`` is the largest
+    non-NULL value up to and including the row. NULL partition keys form one group. The result has
+    the input rows plus those columns.
+
+    The rows are cut into ``ranges`` ranges, by default one per shuffle partition. ``df`` is read
+    several times, so store it first if it takes long to compute.
     """
-    running = running or {}
-    previous = previous or {}
-    highest = highest or {}
-    spark = df.sparkSession
-    if hot_rows is None:
-        hot_rows = int(spark.conf.get(HOT_ROWS_CONF, str(HOT_ROWS)))
-    base_cols = df.columns
-    order_cols = [F.col(c).asc_nulls_last() for c in order_by]
-
-    hot = _hot_keys(df, partition_by, hot_rows)
-    if not hot:
-        w = Window.partitionBy(*partition_by).orderBy(*order_cols)
-        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        adds = {}
-        if number:
-            adds[number] = F.row_number().over(w).cast("bigint")
-        for out, c in running.items():
-            adds[out] = F.sum(c).over(frame)
-        for out, c in previous.items():
-            adds[out] = F.lag(c).over(w)
-        for out, c in highest.items():
-            adds[out] = F.max(c).over(frame)
-        if size:
-            adds[size] = F.count(F.lit(1)).over(Window.partitionBy(*partition_by)).cast("bigint")
-        return df.withColumns(adds)
-
-    # Hot keys are few (at most rows / hot_rows), so their list and chunk plan are small.
-    plan_rows = []
-    for r in hot:
-        chunks = max(2, int(math.ceil(r["__rows"] / hot_rows)))
-        frac = min(1.0, chunks * SAMPLES_PER_CHUNK / r["__rows"])
-        plan_rows.append(tuple(r[c] for c in partition_by) + (chunks, frac))
-    key_schema = [f for f in df.schema.fields if f.name in partition_by]
-    plan_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_schema)
-    plan = spark.createDataFrame(plan_rows, f"{plan_schema}, __chunks int, __frac double")
-
-    keyed = df.withColumn("__k", _sort_key(order_by))
-    marked = _join_plan(keyed, plan, partition_by)
-
-    sample = marked.where(F.col("__chunks").isNotNull() & (F.rand(17) < F.col("__frac")))
-    bounds = (sample.groupBy(*partition_by)
-              .agg(F.sort_array(F.collect_list("__k")).alias("__s"), F.first("__chunks").alias("__c"))
-              .select(*partition_by, F.expr(
-                  "transform(sequence(1, __c - 1), i -> __s[cast(floor(i * size(__s) / __c) as int)])"
-              ).alias("__bounds")))
-    chunked = _join_plan(marked.drop("__frac"), bounds, partition_by)
-    chunked = chunked.withColumn(
-        "__chunk",
-        F.when(F.col("__bounds").isNull(), F.lit(0))
-        .otherwise(F.size(F.filter("__bounds", lambda b: b < F.col("__k")))))
-
-    w = Window.partitionBy(*partition_by, "__chunk").orderBy(*order_cols)
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = {"__ln": F.row_number().over(w),
-             "__lsize": F.count(F.lit(1)).over(Window.partitionBy(*partition_by, "__chunk"))}
-    for i, (out, c) in enumerate(running.items()):
-        local[f"__rs{i}"] = F.sum(c).over(frame)
-    for j, (out, c) in enumerate(previous.items()):
-        local[f"__pv{j}"] = F.lag(c).over(w)
-    for m, (out, c) in enumerate(highest.items()):
-        local[f"__hi{m}"] = F.max(c).over(frame)
-    scanned = chunked.withColumns(local)
-
-    # Totals of each chunk of a hot key, then what precedes each chunk.
-    aggs = [F.count(F.lit(1)).alias("__cnt")]
-    aggs += [F.sum(c).alias(f"__cs{i}") for i, c in enumerate(running.values())]
-    aggs += [F.max_by(c, "__k").alias(f"__cl{j}") for j, c in enumerate(previous.values())]
-    aggs += [F.max(c).alias(f"__ch{m}") for m, c in enumerate(highest.values())]
-    summary = chunked.where(F.col("__chunks").isNotNull()).groupBy(*partition_by, "__chunk").agg(*aggs)
-    sw = Window.partitionBy(*partition_by).orderBy("__chunk")
-    before = sw.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select(
-        *partition_by, "__chunk",
-        F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__cnt_before"),
-        *[F.sum(f"__cs{i}").over(before).alias(f"__sb{i}") for i in range(len(running))],
-        *[F.lag(f"__cl{j}").over(sw).alias(f"__pl{j}") for j in range(len(previous))],
-        *[F.max(f"__ch{m}").over(before).alias(f"__hb{m}") for m in range(len(highest))],
-        F.sum("__cnt").over(Window.partitionBy(*partition_by)).alias("__total"))
-    joined = _join_plan(scanned, offsets, partition_by + ["__chunk"])
-
-    outs = {}
+    running, previous, following, highest = running or {}, previous or {}, following or {}, highest or {}
+    cut = _cut_ranges(df.withColumn("__k", _sort_key(order_by)), partition_by,
+                      ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    # Within a range, and over the earlier, later or all ranges of a key that is cut.
+    rows = Window.partitionBy(*partition_by, "__range").orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+    upto = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = Window.partitionBy(*partition_by).orderBy("__range")
+    before = parts.rowsBetween(Window.unboundedPreceding, -1)
+    scans: dict[str, Column] = {}
+    totals: dict[str, Column] = {}
+    carried: dict[str, Column] = {}
+    outs: dict[str, Column] = {}
+
+    def add(out: str, scan: Column, total: Column, carry, joined) -> None:
+        at = len(outs)
+        scans[f"__s{at}"], totals[f"__t{at}"], carried[f"__c{at}"] = scan, total, carry(F.col(f"__t{at}"))
+        outs[out] = joined(F.col(f"__s{at}"), F.col(f"__c{at}"))
+
+    def added(here: Column, earlier: Column) -> Column:
+        return F.coalesce(here + earlier, here, earlier)
+
     if number:
-        outs[number] = (F.col("__ln") + F.coalesce(F.col("__cnt_before"), F.lit(0))).cast("bigint")
-    for i, (out, c) in enumerate(running.items()):
-        dtype = df.select(F.sum(c)).schema[0].dataType.simpleString()
-        a, b = F.col(f"__rs{i}"), F.col(f"__sb{i}")
-        outs[out] = (F.when(a.isNull() & b.isNull(), F.lit(None))
-                     .otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))).cast(dtype)
-    for j, (out, c) in enumerate(previous.items()):
-        outs[out] = F.when(F.col("__ln") == 1, F.col(f"__pl{j}")).otherwise(F.col(f"__pv{j}"))
-    for m, out in enumerate(highest):
-        outs[out] = F.greatest(f"__hi{m}", f"__hb{m}")
+        add(number, F.row_number().over(rows).cast("bigint"), F.count(F.lit(1)), lambda t: F.sum(t).over(before), added)
+    for out, c in running.items():
+        kind = df.select(F.sum(c)).schema[0].dataType
+        add(out, F.sum(c).over(upto), F.sum(c), lambda t: F.sum(t).over(before),
+            lambda here, earlier, kind=kind: added(here, earlier).cast(kind))
+    for out, c in highest.items():
+        add(out, F.max(c).over(upto), F.max(c), lambda t: F.max(t).over(before), F.greatest)
+    if previous:
+        scans["__has_before"] = F.lag(F.lit(True), 1, False).over(rows)
+    for out, c in previous.items():
+        add(out, F.lag(c).over(rows), F.max_by(c, "__k"), lambda t: F.lag(t).over(parts),
+            lambda here, earlier: F.when(F.col("__has_before"), here).otherwise(earlier))
+    if following:
+        scans["__has_after"] = F.lead(F.lit(True), 1, False).over(rows)
+    for out, c in following.items():
+        add(out, F.lead(c).over(rows), F.min_by(c, "__k"), lambda t: F.lead(t).over(parts),
+            lambda here, later: F.when(F.col("__has_after"), here).otherwise(later))
     if size:
-        outs[size] = F.coalesce(F.col("__total"), F.col("__lsize")).cast("bigint")
-    return joined.select(*base_cols, *[v.alias(k) for k, v in outs.items()])
-
+        add(size, F.count(F.lit(1)).over(Window.partitionBy(*partition_by, "__range")), F.count(F.lit(1)),
+            lambda t: F.sum(t).over(Window.partitionBy(*partition_by)), lambda here, whole: F.coalesce(whole, here))
 
-def _hot_keys(df: DataFrame, partition_by: list[str], hot_rows: int) -> list:
-    """Keys estimated to hold more than half of ``hot_rows`` rows, with the estimate as ``__rows``.
+    # At most two rows per bound: a key is cut into one range more than it has bounds.
+    sums = cut.where("__cut").groupBy(*partition_by, "__range").agg(*[v.alias(k) for k, v in totals.items()])
+    carry = sums.select(*partition_by, "__range", *[v.alias(k) for k, v in carried.items()])
+    joined = _join_bounded(cut.withColumns(scans), carry, [*partition_by, "__range"])
+    return joined.select(*df.columns, *[v.alias(k) for k, v in outs.items()])
 
-    A Bernoulli sample is grouped instead of the whole input, so the probe shuffles almost
-    nothing. Missing a key or flagging one too many only changes how work is split: the
-    chunked scan is exact for any choice of keys.
-    """
-    fraction = min(1.0, PROBE_SAMPLES / hot_rows)
-    sampled = df.sample(withReplacement=False, fraction=fraction, seed=29) if fraction < 1.0 else df
-    counts = sampled.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("__n"))
-    found = counts.where(F.col("__n") > hot_rows * fraction / 2).collect()
-    return [{**r.asDict(), "__rows": int(r["__n"] / fraction)} for r in found]
 
+def _cut_ranges(df: DataFrame, partition_by: list[str], ranges: int) -> DataFrame:
+    """Add ``__range``, which numbers the ranges of a key in the order of ``__k``, and ``__cut``.
 
-def _join_plan(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join a table whose size is bounded by the hot-key plan; keys match NULL-safely."""
+    Bounds are rows of a sample sorted by key and ``__k``, evenly spaced. A key without a bound
+    among its rows lies in one range and is not ``__cut``. The sample is chosen by a hash of the
+    row, so that every computation of the plan, also after a lost task, cuts at the same rows.
+    """
+    share = min(1.0, ranges * SAMPLES_PER_RANGE / max(df.count(), 1))
+    mixed = F.pmod(F.xxhash64(*partition_by, "__k"), F.lit(1 << 40))
+    sample = df.where(mixed < int(share * (1 << 40))).select(*partition_by, "__k")
+    # the sample's size depends on the number of ranges only
+    place = F.row_number().over(Window.orderBy(*partition_by, "__k"))
+    bounds = (sample.withColumn("__at", place).where(F.col("__at") % SAMPLES_PER_RANGE == 0)
+              .groupBy(*partition_by).agg(F.sort_array(F.collect_set("__k")).alias("__bounds")))
+    return (_join_bounded(df, bounds, partition_by)
+            .withColumn("__cut", F.col("__bounds").isNotNull())
+            .withColumn("__range", F.when(F.col("__cut"), F.size(F.filter("__bounds", lambda b: b < F.col("__k")))).otherwise(0))
+            .drop("__bounds"))
+
+
+def _join_bounded(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join a table whose size is bounded by the number of ranges; keys match NULL-safely."""
     renamed = small
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"__r_{k}")
@@ -221,10 +178,19 @@ def global_dense_rank(df: DataFrame, value: str, rank: str, descending: bool = T
     return df.join(ranks, on=df[value].eqNullSafe(ranks["__v"]), how="left").drop("__v")
 
 
-def partition_dense_rank(df: DataFrame, partition_by: list[str], order_by: list[Column], rank: str) -> DataFrame:
-    """Dense rank within each partition key (catalog-sized partitions)."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn(rank, F.dense_rank().over(w).cast("bigint"))
+def partition_dense_rank(df: DataFrame, partition_by: list[str], order_by: list[Column], rank: str,
+                         ranges: int | None = None) -> DataFrame:
+    """Dense rank within each partition key, by ``order_by`` ascending with NULL first.
+
+    Distinct values are numbered, in ranges of about equal size however large a key is, and joined
+    back. The input is first checkpointed to the shared checkpoint folder, so that its upstream
+    work runs once.
+    """
+    checkpoint_dir(df.sparkSession)
+    valued = df.withColumn("__v", F.struct(*[c.alias(f"v{i}") for i, c in enumerate(order_by)])).checkpoint()
+    values = valued.select(*partition_by, "__v").distinct()
+    ranks = ordered_sequence(values, partition_by, ["__v"], number=rank, ranges=ranges)
+    return _null_safe_attach(valued, ranks, [*partition_by, "__v"]).drop("__v")
 
 
 def top_k_dense_rank(df: DataFrame, partition_by: list[str], value: str, k: int, rank: str,

@@ -7,7 +7,7 @@ eight. Plans are written to keep shuffles few and balanced:
   product), so joins see one row per key;
 * orders are enriched with their customer before items are joined to them, so the wide item
   rows are shuffled once, on ``order_id``, and the per-order window reuses that partitioning;
-* windows over a customer or an order go through ``ordered_sequence`` (hot keys are chunked),
+* windows over a customer or an order go through ``ordered_sequence`` (large keys are cut into ranges),
   global ranks through ``global_dense_rank`` (no single-partition window);
 * customer-rooted lines are built from inner joins plus anti-joined "without children" rows,
   so a hot key sits on a side adaptive execution can split.
@@ -76,8 +76,7 @@ def silver_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) ->
     """One row per order with customer and store names, order date and the customer's order
     sequence number, running spend and previous order time."""
     o = orders.select("order_id", "customer_id", "store_id", "ordered_at", "subtotal", "tax_paid", "order_total")
-    # Number first, on the orders alone: the hot-key probe scans one table, and the customer
-    # lookup below reuses the window's partitioning on customer_id.
+    # Number first, on the orders alone, which are read several times for it.
     o = ordered_sequence(o, ["customer_id"], ["ordered_at", "order_id"],
                          number="customer_order_number",
                          running={"customer_running_purchase_amount": "order_total"},
@@ -125,7 +124,7 @@ def silver_products(products: DataFrame, items: DataFrame, supplies: DataFrame)
                      F.coalesce((F.col("price") * F.col("total_items_sold")).cast(MONEY_SUM),
                                 F.lit(0).cast(MONEY_SUM)))
     p = partition_avg(p, ["product_type"], "price", "avg_price_in_product_type")
-    p = partition_dense_rank(p, ["product_type"], [F.col("total_item_revenue").desc_nulls_first()],
+    p = partition_dense_rank(p, ["product_type"], [-F.col("total_item_revenue")],
                              "revenue_rank_in_product_type")
     return p.select("product_sku", "product_name", "product_type", "price", "product_description",
                     F.col("total_items_sold").cast("bigint"), "total_item_revenue",
@@ -141,7 +140,7 @@ def silver_supplies(supplies: DataFrame, products: DataFrame) -> DataFrame:
     s = partition_sum(s, ["product_sku"], "cost", "total_supply_cost_for_product")
     s = partition_count(s, ["product_sku"], "supply_count_for_product")
     s = partition_dense_rank(s, ["product_sku"],
-                             [F.col("cost").desc_nulls_first(), F.col("supply_id").asc_nulls_last()],
+                             [-F.col("cost"), F.col("supply_id").isNull(), F.col("supply_id")],
                              "supply_cost_rank_for_product")
     return s.select("supply_id", "supply_name", "cost", "is_perishable", "product_sku", "product_name",
                     "product_type", F.col("total_supply_cost_for_product").cast(MONEY_SUM),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.windows import ordered_sequence
-from ..session import prepare
+from ..session import checkpoint_dir, prepare
 from ..sources.store import TableStore
 from ..specs import CUSTOMERS, EntitySpec, topic_of
 from .changelog import append_history, read_history
@@ -40,11 +40,11 @@ def row_versions(events: DataFrame, keys: list[str], columns: list[str]) -> Data
     for c in columns:
         same = same & F.col(c).eqNullSafe(F.col(f"_was_{c}"))
     changes = (rows.where(F.when(F.col("_live"), ~(was_live & same)).otherwise(was_live))
-               .select(*keys, *columns, "valid_from", "_live", "_seq", (-F.col("_seq")).alias("_back")))
-    # read backwards, the row before is the change that ends this version
-    ended = ordered_sequence(changes, keys, ["_back"], previous={"valid_to": "valid_from"}).where("_live")
-    return ordered_sequence(ended, keys, ["_seq"], number="version").select(
-        *keys, "version", *columns, "valid_from", "valid_to")
+               .select(*keys, *columns, "valid_from", "_live", "_seq", F.col("_live").cast("int").alias("_opens")))
+    checkpoint_dir(events.sparkSession)
+    # the next change ends a version
+    ended = ordered_sequence(changes.checkpoint(), keys, ["_seq"], running={"version": "_opens"}, following={"valid_to": "valid_from"})
+    return ended.where("_live").select(*keys, "version", *columns, "valid_from", "valid_to")
 
 
 def keep_versions(spark: SparkSession, folder: str, root: str, spec: EntitySpec, columns: list[str],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import composite_hash_key, day_name, hash_key, iso_weekday, month_name
 from salesmart.operators.merge import incremental_filter, merge_upsert
-from salesmart.operators.windows import global_dense_rank, ordered_sequence, top_k_dense_rank
+from salesmart.operators.windows import _cut_ranges, global_dense_rank, ordered_sequence, partition_dense_rank, top_k_dense_rank
 from salesmart.sources.store import TableStore
 
 
@@ -75,17 +75,37 @@ def _skewed(spark, n=600, seed=7):
     return spark.createDataFrame(data, "key string, id string, ts timestamp_ntz, amount int")
 
 
-def test_ordered_sequence_hot_key_chunks_match_single_window(spark):
+@pytest.mark.parametrize("ranges", [1, 8, 40])
+def test_ordered_sequence_matches_plain_windows(spark, ranges):
     df = _skewed(spark)
-    kwargs = dict(number="n", running={"run": "amount"}, previous={"prev": "ts"}, size="size")
-    split = ordered_sequence(df, ["key"], ["ts", "id"], hot_rows=40, **kwargs)
-    plain = ordered_sequence(df, ["key"], ["ts", "id"], hot_rows=10**9, **kwargs)
-    assert rows(split, "id", "n", "run", "prev", "size") == rows(plain, "id", "n", "run", "prev", "size")
+    split = ordered_sequence(df, ["key"], ["ts", "id"], number="n", running={"run": "amount"}, previous={"prev": "ts", "one": "amount"},
+                             following={"next": "amount"}, highest={"top": "amount"}, size="size", ranges=ranges)
     sizes = {r.key: r["count"] for r in df.groupBy("key").count().collect()}
     assert all(r.size == sizes[r.key] for r in split.collect())
     w = Window.partitionBy("key").orderBy(F.col("ts").asc_nulls_last(), "id")
-    brute = df.select("id", F.row_number().over(w).alias("n"))
-    assert rows(split, "id", "n") == rows(brute, "id", "n")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = df.select("id", F.row_number().over(w).alias("n"), F.sum("amount").over(upto).alias("run"), F.lag("ts").over(w).alias("prev"),
+                      F.lag("amount").over(w).alias("one"), F.lead("amount").over(w).alias("next"), F.max("amount").over(upto).alias("top"))
+    names = ["id", "n", "run", "prev", "one", "next", "top"]
+    assert {r.id: tuple(r[c] for c in names) for r in split.collect()} == {r.id: tuple(r) for r in plain.collect()}
+    assert split.count() == df.count() and split.columns == [*df.columns, "n", "run", "top", "prev", "one", "next", "size"]
+
+
+def test_large_keys_are_cut_into_even_ranges(spark):
+    df = spark.range(20_000).selectExpr("if(id % 3 = 0, 'hot', string(id % 500)) key", "id % 7000 v", "id")
+    cut = _cut_ranges(df.withColumn("__k", F.struct("v", "id")), ["key"], 16)
+    sizes = {(r.key, r["__range"]): r["count"] for r in cut.groupBy("key", "__range").count().collect()}
+    assert max(sizes.values()) < 3 * 20_000 / 16 and sum(sizes.values()) == 20_000
+    assert 4 <= sum(key == "hot" for key, _ in sizes) <= 8
+
+
+def test_rank_within_a_group_matches_plain_window(spark):
+    rnd = random.Random(11)
+    data = [(rnd.choice(["hot", "hot", "cold", None]), f"i{i}", rnd.choice([None, 0, 0, rnd.randint(-90, 90)])) for i in range(900)]
+    df = spark.createDataFrame(data, "kind string, id string, v int")
+    got = partition_dense_rank(df, ["kind"], [-F.col("v")], "r", ranges=12)
+    expected = df.withColumn("r", F.dense_rank().over(Window.partitionBy("kind").orderBy(F.col("v").desc_nulls_first())))
+    assert {r.id: r.r for r in got.collect()} == {r.id: r.r for r in expected.collect()} and got.count() == 900
 
 
 def test_global_dense_rank_matches_plain_window(spark):
@@ -129,14 +149,3 @@ def test_catalog_merge_needs_a_table_format_with_merge(spark):
         assert [tuple(r) for r in spark.table("plain_parquet_target").collect()] == [("a", 1)]
     finally:
         spark.sql("DROP TABLE IF EXISTS plain_parquet_target")
-
-
-def test_hot_key_threshold_from_session_setting(spark):
-    df = _skewed(spark)
-    spark.conf.set("salesmart.window.hotRows", "40")
-    try:
-        split = ordered_sequence(df, ["key"], ["ts", "id"], number="n")
-    finally:
-        spark.conf.unset("salesmart.window.hotRows")
-    plain = ordered_sequence(df, ["key"], ["ts", "id"], number="n", hot_rows=10**9)
-    assert rows(split, "id", "n") == rows(plain, "id", "n")
