@@ -34,26 +34,51 @@ def hex_boundaries(ranges: int) -> list[str]:
     return [f"{i * 16 ** digits // ranges:0{digits}x}" for i in range(1, ranges)]
 
 
-def range_predicates(column: str, boundaries: list[str]) -> list[str]:
-    """Half-open text ranges covering every value once; NULL goes to the first range."""
+def key_boundaries(spark: SparkSession, url: str, table: str, column: str, ranges: int,
+                   properties: dict | None = None) -> list:
+    """Values of ``column`` that cut ``table`` into ``ranges`` ranges of about equal size.
+
+    The database walks its keys in order and returns every n-th, so keys of any form and collation
+    spread evenly, and only the bounds reach Spark.
+    """
+    props, key = dict(properties or {}), f'"{column}"'
+    present = f"FROM {table} WHERE {key} IS NOT NULL"
+    rows = spark.read.jdbc(url, f'(SELECT COUNT(*) AS "n" {present}) counted', properties=props).first()["n"]
+    step = -(-int(rows) // ranges)
+    if ranges < 2 or step == 0:
+        return []
+    walked = f'SELECT {key} AS "key", ROW_NUMBER() OVER () AS "at" FROM (SELECT {key} {present} ORDER BY {key}) ordered'
+    cuts = spark.read.jdbc(url, f'(SELECT "key", "at" FROM ({walked}) walked WHERE MOD("at", {step}) = 0) cuts', properties=props)
+    found = [r["key"] for r in sorted(cuts.collect(), key=lambda r: r["at"])]
+    return list(dict.fromkeys(found))[:ranges - 1]
+
+
+def range_predicates(column: str, boundaries: list) -> list[str]:
+    """Half-open ranges of text or numbers covering every value once; NULL goes to the first range."""
     q = f'"{column}"'
     if not boundaries:
         return ["1=1"]
-    lit = [b.replace("'", "''") for b in boundaries]
-    preds = [f"{q} < '{lit[0]}' OR {q} IS NULL"]
-    preds += [f"{q} >= '{a}' AND {q} < '{b}'" for a, b in zip(lit, lit[1:])]
-    preds.append(f"{q} >= '{lit[-1]}'")
+    lit = ["'" + b.replace("'", "''") + "'" if isinstance(b, str) else str(b) for b in boundaries]
+    preds = [f"{q} < {lit[0]} OR {q} IS NULL"]
+    preds += [f"{q} >= {a} AND {q} < {b}" for a, b in zip(lit, lit[1:])]
+    preds.append(f"{q} >= {lit[-1]}")
     return preds
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, column: str, ranges: int,
-              boundaries: list[str] | None = None, lower=None, upper=None, properties: dict | None = None) -> DataFrame:
-    """Read ``table`` split into ``ranges`` parallel reads over ``column``."""
+              boundaries: list | None = None, lower=None, upper=None, properties: dict | None = None) -> DataFrame:
+    """Read ``table`` split into ``ranges`` parallel reads over ``column``.
+
+    The ranges end at ``boundaries``, lie evenly between the numbers ``lower`` and ``upper``, or by
+    default hold about equally many rows each (``key_boundaries``).
+    """
     props = dict(properties or {})
     if lower is not None and upper is not None:
         return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
                                numPartitions=ranges, properties=props)
-    preds = range_predicates(column, boundaries if boundaries is not None else hex_boundaries(ranges))
+    if boundaries is None:
+        boundaries = key_boundaries(spark, url, table, column, ranges, props)
+    preds = range_predicates(column, boundaries)
     return spark.read.jdbc(url, table, predicates=preds, properties=props)
 
 
@@ -215,11 +240,14 @@ class JdbcReplica:
         return F.date_format(c.cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss.SSSSSS") if dtype in TIMES else c
 
     def read(self) -> DataFrame:
-        """The table as Spark rows with the entity's types (timestamps back from UTC)."""
+        """The table as Spark rows with the entity's types (timestamps back from UTC), read in parallel key ranges."""
         table = self.spark.read.jdbc(self.url, self.qualified, properties=self.properties)
         fields = ", ".join(f'CAST("{f.name}" AS VARCHAR(40)) AS "{f.name}"' if f.dataType.typeName() in TIMES else f'"{f.name}"'
                            for f in table.schema)
-        df = self.spark.read.jdbc(self.url, f"(SELECT {fields} FROM {self.qualified}) replica", properties=self.properties)
+        ranges = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        key = self.spec.keys[0]
+        df = read_jdbc(self.spark, self.url, f"(SELECT {fields} FROM {self.qualified}) replica", key, ranges,
+                       key_boundaries(self.spark, self.url, self.qualified, key, ranges, self.properties), properties=self.properties)
         cols = []
         for c in df.columns:
             try:

@@ -130,6 +130,22 @@ def test_seed_csv_round_trip_keeps_every_character(spark):
     assert stored.count() == 2
 
 
+@pytest.mark.parametrize("kind", ["VARCHAR(40)", "BIGINT"])
+def test_jdbc_ranges_follow_the_keys(spark, kind):
+    url = f"jdbc:derby:memory:keys{kind[:3].lower()};create=true"
+    conn = connection(spark, url)
+    conn.createStatement().execute(f'CREATE TABLE "t" ("id" {kind}, "v" INTEGER)')
+    conn.close()
+    key = """concat("o'", id * id)""" if kind.startswith("V") else "id * id"
+    empty = "id % 100 = 0" if kind == "BIGINT" else "false"  # Spark writes no NULL text to this database's VARCHAR
+    df = spark.range(1000).selectExpr(f"if({empty}, null, {key}) id", "int(id) v")
+    df.coalesce(1).write.mode("append").jdbc(url, '"t"')
+    back = read_jdbc(spark, url, '"t"', "id", ranges=5)
+    assert sorted(r.v for r in back.collect()) == list(range(1000))
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and min(sizes) > 180 and max(sizes) < 220
+
+
 @pytest.mark.parametrize("ranges", [1, 3, 16])
 def test_jdbc_range_read_returns_each_row_once(spark, ranges):
     url = f"jdbc:derby:memory:rangetest{ranges};create=true"
