@@ -19,33 +19,48 @@ from salesmart.llm.common import number_rows, read
 
 SHARDS = 24
 CELL_ROWS = 4000
-# numpy draws from populations below this size; a larger table is dealt in strata of partitions
+# numpy draws from populations below this size
 DRAW_LIMIT = 900_000_000
 ROW_BITS = 33
 
 
+def draw_marked(rng: np.random.Generator, marked: int, others: int, taken: int) -> int:
+    """How many of ``taken`` random rows are marked, for a population of any size.
+
+    Think of all rows in a random order. The place of one marked row splits them: a beta value says
+    how far along it stands, a binomial one how many others come before it. Either everything up to
+    it is taken, or nothing from it on; only the other side stays open, until numpy can draw the rest.
+    """
+    sure = 0
+    while marked and taken and marked + others >= DRAW_LIMIT:
+        nth = min(max(round(marked * taken / (marked + others)), 1), marked)
+        before = int(rng.binomial(others, rng.beta(nth, marked + 1 - nth)))
+        if nth + before <= taken:
+            sure, marked, others, taken = sure + nth, marked - nth, others - before, taken - nth - before
+        else:
+            marked, others = nth - 1, before
+    return sure + (int(rng.hypergeometric(marked, others, taken)) if marked and taken else 0)
+
+
 def communication_matrix(partition_rows: dict[int, int], shards: int, seed: int) -> dict[int, np.ndarray]:
     """Rows that each partition sends to each shard; a shard's total differs by one row at most."""
     rng = np.random.default_rng(seed)
-    strata: list[list[int]] = [[]]
-    filled = 0
+    total = sum(partition_rows.values())
+    room = np.full(shards, total // shards, dtype=np.int64)
+    room[:total % shards] += 1
+    matrix = {}
     for part in sorted(partition_rows):
-        if filled + partition_rows[part] > DRAW_LIMIT and strata[-1]:
-            strata.append([])
-            filled = 0
-        strata[-1].append(part)
-        filled += partition_rows[part]
-    matrix, given = {}, 0
-    for stratum in strata:
-        total = sum(partition_rows[p] for p in stratum)
-        # the odd rows go to the shards after those that the last stratum's odd rows went to
-        room = np.full(shards, total // shards, dtype=np.int64)
-        room[(given + np.arange(total % shards)) % shards] += 1
-        given += total % shards
-        for part in stratum:
+        if total < DRAW_LIMIT:
             sent = rng.multivariate_hypergeometric(room, partition_rows[part], method="marginals")
-            room -= sent
-            matrix[part] = sent.astype(np.int32)
+        else:
+            sent, left, open_rows = np.zeros(shards, dtype=np.int64), partition_rows[part], total
+            for shard, free in enumerate(room.tolist()):
+                open_rows -= free
+                sent[shard] = draw_marked(rng, free, open_rows, left)
+                left -= int(sent[shard])
+        room -= sent
+        total -= partition_rows[part]
+        matrix[part] = sent.astype(np.int32)
     return matrix
 
 

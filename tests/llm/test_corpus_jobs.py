@@ -28,6 +28,20 @@ def test_shards_are_even_and_gapless(spark, tmp_path):
         assert sorted(slots) == list(range(len(slots))) and len(slots) in (143, 144)
 
 
+def test_rows_are_dealt_alike_in_populations_of_any_size(monkeypatch):
+    monkeypatch.setattr(shards, "DRAW_LIMIT", 20)
+    rng = np.random.default_rng(3)
+    for marked, others, taken in [(40, 60, 30), (3, 200, 150), (90, 10, 95), (50, 50, 1)]:
+        drawn = np.bincount([shards.draw_marked(rng, marked, others, taken) for _ in range(20_000)], minlength=101)
+        ways = [math.comb(marked, k) * math.comb(others, taken - k) / math.comb(marked + others, taken) if k <= taken else 0 for k in range(101)]
+        assert np.abs(drawn / 20_000 - ways).max() < 0.015
+    assert [shards.draw_marked(rng, *x) for x in [(30, 9, 39), (30, 9, 0), (0, 50, 9), (50, 0, 9)]] == [30, 0, 0, 9]
+    parts = {i: 100 + i for i in range(9)}
+    matrix = shards.communication_matrix(parts, 7, 0)
+    assert {p: int(x.sum()) for p, x in matrix.items()} == parts
+    assert sorted(set(sum(matrix.values()).tolist())) == [133, 134]
+
+
 def test_packing_round_trip(docs):
     folder = os.environ["TOKENIZER_DIR"]
     got = packing.pack(docs, folder, keep_ids=True).toPandas()
