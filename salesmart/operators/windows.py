@@ -114,10 +114,10 @@ def _cut_ranges(df: DataFrame, partition_by: list[str], ranges: int) -> DataFram
     share = min(1.0, ranges * SAMPLES_PER_RANGE / max(df.count(), 1))
     mixed = F.pmod(F.xxhash64(*partition_by, "__k"), F.lit(1 << 40))
     sample = df.where(mixed < int(share * (1 << 40))).select(*partition_by, "__k")
-    # the sample's size depends on the number of ranges only
-    place = F.row_number().over(Window.orderBy(*partition_by, "__k"))
-    bounds = (sample.withColumn("__at", place).where(F.col("__at") % SAMPLES_PER_RANGE == 0)
-              .groupBy(*partition_by).agg(F.sort_array(F.collect_set("__k")).alias("__bounds")))
+    # one short sorted list, whose length depends on the number of ranges only
+    chosen = sample.agg(F.sort_array(F.collect_list(F.struct(*partition_by, "__k"))).alias("__rows"))
+    every = F.filter("__rows", lambda _, at: at % SAMPLES_PER_RANGE == SAMPLES_PER_RANGE - 1)
+    bounds = chosen.select(F.inline(every)).groupBy(*partition_by).agg(F.sort_array(F.collect_set("__k")).alias("__bounds"))
     return (_join_bounded(df, bounds, partition_by)
             .withColumn("__cut", F.col("__bounds").isNotNull())
             .withColumn("__range", F.when(F.col("__cut"), F.size(F.filter("__bounds", lambda b: b < F.col("__k")))).otherwise(0))
