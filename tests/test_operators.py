@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import composite_hash_key, day_name, hash_key, iso_weekday, month_name
+from salesmart.operators.joins import left_lookup
 from salesmart.operators.merge import incremental_filter, merge_upsert
 from salesmart.operators.windows import _cut_ranges, global_dense_rank, ordered_sequence, partition_dense_rank, top_k_dense_rank
 from salesmart.sources.store import TableStore
@@ -91,6 +92,24 @@ def test_ordered_sequence_matches_plain_windows(spark, ranges):
     assert split.count() == df.count() and split.columns == [*df.columns, "n", "run", "top", "prev", "one", "next", "size"]
 
 
+def test_lookup_meets_numbered_rows_without_moving_them_again(spark):
+    df = _skewed(spark)
+    names = spark.createDataFrame([("hot", "a"), ("k1", "b"), ("k1", "c"), (None, "d")], "key string, name string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = ordered_sequence(df, ["key"], ["ts", "id"], number="n", lookup=(names, ["name"]), ranges=8)
+        got_rows = {(r.id, r.n, r.name) for r in got.collect()}
+        plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    w = Window.partitionBy("key").orderBy(F.col("ts").asc_nulls_last(), "id")
+    plain = left_lookup(df.withColumn("n", F.row_number().over(w)), names, "key", ["name"])
+    assert got_rows == {(r.id, r.n, r.name) for r in plain.collect()} and got.count() == plain.count()
+    # the rows once, the names once, and twice the few totals of cut keys
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 4
+
+
 def test_large_keys_are_cut_into_even_ranges(spark):
     df = spark.range(20_000).selectExpr("if(id % 3 = 0, 'hot', string(id % 500)) key", "id % 7000 v", "id")
     cut = _cut_ranges(df.withColumn("__k", F.struct("v", "id")), ["key"], 16)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import date_key, micros_to_ntz, ntz_to_micros, strict_cast, value_segment
+from salesmart.functions.columns import date_key, micros_to_ntz, ntz_to_micros, packed, strict_cast, unpacked, value_segment
 from salesmart.operators.aggregates import (distinct_rows, group_avg, group_count, group_count_distinct,
                                             group_first_last, group_sum, high_watermark, union_distinct)
 from salesmart.operators.checks import check_not_null, check_primary_key, check_relationship, check_unique
@@ -110,3 +110,12 @@ def test_segments_date_keys_and_micros(spark):
     assert (r.s, r.z, r.n, r.k) == ("high_value", "no_orders", "no_orders", 20160901)
     assert r.us == 1472715000000000
     assert spark.range(1).select(micros_to_ntz(F.lit(r.us)).alias("t")).first().t == dt.datetime(2016, 9, 1, 7, 30)
+
+
+def test_packed_identifiers_are_short_distinct_and_restored(spark):
+    uuid = "00000000-0000-4000-8000-00000000002a"
+    ids = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "", "p1", "x" * 15, "x" * 16, "x" * 17, "x" * 16 + "\0", "é" * 8, None]
+    short = spark.createDataFrame([(i,) for i in ids], "id string").select(F.col("id").alias("was"), packed("id"))
+    assert {r.was: r.id and len(r.id) for r in short.collect()}[uuid] == 16
+    assert short.select("id").distinct().count() == len(ids)
+    assert all(r.was == r.id for r in short.select("was", unpacked("id")).collect())
