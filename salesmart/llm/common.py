@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +28,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that every executor sees, so a lost executor costs no
     more than its own tasks and no expensive step runs twice.
     """
-    path = new_run_folder(df.sparkSession, name)
+    return stored_at(df, new_run_folder(df.sparkSession, name))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for a table that only the steps inside the block read; it goes with the block."""
+    path = new_run_folder(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def number_rows(df: DataFrame, group: list[str], bucket: str, order: list[Column], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, however large the group is.
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import read, stored, text_batches
+from salesmart.llm.common import passing_folder, read, stored_at, text_batches
+from salesmart.session import new_run_folder
 
 ENTRY_SHARE = 1e-6
 TURING_COUNTS = 5
@@ -34,6 +36,10 @@ ADDED = 0.1
 HELD = 2_000_000
 # pairs that go through one Arrow batch
 PAIR_BATCH_ROWS = 100_000
+# parts of all pairs that are joined one after another, so that only one part is on its way at a time; a power of two
+SLICES = 4
+# settings under which tables between two steps are written
+SPARING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.parquet.compression.codec": "zstd"}
 END = b""
 
 
@@ -69,23 +75,28 @@ def token_keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(flat) if flat else np.zeros(0, np.int64)), np.array(sizes, dtype=np.int64)
 
 
-def gathered(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Distinct values with their counts, summed up within a task as far as memory allows."""
+def gathered(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Distinct keys with their counts, summed up within a task as far as memory allows.
+
+    A part holds keys and the columns called ``names``, which are the same wherever the key is.
+    """
     held, size = [], 0
-    for part in parts:
-        held.append(np.unique(part, return_counts=True))
-        size += len(held[-1][0])
+    for key, *columns in parts:
+        _, first, n = np.unique(key, return_index=True, return_counts=True)
+        held.append([n, key[first], *(c[first] for c in columns)])
+        size += len(n)
         if size > HELD:
-            yield summed(held)
+            yield summed(held, names)
             held, size = [], 0
     if held:
-        yield summed(held)
+        yield summed(held, names)
 
 
-def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    values, at = np.unique(np.concatenate([v for v, _ in held]), return_inverse=True)
-    counts = np.bincount(at, np.concatenate([n for _, n in held]), len(values)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], names=["key", "n"])
+def summed(held: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
+    n, key, *columns = map(np.concatenate, zip(*held, strict=True))
+    _, first, at = np.unique(key, return_index=True, return_inverse=True)
+    counts = np.bincount(at, n, len(first)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([*(pa.array(c[first]) for c in columns), pa.array(counts)], names=[*names, "n"])
 
 
 def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
@@ -156,6 +167,19 @@ def held(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return found
 
 
+def settled(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored for later steps; what it shuffled leaves the disks as soon as it is written."""
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key) for key in SPARING}
+    try:
+        for key, value in SPARING.items():
+            conf.set(key, value)
+        return stored_at(df, path)
+    finally:
+        for key, value in before.items():
+            conf.set(key, value)
+
+
 def looked_up(rows: DataFrame, by: str, words: DataFrame) -> DataFrame:
     """``rows`` with the columns of ``words`` for the word in ``by``; hot words never meet in one task."""
     words = words.withColumnRenamed("place", by)
@@ -163,8 +187,8 @@ def looked_up(rows: DataFrame, by: str, words: DataFrame) -> DataFrame:
     return rows.where(frequent).join(F.broadcast(words.where(frequent)), by).unionByName(rows.where(rare).join(words.where(rare), by))
 
 
-def train(texts: DataFrame, share: float = ENTRY_SHARE) -> tuple[Katz, tuple[DataFrame, DataFrame]]:
-    """The model of a column of texts, and its tables of all words and of the pairs not in memory.
+def train(texts: DataFrame, share: float = ENTRY_SHARE) -> tuple[Katz, tuple[DataFrame, list[DataFrame]]]:
+    """The model of a column of texts, and its tables of all words and, by slices, of the pairs not in memory.
 
     ``share`` decides only how much is held in memory; with 0 that is everything.
     """
@@ -172,10 +196,10 @@ def train(texts: DataFrame, share: float = ENTRY_SHARE) -> tuple[Katz, tuple[Dat
     text_batches(spark)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return gathered(token_keys(b.column(0).to_pylist())[0] for b in batches)
+        return gathered(((keys, keys) for keys, _ in (token_keys(b.column(0).to_pylist()) for b in batches)), ["key"])
 
     counted = texts.mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    table = stored(counted, "word-counts")
+    table = settled(counted, new_run_folder(spark, "word-counts"))
     total, vocabulary = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     low = {r["n"]: r["count"] for r in table.where(F.col("n") <= TURING_COUNTS + 1).groupBy("n").count().collect()}
     factors = discounts(low)
@@ -190,53 +214,65 @@ def train(texts: DataFrame, share: float = ENTRY_SHARE) -> tuple[Katz, tuple[Dat
     model = Katz(total, vocabulary, unseen, keys, frequent["n"].to_numpy(dtype=np.float64), frequent["score"].to_numpy(dtype=np.float64),
                  np.zeros(len(keys)), np.zeros(0, np.int64), np.zeros(0))
 
+    def in_order(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        found, sizes = token_keys(batch.column(0).to_pylist())
+        places = model.places(found)
+        before = model.histories(places, sizes)
+        return pair_keys(before, places, len(keys)), before, places
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, sizes = token_keys(batch.column(0).to_pylist())
-            places = model.places(found)
-            yield pa.RecordBatch.from_arrays([pa.array(model.histories(places, sizes)), pa.array(places)], names=["history", "word"])
-
-    seen = stored(texts.mapInArrow(pairs, "history long, word long").groupBy("history", "word").agg(F.count("*").alias("n")), "pair-counts")
-    sizes = {r["n"]: r["count"] for r in seen.groupBy("n").count().collect()}
-    own = discounted(F.col("n"), discounts(sizes))
-
-    # every token is a history once: an end token is one for the next text
-    numbered = spark.createDataFrame(pd.DataFrame({"key": keys, "at": np.arange(len(keys))}), "key long, at long")
-    placed = table.join(F.broadcast(numbered), "key", "left").select(
-        F.coalesce("at", "key").alias("place"), "key", F.col("n").alias("times"), chance.alias("chance"))
-    after = (looked_up(seen, "word", placed.select("place", "chance")).groupBy("history")
-             .agg(F.sum(own).alias("used"), F.sum("chance").alias("known")).withColumnRenamed("history", "place"))
-    used = F.col("used") / F.col("times")
-    # a word whose followers all have entries without discount still leaves a little to others
-    trim = F.when(used > 1 - 1e-6, (1 - 1e-6) / used).otherwise(1.0)
-    backoff = F.log10((1 - used * trim) / F.greatest(1 - F.col("known"), F.lit(1e-12)))
-    every = stored(placed.join(after, "place").select("place", "key", F.col("times").alias("n"), "chance", backoff.alias("backoff"),
-                                                      (F.log10(trim / F.col("times")) - backoff).alias("weight")), "word-scores")
-    weights = every.where("place >= 0").select("place", "backoff").toPandas()
-    model.backoff[weights["place"]] = weights["backoff"]
-
-    # the least count whose pairs, with all more frequent ones, are few enough for memory
-    floor, room = max(sizes, default=0) + 1, 1 / share if share else float("inf")
-    for n in sorted(sizes, reverse=True):
-        room -= sizes[n]
-        if room < 0:
-            break
-        floor = n
-    text_batches(spark, PAIR_BATCH_ROWS)
-
-    @F.pandas_udf("long")
-    def pair(history: pd.Series, word: pd.Series) -> pd.Series:
-        return pd.Series(pair_keys(history.to_numpy(), word.to_numpy(), len(model.keys)))
-
-    scored = looked_up(looked_up(seen, "word", every.select("place", "chance")), "history", every.select("place", "weight"))
-    gains = stored(scored.select(pair("history", "word").alias("pair"), (F.log10(own) + F.col("weight") - F.log10("chance")).alias("gain"),
-                                 ((F.col("n") >= floor) & (F.col("history") >= 0) & (F.col("word") >= 0)).alias("held")), "pair-gains")
-    entries = gains.where("held").select("pair", "gain").toPandas().sort_values("pair")
-    model.pairs, model.pair_gain = entries["pair"].to_numpy(dtype=np.int64), entries["gain"].to_numpy(dtype=np.float64)
-    return model, (every, gains.where("not held").select("pair", "gain"))
-
-
-def score_texts(docs: DataFrame, model: Katz, tables: tuple[DataFrame, DataFrame]) -> DataFrame:
+        return gathered(map(in_order, batches), ["history", "word"])
+
+    with passing_folder(spark, "pair-counts") as folder:
+        seen = settled(texts.mapInArrow(pairs, "history long, word long, n long").groupBy("history", "word").agg(F.sum("n").alias("n")), folder)
+        sizes = {r["n"]: r["count"] for r in seen.groupBy("n").count().collect()}
+        own = discounted(F.col("n"), discounts(sizes))
+
+        # every token is a history once: an end token is one for the next text
+        numbered = spark.createDataFrame(pd.DataFrame({"key": keys, "at": np.arange(len(keys))}), "key long, at long")
+        placed = table.join(F.broadcast(numbered), "key", "left").select(
+            F.coalesce("at", "key").alias("place"), "key", F.col("n").alias("times"), chance.alias("chance"))
+        after = (looked_up(seen, "word", placed.select("place", "chance")).groupBy("history")
+                 .agg(F.sum(own).alias("used"), F.sum("chance").alias("known")).withColumnRenamed("history", "place"))
+        used = F.col("used") / F.col("times")
+        # a word whose followers all have entries without discount still leaves a little to others
+        trim = F.when(used > 1 - 1e-6, (1 - 1e-6) / used).otherwise(1.0)
+        backoff = F.log10((1 - used * trim) / F.greatest(1 - F.col("known"), F.lit(1e-12)))
+        weight = F.log10(trim / F.col("times")) - backoff
+        every = settled(placed.join(after, "place").select("place", "key", F.col("times").alias("n"), "chance", backoff.alias("backoff"),
+                                                           weight.alias("weight")), new_run_folder(spark, "word-scores"))
+        weights = every.where("place >= 0").select("place", "backoff").toPandas()
+        model.backoff[weights["place"]] = weights["backoff"]
+
+        # the least count whose pairs, with all more frequent ones, are few enough for memory
+        floor, room = max(sizes, default=0) + 1, 1 / share if share else float("inf")
+        for n in sorted(sizes, reverse=True):
+            room -= sizes[n]
+            if room < 0:
+                break
+            floor = n
+        text_batches(spark, PAIR_BATCH_ROWS)
+
+        places = len(keys)
+
+        @F.pandas_udf("long")
+        def pair(history: pd.Series, word: pd.Series) -> pd.Series:
+            return pd.Series(pair_keys(history.to_numpy(), word.to_numpy(), places))
+
+        def scored(rows: DataFrame) -> DataFrame:
+            rows = looked_up(looked_up(rows, "word", every.select("place", "chance")), "history", every.select("place", "weight"))
+            return rows.select(pair("history", "word").alias("pair"), (F.log10(own) + F.col("weight") - F.log10("chance")).alias("gain"))
+
+        in_memory = (F.col("n") >= floor) & (F.col("history") >= 0) & (F.col("word") >= 0)
+        entries = scored(seen.where(in_memory)).toPandas().sort_values("pair")
+        model.pairs, model.pair_gain = entries["pair"].to_numpy(dtype=np.int64), entries["gain"].to_numpy(dtype=np.float64)
+        others = seen.where(~in_memory)
+        part = F.col("history").bitwiseXOR(F.col("word")).bitwiseAND(F.lit(SLICES - 1))
+        gains = [settled(scored(others.where(part == i)), new_run_folder(spark, "pair-gains")) for i in range(SLICES)]
+        return model, (every, gains)
+
+
+def score_texts(docs: DataFrame, model: Katz, tables: tuple[DataFrame, list[DataFrame]]) -> DataFrame:
     """Token counts and scores for every row of ``docs``, beside its columns other than ``text``.
 
     ``n_tokens`` counts words and the end, ``n_known`` those seen in training; ``base_score`` is
@@ -244,13 +280,15 @@ def score_texts(docs: DataFrame, model: Katz, tables: tuple[DataFrame, DataFrame
     probability. A null or empty text is its end token alone. Repeated rows are scored alike;
     columns of these names are replaced.
     """
-    text_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    text_batches(spark)
     words, pairs = tables
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(model)
     added = ["n_tokens", "n_known", "base_score", "score"]
     kept = [c for c in docs.columns if c not in ("text", *added)]
 
-    @F.pandas_udf("tokens long, frequent long, base double, score double, rare array<long>, pairs array<long>")
+    @F.pandas_udf("tokens long, frequent long, base double, score double, rare array<long>, "
+                  + ", ".join(f"pairs{i} array<long>" for i in range(SLICES)))
     def in_memory(text: pd.Series) -> pd.DataFrame:
         m = sent.value
         keys, sizes = token_keys(list(text))
@@ -262,20 +300,29 @@ def score_texts(docs: DataFrame, model: Katz, tables: tuple[DataFrame, DataFrame
         rows = np.repeat(np.arange(len(sizes)), sizes)
         total = lambda x: np.bincount(rows, x, len(sizes))
         ends = np.cumsum(sizes)
-        others = lambda values, where: [values[b - n:b][where[b - n:b]] for b, n in zip(ends, sizes, strict=True)]
+
+        def others(values: np.ndarray, where: np.ndarray) -> list[np.ndarray]:
+            upto = np.concatenate([[0], np.cumsum(where)[ends - 1]]) if len(ends) else [0]
+            values = values[where]
+            return [values[a:b] for a, b in zip(upto, upto[1:], strict=False)]
+
+        slices = np.where(np.isnan(gain), (before ^ places) & (SLICES - 1), -1)
         return pd.DataFrame({
             "tokens": sizes, "frequent": total(places >= 0).astype(np.int64),
             "base": total(np.where(places >= 0, np.log10(held(m.counts, places) + ADDED), 0.0)), "score": total(scores),
-            "rare": others(keys, places < 0), "pairs": others(pair, np.isnan(gain))})
+            "rare": others(keys, places < 0), **{f"pairs{i}": others(pair, slices == i) for i in range(SLICES)}})
 
-    seen = stored(docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), F.monotonically_increasing_id().alias("at"),
-                              in_memory("text").alias("part")), "text-scores")
+    seen = settled(docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), F.monotonically_increasing_id().alias("at"),
+                              in_memory("text").alias("part")), new_run_folder(spark, "text-scores"))
     known = words.select("key", "n", (F.log10("chance") + F.col("backoff")).alias("chance"), F.log10(F.col("n") + ADDED).alias("base"))
     rare = (seen.select("at", F.explode("part.rare").alias("key")).join(known, "key", "left").groupBy("at")
             .agg(F.count("n").alias("known"),
                  F.sum(F.coalesce("base", F.lit(float(np.log10(ADDED))))).alias("base"),
                  F.sum(F.coalesce("chance", F.lit(float(np.log10(model.unseen))))).alias("chance")))
-    gained = seen.select("at", F.explode("part.pairs").alias("pair")).join(pairs, "pair").groupBy("at").agg(F.sum("gain").alias("gain"))
+    gained = reduce(DataFrame.unionByName, (
+        settled(seen.select("at", F.explode(f"part.pairs{i}").alias("pair")).join(some, "pair")
+                .groupBy("at").agg(F.sum("gain").alias("gain")), new_run_folder(spark, "text-gains")) for i, some in enumerate(pairs)))
+    gained = gained.groupBy("at").agg(F.sum("gain").alias("gain"))
     spread = float(np.log10(model.tokens + ADDED * (model.vocabulary + 1)))
     whole = seen.select("row", "at", "part.tokens", "part.frequent", F.col("part.base").alias("in_base"),
                         F.col("part.score").alias("in_score")).join(rare, "at", "left").join(gained, "at", "left")

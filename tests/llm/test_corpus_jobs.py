@@ -1,6 +1,7 @@
 """Corpus jobs on small made-up rows, against plain versions of what they compute."""
 
 import math
+from pathlib import Path
 import os
 import zlib
 from collections import Counter
@@ -10,6 +11,7 @@ import pytest
 import tokenizers
 
 from salesmart.llm import boosting, contamination, cotraining, katz, licenses, packing, shards, templates, urls
+from salesmart.session import work_root
 
 TEXTS = ["one two three", "", None, "one two three", "é ü\nline\nline " * 40, "word " * 3000]
 
@@ -159,6 +161,19 @@ def test_katz_scores_do_not_depend_on_memory(spark):
             assert math.isclose(row.score, other.score, rel_tol=1e-9) and math.isclose(row.base_score, other.base_score, rel_tol=1e-9)
 
 
+def test_katz_counts_pairs_within_a_task():
+    parts = [(np.array([7, 3, 7]), np.array([1, 0, 1])), (np.array([3, 9]), np.array([0, 2]))]
+    assert [b.to_pylist() for b in katz.gathered(iter(parts), ["word"])] == [[{"word": 0, "n": 2}, {"word": 1, "n": 2}, {"word": 2, "n": 1}]]
+
+
+def test_katz_keeps_only_tables_that_scoring_reads(spark):
+    settings = {key: spark.conf.get(key) for key in katz.SPARING}
+    katz.train(spark.createDataFrame([("a b a b c",), ("b c d",)], "text string"), share=1)
+    left = {path.name.rsplit("-", 1)[0] for path in Path(work_root(spark).removeprefix("file:")).iterdir()}
+    assert {"word-scores", "pair-gains"} <= left and "pair-counts" not in left
+    assert settings == {key: spark.conf.get(key) for key in katz.SPARING}
+
+
 def test_article_text(spark):
     page = ("<html><body><nav>Menu</nav><article><h1>Ti&amp;tle {0}</h1><p>Share this<p>a{0}<b>{0}bo</b>{0}ld<br>next {0}<div class='comments'>no</div>"
             "<script>x='</p>'</script><p>end {0}</article><footer>c</footer>")
