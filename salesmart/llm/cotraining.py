@@ -27,6 +27,7 @@ SURE = 0.97
 BUCKETS = 1 << 18
 STEM = 4
 LIFT = 4
+TEXTS_AT_ONCE = 200
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -50,14 +51,19 @@ def fit_words(rows: list[np.ndarray], y: np.ndarray, steps: int = 150, shrink: f
     Only buckets count that bad texts have at least ``LIFT`` times as often as good ones, by more
     than chance (a chi-square of 20); common words would add up to noise in long texts.
     """
-    sizes = np.array([len(r) for r in rows])
-    bucket, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
-    bad, all_bad = np.bincount(bucket, y[row], BUCKETS), max(y.sum(), 1)
-    every, total = np.bincount(bucket, minlength=BUCKETS), len(y)
+    # a sample has many more buckets in all than buckets that count, so they are only laid out a few texts at a time
+    bad, every = np.zeros(BUCKETS), np.zeros(BUCKETS, dtype=np.int64)
+    for at in range(0, len(rows), TEXTS_AT_ONCE):
+        some = rows[at:at + TEXTS_AT_ONCE]
+        bucket = np.concatenate(some)
+        bad += np.bincount(bucket, np.repeat(y[at:at + TEXTS_AT_ONCE], [len(r) for r in some]), BUCKETS)
+        every += np.bincount(bucket, minlength=BUCKETS)
+    all_bad, total = max(y.sum(), 1), len(y)
     good, all_good = every - bad, max(total - all_bad, 1)
     spread = np.maximum(every / total * (1 - every / total), 1e-12) * (1 / all_bad + 1 / all_good)
-    held = (((bad / all_bad - good / all_good) ** 2 / spread > 20) & (bad / all_bad > LIFT * good / all_good))[bucket]
-    bucket, row = bucket[held], row[held]
+    counts = ((bad / all_bad - good / all_good) ** 2 / spread > 20) & (bad / all_bad > LIFT * good / all_good)
+    held = [r[counts[r]] for r in rows]
+    bucket, row = np.concatenate(held), np.repeat(np.arange(len(rows)), [len(r) for r in held])
     weights, travelled = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-8)
     for _ in range(steps):
         score = np.bincount(row, weights[bucket], len(rows)) + weights[-1]
@@ -110,7 +116,7 @@ def learn_views(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
                 "meta": pa.array([metadata(*x) for x in zip(d["lang"], d["source"], d["text"], strict=True)], pa.list_(pa.float64()))})
 
     seen = (sample.select("doc_id", "bad", "lang", "source", "text")
-            .mapInArrow(views, "doc_id long, bad int, words binary, meta array<double>").toPandas())
+            .mapInArrow(views, "doc_id long, bad int, words binary, meta array<double>").toArrow().to_pandas())
     seen = seen.sort_values(["doc_id", "words"]).reset_index(drop=True)
     known = seen["bad"].notna().to_numpy()
     back = known & (np.arange(len(seen)) % 4 == 0)  # kept back for the calibration

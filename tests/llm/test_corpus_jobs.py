@@ -3,6 +3,7 @@
 import math
 from pathlib import Path
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -174,6 +175,16 @@ def test_katz_keeps_only_tables_that_scoring_reads(spark):
     assert settings == {key: spark.conf.get(key) for key in katz.SPARING}
 
 
+def test_word_weights_need_little_memory_beside_the_sample():
+    rng = np.random.default_rng(3)
+    rows = [np.unique(rng.integers(0, cotraining.BUCKETS, 4000)).astype("<i4") for _ in range(2000)]
+    tracemalloc.start()
+    cotraining.fit_words(rows, (np.arange(len(rows)) % 3 == 0).astype(float), steps=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * sum(r.nbytes for r in rows)
+
+
 def test_article_text(spark):
     page = ("<html><body><nav>Menu</nav><article><h1>Ti&amp;tle {0}</h1><p>Share this<p>a{0}<b>{0}bo</b>{0}ld<br>next {0}<div class='comments'>no</div>"
             "<script>x='</p>'</script><p>end {0}</article><footer>c</footer>")
