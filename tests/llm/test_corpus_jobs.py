@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from salesmart.llm import boosting, contamination, cotraining, katz, licenses, packing, shards, templates, urls
 from salesmart.session import work_root
@@ -175,6 +176,29 @@ def test_katz_keeps_only_tables_that_scoring_reads(spark):
     assert settings == {key: spark.conf.get(key) for key in katz.SPARING}
 
 
+def test_katz_parts_share_the_tokens_of_a_frequent_history(spark, monkeypatch):
+    monkeypatch.setattr(katz, "PART_TOKENS", 100)
+    # made-up texts in which every other word is the same
+    texts = [" ".join(f"the w{(i * j) % 211}" for j in range(40)) for i in range(30)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model, tables = katz.train(docs, share=0.004)
+    parts = tables[1].select("part", F.length("pair").alias("size")).where("size > 0").groupBy("part").agg(F.sum("size")).collect()
+    assert len(parts) > 10 and max(r[1] for r in parts) <= 8 * 200
+    one = {r.id: r.score for r in katz.score_texts(docs.select(F.hash("text").alias("id"), "text"), model, tables).collect()}
+    monkeypatch.undo()
+    for row in katz.score_texts(docs.select(F.hash("text").alias("id"), "text"), *katz.train(docs, share=0)).collect():
+        assert math.isclose(row.score, one[row.id], rel_tol=1e-9)
+
+
+def test_driver_gets_pairs_in_large_pieces(spark, monkeypatch):
+    rows, kind = [], type(spark.range(1))
+    whole = kind.toArrow
+    monkeypatch.setattr(kind, "toArrow", lambda df: rows.append(whole(df)) or rows[-1])
+    monkeypatch.setattr(kind, "toPandas", None)
+    model, _ = katz.train(spark.createDataFrame([(" ".join(f"w{i * j % 97}" for j in range(200)),) for i in range(20)], "text string"), share=0)
+    assert len(model.pairs) > 1000 and rows[-1].num_rows < 10
+
+
 def test_word_weights_need_little_memory_beside_the_sample():
     rng = np.random.default_rng(3)
     rows = [np.unique(rng.integers(0, cotraining.BUCKETS, 4000)).astype("<i4") for _ in range(2000)]
